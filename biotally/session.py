@@ -19,6 +19,6 @@ DEFAULTS = {
 def build_session(
     app_name: str = "biotally", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session; ``settings`` take precedence over the defaults."""
-    options = {**DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """The active session as it is, or a new one in which ``settings`` override the defaults."""
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -45,7 +45,9 @@ def compact(occurrences: DataFrame, path: str, days: Sequence[date] | None = Non
 
 def verify(expected: DataFrame, stored: DataFrame) -> None:
     """Raise unless each day of ``expected`` has the same row count and checksum in ``stored``."""
-    checksum = F.hash(*expected.columns).cast("long").alias("checksum")
+    # The hash skips nulls, so it is told separately which columns are null.
+    nulls = map(F.isnull, expected.columns)
+    checksum = F.hash(*expected.columns, *nulls).cast("long").alias("checksum")
     sign = F.col("sign")
     given, found = (
         rows.select("arrival_date", checksum, F.lit(weight).alias("sign"))

@@ -30,6 +30,7 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
         multiLine=True,
         lineSep="\n",
         escape='"',
+        charToEscapeQuoteEscaping='"',
         # Only a field with nothing in it may become null; by default a quoted empty one would too.
         nullValue=uuid.uuid4().hex,
     )

@@ -125,3 +125,13 @@ def executed_plan(result):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def components(links):
+    """The sets of nodes that the links connect."""
+    group_of = {}
+    for a, b in links:
+        small, large = sorted((group_of.setdefault(end, {end}) for end in (a, b)), key=len)
+        large |= small
+        group_of.update(dict.fromkeys(small, large))
+    return list({id(group): group for group in group_of.values()}.values())
