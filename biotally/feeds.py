@@ -73,6 +73,10 @@ DETAIL_ALIASES = {
     "country": ("dwc:countrycode", "countrycode"),
     "basis": ("dwc:basisofrecord", "basisofrecord"),
 }
+PLACE_ALIASES = {
+    "latitude": ("dwc:decimallatitude", "decimallatitude"),
+    "longitude": ("dwc:decimallongitude", "decimallongitude"),
+}
 
 # Some records keep their fields in an object under this key.
 WRAPPER_KEY = "data"

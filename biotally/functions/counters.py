@@ -4,30 +4,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from biotally.functions.payloads import let
-from biotally.functions.text import WHITE_SPACE_RANGES, matches, split_words
+from biotally.functions.text import WHITE_SPACE_RANGES
 
 _GAP = f"[{WHITE_SPACE_RANGES}]"
 
 # A label and at least five tick counts: user, nice, system, idle, I/O wait, and any others.
-_COUNTER_LINE = rf"{_GAP}*+[^{WHITE_SPACE_RANGES}]++(?:{_GAP}++\d{{1,15}}+){{5,}}+{_GAP}*+"
+_COUNTER_LINE = rf"\A{_GAP}*+[^{WHITE_SPACE_RANGES}]++((?:{_GAP}++\d{{1,15}}+){{5,}}+){_GAP}*+\z"
 _IDLE, _IO_WAIT = 3, 4
 
 
 def parse_counters(line: Column) -> Column:
     """A struct of a line's ``idle`` ticks (with I/O wait) and ``total`` ticks; null if invalid."""
 
-    def summed(words: Column) -> Column:
-        ticks = F.slice(words, 2, F.size(words))
-        idle = ticks[_IDLE] + ticks[_IO_WAIT]
-        return let(
-            F.aggregate(ticks, F.lit(0).cast("long"), lambda total, more: F.try_add(total, more)),
+    def summed(ticks: Column) -> Column:
+        idle = F.get(ticks, _IDLE) + F.get(ticks, _IO_WAIT)
+        return F.aggregate(
+            ticks,
+            F.lit(0).cast("long"),
+            lambda total, more: F.try_add(total, more),
             lambda total: F.when(
-                total.isNotNull(), F.struct(idle.alias("idle"), total.alias("total"))
+                idle.isNotNull() & total.isNotNull(),
+                F.struct(idle.alias("idle"), total.alias("total")),
             ),
         )
 
-    numbers = split_words(line).try_cast("array<bigint>")
-    return F.when(matches(line, _COUNTER_LINE), let(numbers, summed))
+    numbers = F.regexp_extract_all(F.regexp_extract(line, _COUNTER_LINE, 1), F.lit(r"\d++"), 0)
+    return let(numbers.cast("array<bigint>"), summed)
 
 
 def busy_percent(idle_delta: Column, total_delta: Column) -> Column:
@@ -41,9 +43,7 @@ def busy_percent(idle_delta: Column, total_delta: Column) -> Column:
     divisor = F.abs(total_delta)
     # Split off an even number of hundredths; what is left lies in [0, 2).
     left = dividend % (divisor.cast("decimal(19,0)") * 2)
-    step = (
-        F.when(left * 2 <= divisor, 0).when((left - divisor) * 2 < divisor, 1).otherwise(2)
-    )
+    step = F.when(left * 2 <= divisor, 0).when((left - divisor) * 2 < divisor, 1).otherwise(2)
     size = (((dividend - left) / divisor + step) / 100).cast("double")
     negative = (busy < 0) != (total_delta < 0)
     return F.when(total_delta == 0, 0.0).when(negative, 0.0 - size).otherwise(size)

@@ -1,22 +1,26 @@
-"""Reading and writing schemaless JSON payloads. Bad input gives null, never an error."""
+"""Reading and writing schemaless JSON payloads. Bad input gives null, never an error.
 
-from collections.abc import Callable, Sequence
+Values are read as text: a string loses its quotes, and any other value keeps its JSON form.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from biotally.functions.text import PLACEHOLDERS, strip_text
+from biotally.functions.text import scrub_text
 
 _OBJECT = "map<string,string>"
 
-# How Spark spells a bare NaN when it reads it as text: with the quotes.
-_BARE_NAN = '"nan"'
+# Read as text, every value that is not a string begins like this. So may a string.
+_NOT_A_STRING = r'\A(?:true\z|false\z|[-\d\[{"])'
+_NEITHER_STRING_NOR_INTEGER = r'\A(?:true\z|false\z|-?\d++\.|[\[{"])'
 
-# Read as text, booleans, fractions, containers and non-numbers all begin like this.
-_NEITHER_STRING_NOR_INTEGER = r'\A(?:true\z|false\z|-?\d+\.|[\[{"])'
+# Finds numeric escapes, NaN and Infinity; opening with one character class keeps the scan fast.
+_CASE_MATTERS = r"[\\NI](?:u|aN|nfinity)"
 
-# No JSON value but a tagged string begins with this character.
-STRING_TAG = "~"
+# No value but a tagged string begins with this character.
+_STRING_TAG = "~"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,8 +28,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
-def _quoted(key: str) -> str:
-    return "`" + key.replace("`", "``") + "`"
+def _struct_of(keys: Iterable[str], data_type: str = "string") -> str:
+    quoted = ("`" + key.replace("`", "``") + "`" for key in dict.fromkeys(keys))
+    return "struct<" + ", ".join(f"{key}: {data_type}" for key in quoted) + ">"
+
+
+def _field_name(key: str) -> str:
+    """A name for the key that keeps its case, which Spark ignores in the names of fields."""
+    return "".join(f"^{char}" if char.isupper() or char == "^" else char for char in key)
 
 
 def _parse_whole(text: Column, data_type: str, single_quotes: bool = False) -> Column:
@@ -39,13 +49,12 @@ def _parse_whole(text: Column, data_type: str, single_quotes: bool = False) -> C
         f"values array<{data_type}>, ended boolean, fault string",
         {"allowSingleQuotes": str(single_quotes).lower(), "columnNameOfCorruptRecord": "fault"},
     )
-    return let(
-        framed,
-        lambda frame: F.when(
-            frame["ended"] & frame["fault"].isNull() & (F.array_size(frame["values"]) == 1),
-            frame["values"],
-        ),
-    )
+
+    def if_intact(frame: Column) -> Column:
+        values = frame["values"]
+        return F.when(frame["ended"] & frame["fault"].isNull() & (F.size(values) == 1), values)
+
+    return let(framed, if_intact)
 
 
 def payload_text(payload: Column) -> Column:
@@ -59,131 +68,109 @@ def encode_json(record: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any type."""
+    """Whether the text is exactly one JSON value of any type. A bare NaN is accepted."""
     return _parse_whole(text, "string").isNotNull()
 
 
-def parse_object(text: Column) -> Column:
-    """The members of a JSON object as a map to text, in their order; null for anything else.
-
-    Strings lose their quotes and other values keep their JSON form. A bare NaN is accepted.
-    """
-    return F.get(_parse_whole(text, _OBJECT), 0)
-
-
 def parse_fixed(text: Column, keys: Sequence[str], single_quotes: bool = False) -> Column:
-    """Like ``parse_object``, but faster: only the given exact keys, null where one is absent."""
-    fields = ", ".join(f"{_quoted(key)}: string" for key in keys)
-    # Spark cannot tell struct fields apart by case, so they are numbered before they are used.
-    numbered = ", ".join(f"_{index}: string" for index in range(len(keys)))
-    parsed = F.get(_parse_whole(text, f"struct<{fields}>", single_quotes), 0)
-
-    def as_map(values: Column) -> Column:
-        in_order = F.array(*(values[f"_{index}"] for index in range(len(keys))))
-        return F.when(values.isNotNull(), F.map_from_arrays(F.lit(list(keys)), in_order))
+    """The values of some exact keys, to be read with ``member``; null unless it is a JSON object.
 
-    return let(parsed.cast(f"struct<{numbered}>"), as_map)
+    If a key stands twice, the last one counts.
+    """
+    parsed = F.get(_parse_whole(text, _struct_of(keys), single_quotes), 0)
+    return parsed.cast(_struct_of(map(_field_name, keys)))
 
 
-def nested_object(text: Column, key: str) -> Column:
-    """The members of the object under ``key`` in valid JSON; null if something else is there."""
-    return F.from_json(text, f"{_quoted(key)} {_OBJECT}")[key]
+def member(parsed: Column, key: str) -> Column:
+    """One value of ``parse_fixed``; null if the key is absent."""
+    return parsed[_field_name(key)]
 
 
-def member(members: Column, key: Column | str) -> Column:
-    """The value under an exact key. If the key stands twice, the last one counts."""
-    found = F.map_filter(members, lambda name, _: name == key)
-    return F.try_element_at(F.map_values(found), F.lit(-1))
+def parse_object(text: Column) -> Column:
+    """All members of a JSON object as a map; null for anything else. ``parse_fixed`` is faster."""
+    return F.get(_parse_whole(text, _OBJECT), 0)
 
 
 def distinct_entries(members: Column) -> Column:
-    """The members as ``(key, value)`` structs, each key once and with its last value."""
-    keys = F.array_distinct(F.map_keys(members))
-    last_values = F.transform(
-        keys, lambda key: F.struct(key.alias("key"), member(members, key).alias("value"))
+    """A map of members as ``(key, value)`` structs, each key once and with its last value."""
+    keys, entries = F.array_distinct(F.map_keys(members)), F.map_entries(members)
+    last_of_each = F.transform(
+        keys, lambda key: F.element_at(F.filter(entries, lambda entry: entry["key"] == key), -1)
     )
-    return F.when(F.size(keys) == F.size(members), F.map_entries(members)).otherwise(last_values)
+    return F.when(F.size(keys) == F.size(members), entries).otherwise(last_of_each)
 
 
-def fold_keys(members: Column) -> Column:
-    """Prepare members for ``alias_values``: keys in lower case, and the last member first."""
-    keys = F.transform(F.map_keys(members), lambda key: F.lower(key))
-    folded = F.struct(
-        F.reverse(keys).alias("keys"), F.reverse(F.map_values(members)).alias("values")
-    )
-    return F.when(members.isNotNull(), folded)
+def parse_caseless(text: Column, keys: Iterable[str]) -> Column:
+    """A struct of the given lower-case keys of a valid JSON object, however it spells them.
 
+    The whole text is put in lower case and then parsed like any other, which is several times
+    faster than searching its keys. Of keys that differ only in case, the last counts. Numeric
+    escapes, NaN and infinities would not survive that, so such a text is first written anew.
+    """
+    delicate = text.rlike(_CASE_MATTERS)
+    rewritten = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
+    return F.from_json(F.lower(F.when(delicate, rewritten).otherwise(text)), _struct_of(keys))
 
-def alias_values(folded: Column, aliases: Sequence[str]) -> Column:
-    """For each alias, its cleaned value, or null if it is absent or unusable."""
-
-    def cleaned(alias: Column) -> Column:
-        index = (F.array_position(folded["keys"], alias) - 1).cast("int")
-        return F.lower(strip_text(F.get(folded["values"], index)))
 
-    values = F.transform(F.lit([alias.lower() for alias in aliases]), cleaned)
-    usable = F.transform(values, lambda value: F.when(~value.isin(*PLACEHOLDERS, _BARE_NAN), value))
-    return F.when(folded.isNotNull(), usable)
+def resolve_alias(candidates: Sequence[Column]) -> Column:
+    """The first candidate that is still there after scrubbing."""
+    first = F.coalesce(*candidates)
+    usable = F.array_compact(F.transform(F.array(*candidates), scrub_text))
+    # The first value that is present is nearly always usable, which spares the slower search.
+    return F.coalesce(scrub_text(first), F.when(first.isNotNull(), F.get(usable, 0)))
 
 
-def resolve_alias(folded: Column, aliases: Sequence[str]) -> Column:
-    """The cleaned value of the first usable alias, whatever the case of its key."""
-    return F.get(F.array_compact(alias_values(folded, aliases)), 0)
+def holds_object(text: Column, key: str) -> Column:
+    """Whether a valid JSON object has an object under the key, rather than a string with one."""
+    return F.from_json(text, _struct_of([key], "struct<>"))[key].isNotNull()
 
 
 def tag_strings(text: Column) -> Column:
-    """Begin every JSON string, keys included, with ``STRING_TAG``.
+    """Begin every JSON string, keys included, with a tag that ``untag`` removes.
 
     Read as text, ``"true"`` and ``true`` look the same. Parsing the tagged text keeps them apart.
     """
-    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{STRING_TAG}$1')
+    return F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)', f'"{_STRING_TAG}$1')
 
 
 def untag(tagged: Column) -> Column:
     """The original string of a value parsed from tagged text; null if it was no string."""
-    return F.when(tagged.startswith(STRING_TAG), F.substr(tagged, F.lit(2)))
-
+    return F.when(tagged.startswith(_STRING_TAG), F.substr(tagged, F.lit(2)))
 
-def holds_string(text: Column, key: Column) -> Column:
-    """Whether an object has a JSON string under the key. Parses again, so use it on rare rows."""
-    tagged = F.from_json(tag_strings(text), _OBJECT)
-    return untag(member(tagged, F.concat(F.lit(STRING_TAG), key))).isNotNull()
 
+def _tagged_value(text: Column, key: str, data_type: str = "string") -> Column:
+    tagged_key = _STRING_TAG + key
+    return F.from_json(tag_strings(text), _struct_of([tagged_key], data_type))[tagged_key]
 
-def identifier(text: Column, members: Column, key: Column) -> Column:
-    """The non-empty string or the integer under the key, unchanged; ``members`` are ``text``'s."""
 
-    def checked(value: Column) -> Column:
-        right_type = ~value.rlike(_NEITHER_STRING_NOR_INTEGER) | holds_string(text, key)
-        return F.when((value != "") & value.isNotNull() & right_type, value)
+def string_member(text: Column, parsed: Column, key: str, or_integer: bool = False) -> Column:
+    """Like ``member``, but null unless the value is a JSON string or, if allowed, an integer.
 
-    return let(member(members, key), checked)
+    The ``text`` is parsed again only for the rare value that leaves a doubt.
+    """
+    value = member(parsed, key)
+    doubtful = value.rlike(_NEITHER_STRING_NOR_INTEGER if or_integer else _NOT_A_STRING)
+    return F.when(doubtful, untag(_tagged_value(text, key))).otherwise(value)
 
 
 def array_elements(text: Column, key: str) -> Column:
-    """The JSON text of each element of the array under ``key``.
+    """The JSON text of each element of the array under ``key``; null for a null element.
 
     An object without such an array has no elements. Anything but a complete object gives null.
     """
 
-    def quote_strings(elements: Column) -> Column:
-        tagged_key = STRING_TAG + key
-        tagged = F.from_json(tag_strings(text), f"{_quoted(tagged_key)} array<string>")[tagged_key]
-        return F.zip_with(
-            elements,
-            tagged,
-            lambda element, twin: F.when(
-                twin.startswith(STRING_TAG), F.btrim(F.to_json(F.array(element)), F.lit("[]"))
-            ).otherwise(element),
-        )
+    def requote(element: Column, tagged: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
+        return F.when(tagged.startswith(_STRING_TAG), quoted).otherwise(element)
 
     def as_json(elements: Column) -> Column:
         may_hold_strings = F.exists(elements, lambda element: ~element.startswith("{")) | (
-            elements.isNotNull() & text.rlike(r'[\[,]\s*+"(?:\{|\\u007[bB])')
+            (text.contains('"{') | text.contains('"\\u007'))
+            & text.rlike(r'[\[,]\s*+"(?:\{|\\u007[bB])')
         )
-        exact = F.when(may_hold_strings, quote_strings(elements)).otherwise(elements)
-        return F.transform(exact, lambda element: F.coalesce(element, F.lit("null")))
+        requoted = F.zip_with(elements, _tagged_value(text, key, "array<string>"), requote)
+        return F.when(may_hold_strings, requoted).otherwise(elements)
 
-    parsed = F.get(_parse_whole(text, f"struct<{_quoted(key)}: array<string>>"), 0)[key]
-    none = F.when(parse_object(text).isNotNull(), F.array().cast("array<string>"))
+    parsed = F.get(_parse_whole(text, _struct_of([key], "array<string>")), 0)[key]
+    none = F.when(parse_fixed(text, []).isNotNull(), F.array().cast("array<string>"))
     return F.coalesce(let(parsed, as_json), none)

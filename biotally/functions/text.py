@@ -15,7 +15,10 @@ WHITE_SPACE_RANGES = r"\p{IsWhite_Space}\x1c-\x1f"
 
 def strip_text(text: Column) -> Column:
     """Remove outer white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and most text begins and ends in visible ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    tight = F.ascii(text).between(ord("!"), ord("~")) & last_byte.between(b"!", b"~")
+    return F.when(tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold_text(text: Column) -> Column:

@@ -20,14 +20,15 @@ def valid_samples(counters: DataFrame) -> DataFrame:
     return _with_ticks(counters).where(F.col("total").isNotNull())
 
 
-def sample() -> Column:
+def _sample(*more: str) -> Column:
     """A valid sample as one value that orders by time; null for an invalid one."""
-    return F.when(F.col("total").isNotNull(), F.struct("timestamp", "idle", "total"))
+    return F.when(F.col("total").isNotNull(), F.struct("timestamp", "idle", "total", *more))
 
 
-def _with_previous_sample(samples: DataFrame) -> DataFrame:
+def _with_previous_sample(samples: DataFrame, *more: str) -> DataFrame:
+    # With every column carried along, both reads of the samples share one scan and one shuffle.
     by_host = ChunkedOrder.by_time(["host"], "timestamp", HOUR_SECONDS)
-    return by_host.previous(samples, before=sample())
+    return by_host.previous(samples, before=_sample(*more))
 
 
 def counter_utilisation(counters: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def counter_faults(counters: DataFrame, gap_seconds: int = 5) -> DataFrame:
     idle_fell = (F.col("idle") < before["idle"]) & (total >= before["total"])
     paused = seconds_between(before["timestamp"], F.col("timestamp")) > gap_seconds
     return (
-        _with_previous_sample(samples)
+        _with_previous_sample(samples, "count")
         .groupBy("host")
         .agg(
             (F.sum("count") - F.count("*")).alias("repeat_count"),
@@ -63,7 +64,7 @@ def counter_faults(counters: DataFrame, gap_seconds: int = 5) -> DataFrame:
 
 def tick_spans() -> list[Column]:
     """Aggregates for a group's earliest and latest valid sample, as ``first`` and ``last``."""
-    return [F.min(sample()).alias("first"), F.max(sample()).alias("last")]
+    return [F.min(_sample()).alias("first"), F.max(_sample()).alias("last")]
 
 
 def span_delta(name: str) -> Column:

@@ -53,6 +53,20 @@ def log_samples(files: DataFrame) -> DataFrame:
     return parse_samples(keep_logs(files).select("file_name", line))
 
 
+def chart_points(samples: DataFrame, every: str = "1 minute") -> DataFrame:
+    """Each host's series reduced to few enough points to draw; no peak or dip is lost."""
+    return (
+        tumble(samples, every)
+        .groupBy("host", "window_start")
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.min("cpu_percent").alias("min_percent"),
+            F.avg("cpu_percent").alias("mean_percent"),
+            F.max("cpu_percent").alias("max_percent"),
+        )
+    )
+
+
 def _plausible(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("cpu_percent").between(0, 100))
 

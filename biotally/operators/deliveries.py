@@ -97,3 +97,30 @@ def fold_record_states(states: DataFrame) -> DataFrame:
         newest["kingdom"].alias("kingdom"),
         newest["scientific_name"].alias("scientific_name"),
     )
+
+
+def identification_changes(messages: DataFrame) -> DataFrame:
+    """Each delivery that gave a record another kingdom or name than the one sent before it.
+
+    Of deliveries with the same time, only the last in the log counts.
+    """
+    version, before = F.col("version"), F.col("before")
+    versions = (
+        record_versions(messages)
+        .groupBy(*RECORD_KEY, F.col("last_seen").alias("changed_at"))
+        .agg(F.max(F.struct("message_id", "kingdom", "scientific_name")).alias("version"))
+    )
+    return (
+        ChunkedOrder.by_time(RECORD_KEY, "changed_at", WINDOW_SECONDS)
+        .previous(versions, before=version)
+        .where(before.dropFields("message_id") != version.dropFields("message_id"))
+        .select(
+            *RECORD_KEY,
+            "changed_at",
+            "version.message_id",
+            before["kingdom"].alias("old_kingdom"),
+            version["kingdom"].alias("new_kingdom"),
+            before["scientific_name"].alias("old_name"),
+            version["scientific_name"].alias("new_name"),
+        )
+    )

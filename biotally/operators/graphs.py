@@ -48,12 +48,16 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
+def _skip_parents(edges: DataFrame, upward: DataFrame) -> DataFrame:
+    """Move each edge on from its parent to that node's only parent in ``upward``, if it has one."""
+    return look_up(edges, upward.toDF("parent", "higher"), "parent").select(
+        "node", F.coalesce("higher", "parent").alias("parent")
+    )
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's children on its smallest parent."""
-    grandparents = _lowest_parents(edges).toDF("parent", "lowest")
-    return look_up(edges, grandparents, "parent").select(
-        "node", F.coalesce("lowest", "parent").alias("parent")
-    )
+    return _skip_parents(edges, _lowest_parents(edges))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -64,32 +68,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node has one parent at most, and no parent has any."""
-    roles = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "name"))
-    parents = F.sum("is_child")
-    tangled = (parents > 1) | ((parents == 1) & (F.count("*") > 1))
-    return roles.groupBy("name").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+def _mark_leaves(edges: DataFrame) -> DataFrame:
+    """Add ``leaf``: whether the edge is the only one that its node has."""
+    ends = edges.select(F.explode(F.array("node", "parent")).alias("node"))
+    busy = ends.groupBy("node").count().where(F.col("count") > 1)
+    return look_up(edges, busy, "node").select("node", "parent", F.isnull("count").alias("leaf"))
+
+
+def _to_stars(edges: DataFrame) -> DataFrame:
+    """Hang every node directly on the smallest of its component. Edges point to the smaller end."""
+    edges = materialize(edges.hint("rebalance", "parent").mapInArrow(_contract, edges.schema))
+    marked = materialize(_mark_leaves(edges))
+    leaves, core = (marked.where(F.col("leaf") == leaf).drop("leaf") for leaf in (True, False))
+    if core.isEmpty():
+        return edges
+    settled = materialize(_to_stars(_small_star(materialize(_large_star(core)))))
+    return settled.unionByName(_skip_parents(leaves, settled))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the two-column ``links`` with the smallest node of its ``component``.
 
     Links have no direction, and a link from a node to itself is ignored. This alternates the
-    large-star and small-star steps of Kiveris et al. (2014). Between them every task contracts
-    the edges that it holds, which saves most of the passes.
+    large-star and small-star steps of Kiveris et al. (2014). Before each pass every task contracts
+    the edges that it holds, and the leaves wait aside, so the graph shrinks quickly.
     """
     ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where(
-        F.col("node") != F.col("parent")
-    )
-    while True:
-        edges = materialize(edges.hint("rebalance", "parent").mapInArrow(_contract, edges.schema))
-        if _is_star_forest(edges):
-            break
-        edges = _small_star(materialize(_large_star(edges)))
-    centres = edges.select(F.col("parent").alias("node"), "parent").distinct()
-    return edges.unionByName(centres).toDF("node", "component")
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    stars = _to_stars(edges.where(F.col("node") != F.col("parent")))
+    centres = stars.select(F.col("parent").alias("node"), "parent").distinct()
+    return stars.unionByName(centres).toDF("node", "component")
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """From messages to occurrence rows. Everything here is stateless and serves batch and stream."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotally.feeds import FEEDS, STRICT_KEYS, TAXON_ALIASES, WRAPPER_KEY
+from biotally.feeds import FEEDS, STRICT_KEYS, TAXON_ALIASES, WRAPPER_KEY, Feed
 from biotally.functions import payloads
 from biotally.functions.text import fold_text, scrub_text
 from biotally.operators.selection import keep_identified, select_sources
@@ -33,29 +33,40 @@ def extract_strict(decoded: DataFrame, keys: Aliases = STRICT_KEYS) -> DataFrame
     Values only lose their case and outer blanks, so an empty one still beats the next key.
     Single-quoted JSON is accepted.
     """
-    wanted = list(dict.fromkeys(chain.from_iterable(keys.values())))
-    parsed = payloads.parse_fixed(F.col("text"), wanted, single_quotes=True)
+    parsed = payloads.parse_fixed(F.col("text"), list(chain(*keys.values())), single_quotes=True)
     fields = {
-        field: fold_text(F.coalesce(*(F.col("_strict")[key] for key in choices)))
+        field: fold_text(F.coalesce(*(payloads.member(F.col("_strict"), key) for key in choices)))
         for field, choices in keys.items()
     }
     return evaluate_once(decoded.withColumn("_strict", parsed), fields).drop("_strict")
 
 
-def parse_levels(decoded: DataFrame, nested: str = WRAPPER_KEY) -> DataFrame:
-    """Add the payload's ``members``, and its ``outer`` and ``inner`` level ready for alias search.
+def parse_levels(decoded: DataFrame, aliases: Aliases, nested: str = WRAPPER_KEY) -> DataFrame:
+    """Add ``is_object``, and the aliases' values at the payload's ``outer`` and ``inner`` level.
 
-    The inner level is the object under the exact key ``nested``. Only the payloads that have this
-    key are parsed a second time.
+    The inner level is the object under the exact key ``nested``.
     """
-    text, members = F.col("text"), F.col("members")
-    wrapped = payloads.let(payloads.nested_object(text, nested), payloads.fold_keys)
-    return decoded.withColumn("members", payloads.parse_object(text)).withColumns(
-        {
-            "outer": payloads.fold_keys(members),
-            "inner": F.when(F.map_contains_key(members, nested), wrapped),
-        }
-    )
+    keys = [alias.lower() for alias in chain(*aliases.values())]
+    text, exact = F.col("text"), F.col("_exact")
+    wrapped = payloads.member(exact, nested)
+    has_inner = wrapped.isNotNull() & payloads.holds_object(text, nested)
+    levels = {
+        "is_object": exact.isNotNull(),
+        "outer": F.when(exact.isNotNull(), payloads.parse_caseless(text, keys)),
+        "inner": F.when(has_inner, payloads.parse_caseless(wrapped, keys)),
+    }
+    checked = decoded.withColumn("_exact", payloads.parse_fixed(text, [nested]))
+    return checked.withColumns(levels).drop("_exact")
+
+
+def alias_candidates(names: Sequence[str]) -> dict[tuple[str, str], Column]:
+    """A field's values in ``parse_levels`` by level and alias, in order of preference."""
+    levels = {level: F.col(level) for level in ("outer", "inner")}
+    return {
+        (level, alias): values[alias]
+        for level, values in levels.items()
+        for alias in map(str.lower, names)
+    }
 
 
 def extract_fields(
@@ -65,16 +76,13 @@ def extract_fields(
 
     Keys match in any case, and of two that differ only in case the last counts. Each field tries
     all its aliases at the top level before any inside the object under ``nested``. Values are
-    scrubbed. The column ``members`` holds the parsed payload, or null if it is no JSON object.
+    scrubbed. The column ``is_object`` says whether the payload is a JSON object at all.
     """
     fields = {
-        field: F.coalesce(
-            payloads.resolve_alias(F.col("outer"), names),
-            payloads.resolve_alias(F.col("inner"), names),
-        )
+        field: payloads.resolve_alias(list(alias_candidates(names).values()))
         for field, names in aliases.items()
     }
-    return evaluate_once(parse_levels(decoded, nested), fields).drop("outer", "inner")
+    return evaluate_once(parse_levels(decoded, aliases, nested), fields).drop("outer", "inner")
 
 
 def ingest_strict(messages: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def triage_messages(messages: DataFrame) -> DataFrame:
     """
     reason = (
         F.when(F.coalesce("kingdom", "scientific_name").isNotNull(), F.lit(None))
-        .when(F.col("members").isNotNull(), "unidentified")
+        .when(F.col("is_object"), "unidentified")
         .when(payload_bytes() == 0, "empty")
         .when(payloads.is_json(F.col("text")), "not_object")
         .otherwise("malformed")
@@ -108,22 +116,26 @@ def payload_bytes() -> Column:
     return F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
 
 
-def feed_setting(attribute: str) -> Column:
-    """An attribute of the feed that the row's ``source`` names; null for any other source."""
-    values = [getattr(feed, attribute) for feed in FEEDS.values()]
-    return F.map_from_arrays(F.lit(list(FEEDS)), F.lit(values))[F.col("source")]
+def per_feed(choose: Callable[[Feed], Column | int | None]) -> Column:
+    """What ``choose`` gives for the feed in the row's ``source``; null for other sources."""
+    chosen = F.lit(None)
+    for feed in FEEDS.values():
+        chosen = F.when(F.col("source") == feed.name, choose(feed)).otherwise(chosen)
+    return chosen
 
 
-def with_record_id(decoded: DataFrame) -> DataFrame:
-    """Add ``record_id``: the id that the row's own feed gave the record, or null without one.
+def with_id_members(records: DataFrame) -> DataFrame:
+    """Add ``ids``: what each ``text`` has under the feeds' id keys, for ``payloads.member``."""
+    keys = [feed.id_key for feed in FEEDS.values()]
+    return records.withColumn("ids", payloads.parse_fixed(F.col("text"), keys))
 
-    Rows that went through ``extract_fields`` are not parsed again.
-    """
-    text, key = F.col("text"), feed_setting("id_key")
-    id_keys = sorted({feed.id_key for feed in FEEDS.values()})
-    parsed = "members" in decoded.columns
-    members = F.col("members") if parsed else payloads.parse_fixed(text, id_keys)
-    return evaluate_once(decoded, {"record_id": payloads.identifier(text, members, key)})
+
+def with_record_id(decoded: DataFrame) -> DataFrame:
+    """Add ``record_id``: the non-empty string or the integer under the feed's own id key."""
+    text, ids = F.col("text"), F.col("ids")
+    own = per_feed(lambda feed: payloads.string_member(text, ids, feed.id_key, or_integer=True))
+    identified = evaluate_once(with_id_members(decoded), {"record_id": own}).drop("ids")
+    return identified.withColumn("record_id", F.nullif("record_id", F.lit("")))
 
 
 def rescrub(occurrences: DataFrame) -> DataFrame:

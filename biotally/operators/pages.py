@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from biotally.feeds import FEEDS, OBIS, PAGE_SIZE, SOURCES, Feed
 from biotally.functions import payloads
-from biotally.operators.ingest import decode_messages, feed_setting, with_record_id
+from biotally.operators.ingest import decode_messages, per_feed, with_id_members, with_record_id
 from biotally.operators.selection import select_sources
 from biotally.operators.sequences import ChunkedOrder
 from biotally.operators.shaping import evaluate_once
@@ -21,6 +21,10 @@ from biotally.storage import materialize
 FAILURE_TOPIC = "harvest_failures"
 
 
+def _page_limit() -> Column:
+    return per_feed(lambda feed: feed.page_limit)
+
+
 def with_elements(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by the ``elements`` of its record array as JSON text; null if it failed."""
     body, source = F.col("body"), F.col("source")
@@ -32,14 +36,17 @@ def with_elements(pages: DataFrame) -> DataFrame:
     return evaluate_once(pages, {"elements": F.when(F.col("status") < 400, elements)}).drop("body")
 
 
-def _unwrap(item: Column, key: str) -> Column:
-    """The JSON text of the non-empty object that an item holds under ``key``."""
+def _record_text(feed: Feed) -> Column:
+    """The JSON text of the record in an ``element``; null if the element is to be dropped."""
+    element, key = F.col("element"), feed.record_key
+    if key is None:
+        return F.when(F.col("position").isNotNull(), F.coalesce(element, F.lit("null")))
 
     def if_object(inner: Column) -> Column:
-        in_quotes = item.contains(f'"{key}":"') & payloads.holds_string(item, F.lit(key))
+        in_quotes = element.contains('"{') & ~payloads.holds_object(element, key)
         return F.when(inner.startswith('{"') & ~in_quotes, inner)
 
-    return payloads.let(payloads.parse_fixed(item, [key])[key], if_object)
+    return payloads.let(payloads.member(payloads.parse_fixed(element, [key]), key), if_object)
 
 
 def explode_records(answers: DataFrame) -> DataFrame:
@@ -48,25 +55,18 @@ def explode_records(answers: DataFrame) -> DataFrame:
     Where a feed wraps its records, an item without a non-empty record is dropped; other feeds pass
     on every element, nulls too. A failed fetch keeps one row, marked ``failed``.
     """
-    text = element = F.col("element")
-    for feed in FEEDS.values():
-        if feed.record_key:
-            wrapped = _unwrap(element, feed.record_key)
-            text = F.when(F.col("source") == feed.name, wrapped).otherwise(text)
     exploded = (
         answers.withColumn("failed", F.col("elements").isNull())
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
         .drop("elements")
     )
-    records = evaluate_once(exploded, {"text": text}).drop("element")
+    records = evaluate_once(exploded, {"text": per_feed(_record_text)}).drop("element")
     return records.where(F.col("failed") | F.col("text").isNotNull())
 
 
 def _headers(**values: Column) -> Column:
-    """A map of message headers, without the null ones."""
     texts = F.array(*(value.cast("string") for value in values.values()))
-    headers = F.map_from_arrays(F.lit(list(values)), texts)
-    return F.map_filter(headers, lambda _, value: value.isNotNull()).alias("headers")
+    return F.map_from_arrays(F.lit(list(values)), texts).alias("headers")
 
 
 def header(name: str, data_type: str = "string") -> Column:
@@ -74,10 +74,12 @@ def header(name: str, data_type: str = "string") -> Column:
     return F.col("headers")[name].cast(data_type).alias(name)
 
 
-def _cursor_move(members: Column, key: Column | str) -> Column:
+def _cursor_move(record: Column, ids: Column, feed: Feed) -> Column | None:
     """Where a record moves the cursor: to its id, to empty text if that is null, or nowhere."""
-    moved = F.coalesce(payloads.member(members, key), F.lit(""))
-    return F.when(F.map_contains_key(members, key), moved)
+    if feed.cursor_parameter is None:
+        return None
+    has_key = F.map_contains_key(payloads.parse_object(record), feed.id_key)
+    return F.coalesce(payloads.member(ids, feed.id_key), F.when(has_key, ""))
 
 
 def harvest_messages(pages: DataFrame, sources: Iterable[str] = SOURCES) -> DataFrame:
@@ -86,28 +88,22 @@ def harvest_messages(pages: DataFrame, sources: Iterable[str] = SOURCES) -> Data
     Each record goes to its feed's topic, timed by its fetch, with headers that say where it came
     from. Each failed page gives a notice on ``FAILURE_TOPIC`` instead. Works on streams too.
     """
-    page, limit, failed = F.col("page"), feed_setting("page_limit"), F.col("failed")
+    page, limit, failed = F.col("page"), _page_limit(), F.col("failed")
     wanted = select_sources(pages, sources).where(limit.isNull() | page.between(0, limit - 1))
-    members, id_key = F.col("members"), feed_setting("id_key")
+    text, ids = F.col("text"), F.col("ids")
     notice = payloads.encode_json(F.struct("source", "run_id", "fetch_id", "page", "status"))
-    return (
-        explode_records(with_elements(wanted))
-        .withColumn("members", payloads.parse_object(F.col("text")))
-        .select(
-            F.when(failed, FAILURE_TOPIC).otherwise(F.col("source")).alias("topic"),
-            F.col("fetched_at").alias("timestamp"),
-            F.when(failed, notice).otherwise(F.col("text").cast("binary")).alias("value"),
-            _headers(
-                run_id=F.col("run_id"),
-                fetch_id=F.col("fetch_id"),
-                position=F.col("position"),
-                page_offset=page.cast("long") * PAGE_SIZE,
-                record_id=payloads.member(members, id_key),
-                cursor=F.when(
-                    feed_setting("cursor_parameter").isNotNull(), _cursor_move(members, id_key)
-                ),
-            ),
-        )
+    return with_id_members(explode_records(with_elements(wanted))).select(
+        F.when(failed, FAILURE_TOPIC).otherwise(F.col("source")).alias("topic"),
+        F.col("fetched_at").alias("timestamp"),
+        F.when(failed, notice).otherwise(text.cast("binary")).alias("value"),
+        _headers(
+            run_id=F.col("run_id"),
+            fetch_id=F.col("fetch_id"),
+            position=F.col("position"),
+            page_offset=page.cast("long") * PAGE_SIZE,
+            record_id=per_feed(lambda feed: payloads.member(ids, feed.id_key)),
+            cursor=per_feed(lambda feed: _cursor_move(text, ids, feed)),
+        ),
     )
 
 
@@ -139,17 +135,15 @@ def page_cursors(pages: DataFrame, feed: Feed = OBIS) -> DataFrame:
 
     A record without the id key leaves the cursor alone, and a null or empty id clears it.
     """
+
+    def unless_found(found: Column, record: Column) -> Column:
+        ids = payloads.parse_fixed(record, [feed.id_key])
+        return F.coalesce(found, _cursor_move(record, ids, feed))
+
+    if feed.cursor_parameter is None:
+        raise ValueError(f"{feed.name} has no cursor")
     # Searching from the end of the page usually means parsing one record only.
-    move = F.aggregate(
-        F.reverse("elements"),
-        F.lit(None).cast("string"),
-        lambda found, record: F.coalesce(
-            found,
-            payloads.let(
-                payloads.parse_object(record), lambda members: _cursor_move(members, feed.id_key)
-            ),
-        ),
-    )
+    move = F.aggregate(F.reverse("elements"), F.lit(None).cast("string"), unless_found)
     moves = with_elements(select_sources(pages, [feed.name])).select(
         "fetch_id", "run_id", "page", move.alias("move")
     )
@@ -198,7 +192,7 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     as large as the feed's page limit.
     """
     bounded = [feed.name for feed in FEEDS.values() if feed.page_limit]
-    page, limit = F.col("page"), feed_setting("page_limit")
+    page, limit = F.col("page"), _page_limit()
     fetched = F.when(F.col("elements").isNotNull() & page.between(0, limit - 1), page)
     gaps = F.zip_with(
         F.array_prepend("fetched", -1),

@@ -3,33 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotally.feeds import DETAIL_ALIASES, STRICT_KEYS, TAXON_ALIASES
+from biotally.feeds import STRICT_KEYS, TAXON_ALIASES
 from biotally.functions import payloads
-from biotally.functions.measures import wide_measures
 from biotally.functions.text import scrub_text
 from biotally.operators.ingest import (
     Aliases,
+    alias_candidates,
     decode_messages,
     extract_fields,
     extract_strict,
     parse_levels,
 )
-from biotally.operators.selection import keep_identified
 from biotally.operators.shaping import evaluate_once, look_up
 from biotally.storage import materialize
 
 
-def observation_year_counts(messages: DataFrame) -> DataFrame:
-    """The wide report by source and the year that the event date begins with; null without one."""
-    aliases = {**TAXON_ALIASES, "event_date": DETAIL_ALIASES["event_date"]}
-    year = F.regexp_substr("event_date", F.lit(r"\A[1-9]\d{3}")).cast("int")
-    return (
-        keep_identified(extract_fields(decode_messages(messages), aliases))
-        .groupBy(year.alias("observed_year"), "source")
-        .agg(*wide_measures())
-    )
-
-
 def parser_comparison(messages: DataFrame) -> DataFrame:
     """Per source and field, in how many messages the two parsers agree, differ or find nothing."""
     strict_keys = {f"strict_{field}": keys for field, keys in STRICT_KEYS.items()}
@@ -55,29 +43,24 @@ def parser_comparison(messages: DataFrame) -> DataFrame:
 
 def alias_usage(messages: DataFrame, aliases: Aliases = TAXON_ALIASES) -> DataFrame:
     """How many values each alias supplied, per source, field and level. Only the winner counts."""
-
-    def winner(level: str, field: str) -> Column:
-        names = [name.lower() for name in aliases[field]]
-        usable = F.zip_with(
-            payloads.alias_values(F.col(level), names),
-            F.lit(names),
-            lambda value, name: F.when(
-                value.isNotNull(),
-                F.struct(
-                    F.lit(field).alias("field"),
-                    name.alias("alias"),
-                    F.lit(level == "inner").alias("nested"),
-                ),
-            ),
-        )
-        return F.get(F.array_compact(usable), 0)
-
-    winners = (F.coalesce(winner("outer", field), winner("inner", field)) for field in aliases)
+    places, winners = [], []
+    for field, names in aliases.items():
+        candidates = alias_candidates(names)
+        usable = F.transform(F.array(*candidates.values()), lambda v: scrub_text(v).isNotNull())
+        winners.append(F.nullif(F.array_position(usable, True), F.lit(0)) + len(places))
+        places += [(field, alias, level == "inner") for level, alias in candidates]
+    place = F.col("place").cast("int")
+    described = (
+        F.element_at(F.lit(list(values)), place).alias(name)
+        for name, values in zip(("field", "alias", "nested"), zip(*places))
+    )
     return (
-        parse_levels(decode_messages(messages))
-        .select("source", F.inline(F.array_compact(F.array(*winners))))
-        .groupBy("source", "field", "alias", "nested")
+        parse_levels(decode_messages(messages), aliases)
+        .select("source", F.explode(F.array(*winners)).alias("place"))
+        .where(place.isNotNull())
+        .groupBy("source", "place")
         .agg(F.count("*").alias("message_count"))
+        .select("source", *described, "message_count")
     )
 
 

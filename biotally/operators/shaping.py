@@ -12,10 +12,10 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     would parse each payload several times. It does not do so through a generator.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return (
-        rows.withColumn("_computed", F.explode(F.array(computed)))
-        .withColumns({name: F.col("_computed")[name] for name in columns})
+        rows.withColumns(dict(columns))
+        .withColumn("_computed", F.explode(F.array(F.struct(*columns))))
+        .withColumns({name: F.col(f"_computed.{name}") for name in columns})
         .drop("_computed")
     )
 
@@ -25,6 +25,6 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame
 
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot
     key's partition over many tasks. It only splits when the join reads both sides straight from a
-    shuffle, so each side gives up any partitioning that an earlier aggregation left on it.
+    shuffle, so the table gives up any partitioning that an earlier aggregation left on it.
     """
     return rows.join(table.hint("rebalance"), on, "left")

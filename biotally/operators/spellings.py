@@ -65,19 +65,23 @@ def one_edit_links(names: DataFrame) -> DataFrame:
         .withColumn("outline", F.xxhash64(width, first, *_around(first, F.col("stop"))))
     )
     shared = stretches.groupBy("outline").count().where(F.col("count") > 1)
-    alike = Window.partitionBy("before", "after")
+    sides = _around(F.col("slip"), F.col("slip") + 1)
+    # The hash routes and sorts the rows cheaply, while the text itself decides what is equal.
+    commonest_first = Window.partitionBy("gap", "before", "after").orderBy(
+        F.desc("record_count"), "scientific_name"
+    )
     return (
         look_up(stretches, shared, "outline")
         .where(F.col("count").isNotNull())
         .withColumn("slip", F.explode(F.sequence(first, F.col("stop") - 1)))
-        .select("scientific_name", "record_count", *_around(F.col("slip"), F.col("slip") + 1))
+        .withColumn("gap", F.xxhash64(*sides))
+        .repartition("gap")
+        .select("scientific_name", "record_count", "gap", *sides)
         .select(
             "scientific_name",
             "record_count",
-            F.first("scientific_name")
-            .over(alike.orderBy(F.desc("record_count"), "scientific_name"))
-            .alias("neighbour"),
-            F.max("record_count").over(alike).alias("neighbour_count"),
+            F.first("scientific_name").over(commonest_first).alias("neighbour"),
+            F.first("record_count").over(commonest_first).alias("neighbour_count"),
         )
         .where(F.col("scientific_name") != F.col("neighbour"))
     )

@@ -8,6 +8,7 @@ from biotally.functions.measures import leader, sums
 from biotally.functions.names import species_key
 from biotally.functions.text import scrub_text
 from biotally.operators.graphs import connected_components, follow_chains
+from biotally.operators.ingest import decode_messages
 from biotally.operators.selection import keep_sourced, tumble
 from biotally.operators.shaping import evaluate_once, look_up
 from biotally.operators.spellings import likely_misspellings, name_counts
@@ -24,10 +25,9 @@ def synonym_links(messages: DataFrame) -> DataFrame:
 
     Only JSON strings count, and both ends are scrubbed.
     """
-    keys = [payloads.STRING_TAG + key for key in (*NAME_KEYS, ACCEPTED_KEY)]
-    tagged = payloads.tag_strings(payloads.payload_text(F.col("value")))
-    *names, target = (payloads.untag(F.col("members")[key]) for key in keys)
-    parsed = messages.select(payloads.parse_fixed(tagged, keys).alias("members"))
+    text, keys = F.col("text"), [*NAME_KEYS, ACCEPTED_KEY]
+    parsed = decode_messages(messages).withColumn("parsed", payloads.parse_fixed(text, keys))
+    *names, target = (payloads.string_member(text, F.col("parsed"), key) for key in keys)
     name, accepted = F.col("name"), F.col("target")
     return (
         evaluate_once(parsed, {"name": F.coalesce(*names), "target": target})
@@ -117,13 +117,14 @@ def resolved_species_counts(occurrences: DataFrame, dictionary: DataFrame) -> Da
     """
     group = ["window_start", "source"]
     species = F.col("accepted_species")
+    unresolved = F.when(species.isNull(), F.col("count")).otherwise(0)
     counts = tumble(keep_sourced(occurrences)).groupBy(*group, "scientific_name").count()
     return (
         look_up(counts, dictionary.select("scientific_name", species), "scientific_name")
         .groupBy(*group)
         .agg(
             F.sum("count").alias("record_count"),
-            F.sum(F.when(species.isNull(), F.col("count")).otherwise(0)).alias("unresolved_records"),
+            F.sum(unresolved).alias("unresolved_records"),
             F.count("scientific_name").alias("name_count"),
             F.count_distinct(species).alias("species_count"),
         )

@@ -22,6 +22,7 @@ from biotally.functions.times import (
 )
 from biotally.operators.selection import keep_named, keep_sourced, tumble
 
+GRAINS = ("hour", "day", "all")
 BOUNDS = ["window_start", "window_end"]
 KINGDOM_RECORDS = [f"{word}_records" for word in measures.REPORTED_KINGDOMS]
 
@@ -113,11 +114,8 @@ def spread_over_grains(hourly: DataFrame) -> DataFrame:
     ``grain`` is hour, day or all, ``period_start`` is null for all, and a null ``source`` stands
     for all sources.
     """
-    periods = F.create_map(
-        *(F.lit("hour"), F.col("hour")),
-        *(F.lit("day"), floor_time(F.col("hour"), DAY_SECONDS)),
-        *(F.lit("all"), F.lit(None).cast("timestamp")),
-    )
+    starts = F.array("hour", floor_time(F.col("hour"), DAY_SECONDS), F.lit(None))
+    periods = F.map_from_arrays(F.lit(list(GRAINS)), starts)
     return (
         hourly.select("*", F.explode(periods).alias("grain", "period_start"))
         .withColumn("source", F.explode(F.array("source", F.lit(None))))
@@ -125,24 +123,45 @@ def spread_over_grains(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _opens(*keys: str) -> Column:
+    """In how many of the ``GRAINS``, from the shortest up, a row is its name's first."""
+    hour, name = F.col("hour"), F.col("scientific_name")
+    # Leading with a hash makes the sort compare numbers instead of names that begin alike.
+    earlier = F.lag(hour).over(Window.partitionBy("name_hash", name, *keys).orderBy(hour))
+    return (
+        F.when(name.isNull() | (earlier == hour), 0)
+        .when(floor_time(earlier, DAY_SECONDS) == floor_time(hour, DAY_SECONDS), 1)
+        .when(earlier.isNotNull(), 2)
+        .otherwise(3)
+    )
+
+
 def window_rollup(occurrences: DataFrame) -> DataFrame:
     """The wide report by hour, by day and overall, per source and over all, with exact names.
 
-    Rows are reduced to one per hour, source and name before they are copied into the six groups.
+    A name counts in the first hour of a period in which it occurs, which makes distinct counts add
+    up like any others. Finding that hour sorts one row per hour and source for each name.
     """
-    group = ["grain", "period_start", "source"]
     hour = floor_time(F.col("timestamp"), HOUR_SECONDS).alias("hour")
+    tallies = [*KINGDOM_RECORDS, "total_records"]
     hourly = (
         occurrences.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(hour, "source", "scientific_name")
         .agg(*measures.record_tallies())
+        .withColumn("name_hash", F.xxhash64("scientific_name"))
+        .withColumn("opens_overall", _opens())
+        .withColumn("opens_in_source", _opens("source"))
+        .groupBy("hour", "source", "opens_overall", "opens_in_source")
+        .agg(*measures.sums(*tallies), F.count("*").alias("names"))
     )
+    opens = F.when(F.isnull("source"), F.col("opens_overall")).otherwise(F.col("opens_in_source"))
+    is_first = opens >= F.array_position(F.lit(list(GRAINS)), F.col("grain"))
     return (
         spread_over_grains(hourly)
-        .groupBy(*group)
+        .groupBy("grain", "period_start", "source")
         .agg(
             *measures.sums(*KINGDOM_RECORDS),
-            measures.unique_species().alias("unique_species"),
+            F.sum(F.when(is_first, F.col("names")).otherwise(0)).alias("unique_species"),
             *measures.sums("total_records"),
         )
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from biotally.operators import cpu_counters, cpu_logs
-from biotally.sinks.csv_files import write_cpu_logs
+from biotally.plans.stages import save_cpu_series
 from biotally.sources.tables import Tables
-from biotally.storage import output_folder, save_table
+from biotally.storage import output_folder
 
 
 def _samples(tables: Tables) -> DataFrame:
@@ -14,11 +14,8 @@ def _samples(tables: Tables) -> DataFrame:
 
 def cpu_utilisation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw counters into a utilisation series, saved as a table and as a CSV log per host."""
-    output = output_folder(spark, output_dir)
     counters = Tables(spark, data_dir).read("cpu_counters")
-    series = save_table(cpu_counters.counter_utilisation(counters), f"{output}/cpu_series")
-    write_cpu_logs(series, f"{output}/cpu_logs")
-    return series
+    return save_cpu_series(counters, output_folder(spark, output_dir))
 
 
 def cpu_counter_faults(spark: SparkSession, data_dir: str) -> DataFrame:

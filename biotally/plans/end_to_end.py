@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotally.functions.times import label_datetime
+from biotally.operators.cpu_logs import chart_points
 from biotally.operators.ingest import ingest_strict, ingest_tolerant
 from biotally.operators.saved_reports import COUNT_REQUESTS, count_items
 from biotally.operators.selection import union_sources
 from biotally.plans import stages
 from biotally.sources.tables import Tables
+from biotally.sources.text_files import read_metric_logs
 from biotally.sources.topics import FileTopics
 from biotally.storage import output_folder
 from biotally.streaming.harvest import harvest
@@ -56,3 +58,12 @@ def messages_to_count_answers(
         F.when(~estimated, F.col("amount")).alias("record_count"),
         F.when(estimated, F.col("amount")).alias("species"),
     )
+
+
+def counters_to_cpu_chart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every host's CPU log from its counters, load the logs, and give the points to chart."""
+    output = output_folder(spark, output_dir)
+    stages.save_cpu_series(Tables(spark, data_dir).read("cpu_counters"), output)
+    return chart_points(read_metric_logs(spark, f"{output}/cpu_logs"))

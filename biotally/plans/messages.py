@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from biotally.feeds import DETAIL_ALIASES, WRAPPER_KEY
-from biotally.operators import deliveries, payload_profiles
+from biotally.operators import deliveries, observations, payload_profiles
 from biotally.operators.ingest import Aliases, decode_messages, extract_fields
 from biotally.sources.tables import Tables
 
@@ -18,7 +18,22 @@ def extract_record_details(
 
 def observation_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the wide report by year of observation instead of by time of arrival."""
-    return payload_profiles.observation_year_counts(Tables(spark, data_dir).subscribed_messages())
+    return observations.year_counts(Tables(spark, data_dir).subscribed_messages())
+
+
+def grid_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the wide report by map cells of ten degrees, to show where each feed has coverage."""
+    return observations.grid_cell_counts(Tables(spark, data_dir).subscribed_messages())
+
+
+def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find observations that the reports count twice because they came under different ids."""
+    return observations.duplicate_observations(Tables(spark, data_dir).subscribed_messages())
+
+
+def identification_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when and how the feeds revised a record's kingdom or name."""
+    return deliveries.identification_changes(Tables(spark, data_dir).subscribed_messages())
 
 
 def parser_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +65,5 @@ def repeated_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each partition delivers, as a basis for choosing a watermark."""
-    return deliveries.late_message_profile(Tables(spark, data_dir).read("feed_messages"))
+    messages = Tables(spark, data_dir, parses=False).read("feed_messages")
+    return deliveries.late_message_profile(messages)

@@ -2,7 +2,7 @@
 
 ``<job>.sql`` reads the input tables as views and gives timestamps as UTC clock times. The
 statements favour being obvious over being fast; the tests compare every job with its statement.
-``{{name}}`` stands for the text of ``shared/name.sql``, and ``{{name(x)}}`` puts ``x`` for its ``$1``.
+``{{name}}`` stands for ``shared/name.sql``, and ``{{name(x)}}`` puts ``x`` for its ``$1``.
 """
 
 import re

@@ -10,7 +10,8 @@ findings AS (
     UNION ALL SELECT site, file_name, 'missing' FROM (FROM combined EXCEPT ALL FROM exported)
     UNION ALL SELECT site, file_name, 'extra' FROM (FROM exported EXCEPT ALL FROM combined)
     UNION ALL SELECT site, file_name, 'impossible' FROM combined
-    WHERE try(greatest(plants::BIGINT + animals::BIGINT + fungi::BIGINT, names::BIGINT) > total::BIGINT)
+    WHERE try(greatest(plants::BIGINT + animals::BIGINT + fungi::BIGINT, names::BIGINT))
+        > try(total::BIGINT)
 ),
 audited AS (
     SELECT site, source, source || '_table.csv' AS file_name

@@ -1,5 +1,6 @@
 (
-    SELECT *, (SELECT count(*) FROM {{windowed}} AS landed WHERE landed.slot = hosts.slot) AS records
+    SELECT *,
+        (SELECT count(*) FROM {{windowed}} AS landed WHERE landed.slot = hosts.slot) AS records
     FROM (
         SELECT {{window(timestamp)}} AS slot, host, count(*) AS samples,
             avg(cpu_percent) AS mean, max(cpu_percent) AS peak

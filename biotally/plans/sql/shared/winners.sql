@@ -9,6 +9,8 @@ aliases AS (
         ]),
         ('any_id', ['dwc:occurrenceid', 'key', 'id']),
         ('event_date', ['dwc:eventdate', 'eventdate']),
+        ('latitude', ['dwc:decimallatitude', 'decimallatitude']),
+        ('longitude', ['dwc:decimallongitude', 'decimallongitude']),
         ('country', ['dwc:countrycode', 'countrycode']),
         ('basis', ['dwc:basisofrecord', 'basisofrecord'])
     ) AS lists(field, names)
@@ -20,7 +22,8 @@ levels AS (
     WHERE json_type(doc, '/data') = 'OBJECT'
 ),
 members AS (
-    SELECT message_id, nested, lower(member.key) AS alias, {{scrub(member.value ->> '$')}} AS cleaned
+    SELECT message_id, nested, lower(member.key) AS alias,
+        {{scrub(member.value ->> '$')}} AS cleaned
     FROM levels, json_each(levels.doc) AS member
     QUALIFY row_number() OVER (
         PARTITION BY message_id, nested, lower(member.key) ORDER BY member.id DESC

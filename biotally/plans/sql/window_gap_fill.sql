@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT slot, source, count(*) AS records FROM {{windowed}} WHERE source IN {{feeds}} GROUP BY ALL
+    SELECT slot, source, count(*) AS records
+    FROM {{windowed}} WHERE source IN {{feeds}} GROUP BY ALL
 ),
 grid AS (
     SELECT unnest(generate_series(min(slot), max(slot), INTERVAL 2 MINUTE)) AS slot

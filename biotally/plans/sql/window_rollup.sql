@@ -1,4 +1,5 @@
-SELECT CASE WHEN hour IS NOT NULL THEN 'hour' WHEN day IS NOT NULL THEN 'day' ELSE 'all' END AS grain,
+SELECT
+    CASE WHEN hour IS NOT NULL THEN 'hour' WHEN day IS NOT NULL THEN 'day' ELSE 'all' END AS grain,
     coalesce(hour, day) AS period_start, source, {{wide_measures}}
 FROM (
     SELECT *, date_trunc('hour', slot) AS hour, date_trunc('day', slot) AS day

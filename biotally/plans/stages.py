@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biotally.functions.times import label_clock
 from biotally.operators import window_reports
+from biotally.operators.cpu_counters import counter_utilisation
 from biotally.operators.saved_reports import WIDE_FILE, WIDE_FOLDER
 from biotally.operators.window_reports import Label, order_report, with_report_order
 from biotally.schemas import NARROW_REPORTS
@@ -11,7 +12,7 @@ from biotally.sinks import csv_files
 from biotally.sources.parquet import read_occurrences
 from biotally.sources.text_files import read_latest_report
 from biotally.sources.topics import Topics
-from biotally.storage import materialize
+from biotally.storage import materialize, save_table
 from biotally.streaming.ingest import Parser, land_messages
 
 
@@ -50,3 +51,10 @@ def save_narrow_reports(occurrences: DataFrame, output: str) -> None:
 def saved_narrow_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The newest saved version of a narrow report; no rows if there is none."""
     return read_latest_report(spark, f"{output}/{name}", NARROW_REPORTS[name])
+
+
+def save_cpu_series(counters: DataFrame, output: str) -> DataFrame:
+    """Replace the table ``output/cpu_series`` and the logs in ``output/cpu_logs``."""
+    series = save_table(counter_utilisation(counters), f"{output}/cpu_series")
+    csv_files.write_cpu_logs(series, f"{output}/cpu_logs")
+    return series

@@ -16,7 +16,7 @@ from biotally.functions.times import label_datetime
 from biotally.operators.cpu_logs import LOG_SUFFIX
 from biotally.operators.saved_reports import SOURCE_FILE_SUFFIX
 from biotally.operators.selection import select_sources
-from biotally.storage import FileSystem
+from biotally.storage import FileSystem, materialize
 
 # No task is asked to write more rows than this into one export or log file.
 ROWS_PER_FILE = 2_000_000
@@ -132,10 +132,10 @@ def write_cpu_logs(series: DataFrame, folder: str, rows_per_file: int = ROWS_PER
         F.col("timestamp").alias("order"),
         "cpu_percent",
     )
-    # There is at most one oversized log for every rows_per_file samples.
+    # Stored, this list has a known size, so Spark can see that it is small enough to broadcast.
     oversized = lines.groupBy("file_name").count().where(F.col("count") > rows_per_file)
     placed = (
-        lines.join(F.broadcast(oversized), "file_name", "left")
+        lines.join(materialize(oversized), "file_name", "left")
         .repartitionByRange("file_name", F.when(F.col("count").isNotNull(), F.col("order")))
         .select(
             "file_name",

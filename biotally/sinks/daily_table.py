@@ -32,8 +32,10 @@ def compact(occurrences: DataFrame, path: str, days: Sequence[date] | None = Non
     chosen = F.lit(True)
     if days is not None:
         chosen = F.col("arrival_date").isin(list(days))
-        first, last = (datetime.combine(day, time(), timezone.utc) for day in (min(days), max(days)))
-        rows = rows.where(F.col("timestamp").between(first, last + timedelta(days=1)) & chosen)
+        # Unlike the derived date, a range of timestamps can be pushed down to the scan.
+        midnights = [datetime.combine(day, time(), timezone.utc) for day in days]
+        span = F.col("timestamp").between(min(midnights), max(midnights) + timedelta(days=1))
+        rows = rows.where(span & chosen)
     (
         rows.hint("rebalance", "arrival_date")
         .sortWithinPartitions("arrival_date", "timestamp")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from biotally.storage import FileSystem, empty_table, write_once
+from biotally.storage import PartFolder, empty_table
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -39,8 +39,7 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold = fold or self._latest
         self._compact_after = compact_after
-        self._files = FileSystem(spark, path)
-        self._own_parts: set[str] = set()
+        self._folder = PartFolder(spark, path)
 
     def upsert(self, rows: DataFrame, load: int) -> None:
         """Merge ``rows``, which have each key once at most, as the load with this number."""
@@ -74,7 +73,7 @@ class KeyedTable:
         return [f"{self._path}/{part}" for part in self._listing() if part not in current]
 
     def _listing(self) -> list[str]:
-        names = self._files.children(self._path)
+        names = self._folder.children(self._path)
         return sorted((name for name in names if name.startswith((_LOAD, _SNAPSHOT))), key=_number)
 
     def _parts(self, before: int | None = None) -> list[str]:
@@ -100,12 +99,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         stamped = rows.select(*self._schema.names, F.lit(number).cast("long").alias("_load"))
-        if write_once(stamped, self._path, f"{kind}{number}"):
-            self._own_parts.add(f"{self._path}/{kind}{number}")
+        self._folder.add(stamped, f"{kind}{number}")
 
     def _compact(self, parts: list[str]) -> None:
         # What the previous snapshot replaced goes only now, so that slow readers can finish.
-        for stale in self._own_parts.intersection(self.superseded()):
-            self._files.remove_own_folder(stale)
-            self._own_parts.remove(stale)
+        self._folder.discard_own_parts(keep=[*parts, *self._parts()])
         self._write(self._folded(parts).orderBy(*self._keys), _SNAPSHOT, _number(parts[-1]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biotally import schemas
 from biotally.feeds import SOURCES
-from biotally.sources.parquet import read_table, stream_table
+from biotally.sources.parquet import read_table, stream_table, tasks_to_spread_over
 from biotally.sources.topics import FileTopics
 
 TABLE_SCHEMAS = {
@@ -18,26 +18,33 @@ TABLE_SCHEMAS = {
     "report_files": schemas.REPORT_FILES,
 }
 
+# Tables whose rows cost far more to parse than to read.
+_PARSED = ("feed_messages", "feed_pages", "cpu_counters")
+
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables in ``folder``. A job needs only those that it reads."""
+    """The tables in ``folder``. A job needs only those that it reads.
+
+    A job that leaves the payloads alone sets ``parses`` to false, so that they are never spread.
+    """
 
     spark: SparkSession
     folder: str
+    parses: bool = True
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name])
+        return self._spread(read_table(self.spark, self.path(name), TABLE_SCHEMAS[name]), name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.path(name), TABLE_SCHEMAS[name])
+        return self._spread(stream_table(self.spark, self.path(name), TABLE_SCHEMAS[name]), name)
 
     def message_log(self) -> FileTopics:
         """The table ``feed_messages`` as a message transport."""
-        return FileTopics(self.path("feed_messages"))
+        return FileTopics(self.path("feed_messages"), tasks=self._tasks("feed_messages"))
 
     def subscribed_messages(self) -> DataFrame:
         """The messages on the feeds' own topics, without those of stray ones."""
@@ -46,3 +53,11 @@ class Tables:
     def subscribed_stream(self) -> DataFrame:
         """``subscribed_messages`` as a stream."""
         return self.message_log().stream(self.spark, SOURCES)
+
+    def _tasks(self, name: str) -> int | None:
+        costly = self.parses and name in _PARSED
+        return tasks_to_spread_over(self.spark, self.path(name)) if costly else None
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        tasks = self._tasks(name)
+        return rows.repartition(tasks) if tasks else rows

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from biotally import schemas
 from biotally.sources.parquet import BATCH_BYTES, stream_table
-from biotally.storage import FileSystem, write_once
+from biotally.storage import FileSystem, PartFolder
 
 _SCHEMA = f"{schemas.MESSAGES}, headers map<string,string>"
 
@@ -45,10 +45,14 @@ def _headers_of(messages: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class FileTopics:
-    """A log kept as Parquet. Each delivery appears all at once, and exactly once."""
+    """A log kept as Parquet. Each delivery appears all at once, and exactly once.
+
+    With ``tasks``, the messages of a few small files are spread over that many tasks.
+    """
 
     path: str
     batch_bytes: int | None = BATCH_BYTES
+    tasks: int | None = None
 
     def create(self, spark: SparkSession) -> "FileTopics":
         """Make the log if it is not there yet, so that it can be read while it is still empty."""
@@ -77,11 +81,13 @@ class FileTopics:
             "value",
             _headers_of(messages).alias("headers"),
         )
-        write_once(rows, self.path, f"delivery-{delivery or uuid.uuid4().hex}")
+        log = PartFolder(messages.sparkSession, self.path)
+        log.add(rows, f"delivery-{delivery or uuid.uuid4().hex}")
 
-    @staticmethod
-    def _subscribe(messages: DataFrame, names: Names) -> DataFrame:
-        return messages if names is None else messages.where(F.col("topic").isin(list(names)))
+    def _subscribe(self, messages: DataFrame, names: Names) -> DataFrame:
+        if names is not None:
+            messages = messages.where(F.col("topic").isin(list(names)))
+        return messages.repartition(self.tasks) if self.tasks else messages
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

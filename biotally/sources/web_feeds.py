@@ -12,12 +12,15 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from biotally import schemas
 from biotally.feeds import FEEDS, PAGE_SIZE, SOURCES, Feed
@@ -28,6 +31,9 @@ PACE_SECONDS = 5
 # Fetch ids are the microsecond of the request, with this many low bits for the requesting task.
 _LANE_BITS = 10
 
+# A page can be several megabytes, so a task holds only a few before handing them on.
+_PAGES_PER_BATCH = 16
+
 
 @dataclass(frozen=True)
 class Request:
@@ -123,21 +129,24 @@ def fetch_ranges(
     page 0 use them up too. ``lanes`` tasks fetch at once and each waits ``pace`` seconds after a
     request. Every action fetches anew, so write or publish the result once.
     """
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lane = TaskContext.get().partitionId()
-        for batch in batches:
-            for run_id, source, first_page, last_page in batch.itertuples(index=False):
-                request = Request(FEEDS[source], run_id, first_page)
-                for _ in range(first_page, last_page + 1):
-                    if request.beyond_limit:
-                        break
-                    row, request = _ask(request, fetch, lane)
-                    yield pd.DataFrame([row])
-                    time.sleep(pace)
+    layout = to_arrow_schema(StructType.fromDDL(schemas.PAGES))
+
+    def walk(run_id: int, source: str, first_page: int, last_page: int) -> Iterator[dict]:
+        request = Request(FEEDS[source], run_id, first_page)
+        for _ in range(first_page, last_page + 1):
+            if request.beyond_limit:
+                break
+            row, request = _ask(request, fetch, TaskContext.get().partitionId())
+            yield dict(zip(layout.names, row))
+            time.sleep(pace)
+
+    def lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in batches for each in batch.to_pylist() for page in walk(**each))
+        while held := list(islice(pages, _PAGES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(held, layout)
 
     walks = ranges.select("run_id", "source", "first_page", "last_page").repartition(lanes)
-    return walks.mapInPandas(walk, schemas.PAGES)
+    return walks.mapInArrow(lane, schemas.PAGES)
 
 
 def read_pages(

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 
 class FileSystem:
-    """Metadata calls on the Hadoop file system that holds ``path``. No rows pass through here."""
+    """Metadata calls on the Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
@@ -40,6 +41,13 @@ class FileSystem:
         ]
         return max(dated)[1] if dated else None
 
+    def file_sizes(self, path: str, limit: int) -> list[int]:
+        """The sizes of the first ``limit`` files at or under a path, without listing the rest."""
+        listing, sizes = self._fs.listFiles(self._path(path), True), []
+        while len(sizes) < limit and listing.hasNext():
+            sizes.append(listing.next().getLen())
+        return sizes
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -68,10 +76,6 @@ class FileSystem:
     def remove_empty_folder(self, path: str) -> None:
         self._fs.delete(self._path(path), False)
 
-    def remove_own_folder(self, path: str) -> None:
-        """Remove a folder, with its files, that this application wrote itself."""
-        self._fs.delete(self._path(path), True)
-
     def make_temporary_folder(self, parent: str) -> str:
         """Create a folder of our own under ``parent`` that goes when the application ends."""
         path = f"{parent}/biotally-scratch-{uuid.uuid4().hex}"
@@ -116,21 +120,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, f"{FileSystem(spark, root).make_temporary_folder(root)}/rows")
 
 
-def write_once(rows: DataFrame, folder: str, name: str) -> bool:
-    """Add ``rows`` to ``folder`` as the Parquet subfolder ``name``, unless it is already there.
+class PartFolder(FileSystem):
+    """A Parquet table that grows by named subfolders, each written exactly once."""
 
-    The files are written under a hidden name and then renamed, so readers see all of them or none,
-    and work that is repeated after a crash adds nothing twice. Returns whether it wrote.
-    """
-    files = FileSystem(rows.sparkSession, folder)
-    if files.exists(f"{folder}/{name}"):
-        # A replayed micro-batch must still run to its end for Spark to save its state.
-        rows.write.format("noop").mode("append").save()
-        return False
-    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
-    rows.write.parquet(staging)
-    files.move(staging, f"{folder}/{name}")
-    return True
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.path = path
+        self._written: set[str] = set()
+
+    def add(self, rows: DataFrame, name: str) -> None:
+        """Write ``rows`` as the part ``name``, unless that part is already there.
+
+        The files are written under a hidden name and then renamed, so readers see all of them or
+        none, and work that is repeated after a crash adds nothing twice.
+        """
+        if self.exists(f"{self.path}/{name}"):
+            # A replayed micro-batch must still run to its end for Spark to save its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        rows.write.parquet(staging)
+        self.move(staging, f"{self.path}/{name}")
+        self._written.add(name)
+
+    def discard_own_parts(self, keep: Iterable[str]) -> None:
+        """Remove the parts that this very object wrote, except those to ``keep``."""
+        for name in self._written.difference(keep):
+            self._fs.delete(self._path(f"{self.path}/{name}"), True)
+            self._written.remove(name)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -54,7 +54,7 @@ def species_catalog(occurrences: DataFrame) -> DataFrame:
 
 def ingest_funnel(messages: DataFrame) -> DataFrame:
     """Per window and source, the messages received and what the tolerant parser made of them."""
-    parsed = F.col("members").isNotNull()
+    parsed = F.col("is_object")
     identified = F.coalesce("kingdom", "scientific_name").isNotNull()
     return (
         tumble(extract_fields(decode_messages(messages)))

@@ -41,11 +41,10 @@ def poll_feeds(
 
     Each feed has a query of its own, so a slow one does not hold up the others.
     """
+    streams = {name: stream_pages(spark, FEEDS[name], fetch) for name in require_known(sources)}
     return [
-        harvest(
-            stream_pages(spark, FEEDS[name], fetch), topics, f"{checkpoints}/{name}", [name], trigger
-        )
-        for name in require_known(sources)
+        harvest(pages, topics, f"{checkpoints}/{name}", [name], trigger)
+        for name, pages in streams.items()
     ]
 
 

@@ -14,7 +14,7 @@ from biotally.operators.ingest import (
     triage_messages,
 )
 from biotally.sources.topics import Topics
-from biotally.storage import FileSystem, write_once
+from biotally.storage import FileSystem, PartFolder
 from biotally.streaming.runner import append_to_parquet, for_each_batch
 
 Parser = Callable[[DataFrame], DataFrame]
@@ -28,7 +28,7 @@ QUARANTINE_SCHEMA = (
 
 
 def stamped(parser: Parser, run_number: int) -> Parser:
-    """The parser with a ``run_number`` column added, to trace each row to the run that landed it."""
+    """The parser with a ``run_number`` column added, to tell which run landed a row."""
     return lambda messages: parser(messages).withColumn("run_number", F.lit(run_number))
 
 
@@ -79,16 +79,17 @@ def land_with_quarantine(
         payload_bytes().alias("payload_bytes"),
         F.when(rejected, F.col("value")).alias("value"),
     )
+    landed, set_aside = (PartFolder(messages.sparkSession, path) for path in (table, quarantine))
 
     def route(batch: DataFrame, number: int) -> None:
         part = f"batch={number}"
         batch.persist()
         try:
-            write_once(project_occurrences(batch.where(~rejected)), table, part)
-            write_once(batch.where(rejected).drop("kingdom", "scientific_name"), quarantine, part)
+            landed.add(project_occurrences(batch.where(~rejected)), part)
+            set_aside.add(batch.where(rejected).drop("kingdom", "scientific_name"), part)
         finally:
             batch.unpersist()
 
-    for path in (table, quarantine):
-        FileSystem(messages.sparkSession, path).make_folder(path)
+    for folder in (landed, set_aside):
+        folder.make_folder(folder.path)
     return for_each_batch(triaged, route, checkpoint, trigger)

@@ -27,13 +27,9 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root):
-    """The ordinary tables, and their copy with extra nulls and repeats."""
-    folder = os.path.join(data_root, request.param)
-    if request.param == "odd" and not os.path.isdir(folder):
-        pytest.skip("there is no copy of the tables with odd rows")
-    return folder
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture

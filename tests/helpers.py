@@ -108,16 +108,28 @@ def assert_same_rows(actual, expected):
             assert same, f"{got} != {wanted}"
 
 
+def _with_uniform_json(table):
+    """Write the payloads in a text column ``value`` with one style of spacing and escapes."""
+    index = table.schema.get_field_index("value")
+    if index < 0:
+        return table
+    uniform = [json.dumps(json.loads(text)) for text in table["value"].to_pylist()]
+    return table.set_column(index, "value", pa.array(uniform, pa.string()))
+
+
 def assert_matches_sql(result, folder, sql, in_order=False):
     """Check names, types and rows of a DataFrame against a DuckDB statement."""
 
     def layout(table):
         return [(column.name, str(column.type).split("[")[0]) for column in table.schema]
 
+    def content(table):
+        found = _tuples(_with_uniform_json(table))
+        return found if in_order else ordered(found)
+
     actual, expected = result.toArrow(), _run_sql(folder, sql)
     assert layout(actual) == layout(expected)
-    arrange = list if in_order else ordered
-    assert_same_rows(arrange(_tuples(actual)), arrange(_tuples(expected)))
+    assert_same_rows(content(actual), content(expected))
 
 
 def executed_plan(result):

@@ -85,7 +85,8 @@ def test_sketch_rollup(spark, data_dir):
 
 def test_sketches_count_the_empty_name(spark, tmp_path):
     add_rows(spark, tmp_path, "occurrences", [("gbif", at(0), None, "")])
-    assert {row[3:] for row in rows(JOBS["species_sketch_rollup"](spark, str(tmp_path)))} == {(1, 1)}
+    found = rows(JOBS["species_sketch_rollup"](spark, str(tmp_path)))
+    assert {row[3:] for row in found} == {(1, 1)}
 
 
 def assert_frequent_names(found, landed):

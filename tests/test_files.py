@@ -78,7 +78,8 @@ def test_the_dated_report_has_headerless_tables(spark, tmp_path, run):
     run("per_source_counts")
     line = "2024-01-01 12:02:00,2024-01-01 12:04:00,idigbio,0,0,1,1"
     header = "window_start,window_end,source,plant_count,animal_count,fungi_count,species_count"
-    assert {name: lines(tmp_path / "out/dated" / name) for name in visible(tmp_path / "out/dated")} == {
+    folder = tmp_path / "out/dated"
+    assert {name: lines(folder / name) for name in visible(folder)} == {
         "per_source_counts.csv": [header, line],
         "idigbio_table.csv": [line],
         "gbif_table.csv": [],
@@ -109,8 +110,9 @@ def test_a_named_export_replaces_only_that_file(spark, tmp_path):
 
 
 def test_exported_records_come_back_exactly(spark, tmp_path, run):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\x00", "\ufeff", "\u2028", "\xe9", "null"]
-    texts = [None, "x" * 100_000, *{"".join(three) for three in itertools.product(pieces, repeat=3)}]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\x00"]
+    pieces += ["\ufeff", "\u2028", "\xe9", "null"]
+    texts = [None, "x" * 100_000, *set(map("".join, itertools.product(pieces, repeat=3)))]
     instants = itertools.cycle([None, at(0), at(0.000001), at(-2e9 + 0.5)])
     landed = [("gbif", next(instants), text, text) for text in texts]
     landed.append(("gbif", None, "kingdom", "scientific_name"))

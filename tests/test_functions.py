@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from biotally.functions import counters, names, text, times
 from tests.helpers import frame, rows, utc
 
+AWKWARD = text.WHITE_SPACE + "\u200b\ufeffNnAaUuLl\xc9\u0141"
+
 
 def apply(spark, function, values, data_type="string"):
     table = frame(spark, list(enumerate(values)), f"index int, value {data_type}")
@@ -18,7 +20,7 @@ def apply(spark, function, values, data_type="string"):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(text.WHITE_SPACE + "\u200b\ufeffNnAaUuLl\xc9\u0141", max_size=6), min_size=50))
+@given(st.lists(st.text(AWKWARD, max_size=6), min_size=50))
 def test_cleaning_and_splitting_agree_with_python(spark, values):
     cleaned = [value.strip().lower() for value in values]
     expected = [None if value in text.PLACEHOLDERS else value for value in cleaned]
@@ -84,7 +86,7 @@ def test_busy_percent_is_exact_at_halves_and_at_any_size(spark):
         size = 10 ** chance.randrange(1, 17)
         deltas.append((chance.randint(-size, size), chance.randint(-size, size)))
 
-    found = apply(spark, lambda pair: counters.busy_percent(pair[0], pair[1]), deltas, "array<long>")
+    found = apply(spark, lambda two: counters.busy_percent(two[0], two[1]), deltas, "array<long>")
     assert found == [
         float(round(100 * (1 - Fraction(idle, total)), 2)) if total else 0.0
         for idle, total in deltas

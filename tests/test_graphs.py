@@ -23,7 +23,7 @@ def shuffled_names(count, prefix):
 
 def test_components_of_paths_rings_hubs_and_tangles(spark, any_layout):
     chance = random.Random(5)
-    path, ring, tangle = (shuffled_names(size, tag) for size, tag in [(600, "p"), (40, "r"), (300, "t")])
+    path, ring, tangle = shuffled_names(600, "p"), shuffled_names(40, "r"), shuffled_names(300, "t")
     links = [
         *zip(path, path[1:]),
         *zip(ring, ring[1:] + ring[:1]),
@@ -34,7 +34,8 @@ def test_components_of_paths_rings_hubs_and_tangles(spark, any_layout):
         ("", "x"),
     ]
     found = connected_components(frame(spark, [*links, ("self", "self"), ("half", None)], EDGES))
-    assert rows(found) == ordered((node, min(group)) for group in components(links) for node in group)
+    expected = [(node, min(group)) for group in components(links) for node in group]
+    assert rows(found) == ordered(expected)
 
 
 def test_chains_of_any_length_and_loops_with_tails(spark, any_layout):

@@ -75,7 +75,13 @@ def test_only_bounded_feeds_stop_at_their_page_limit(spark):
     ]
 
 
-CURSOR_PAGES = [[{"id": "a"}, {"id": "b"}], [{}], [{"id": None}], [{"id": 3}, {}, None], [{"id": ""}]]
+CURSOR_PAGES = [
+    [{"id": "a"}, {"id": "b"}],
+    [{}],
+    [{"id": None}],
+    [{"id": 3}, {}, None],
+    [{"id": ""}],
+]
 CURSORS = ["b", "b", None, "3", None]
 
 
@@ -199,7 +205,8 @@ def test_an_endless_feed_is_polled_in_cycles(spark, tmp_path):
 def test_missing_records_are_published_only_once(spark, tmp_path):
     results = [{"key": 1}, {"key": 2, "copy": "old"}, {}, {"key": "2", "copy": "new"}]
     add_rows(spark, tmp_path, "feed_pages", fetches("gbif", [{"results": results}]))
-    add_rows(spark, tmp_path, "feed_messages", [message(1, {"key": 1}), message(2, {"id": 2}, "obis")])
+    arrived = [message(1, {"key": 1}), message(2, {"id": 2}, "obis")]
+    add_rows(spark, tmp_path, "feed_messages", arrived)
     for _ in range(2):
         found = JOBS["publish_missing_records"](spark, str(tmp_path), f"{tmp_path}/out")
         assert rows(found) == [("gbif", "2", 1_000, 3, 2)]

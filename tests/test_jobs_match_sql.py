@@ -5,6 +5,7 @@ import pytest
 from biotally.plans.catalog import JOBS
 from biotally.plans.sql import stated_jobs, statement
 from tests.helpers import assert_matches_sql
+from tests.odd_tables import write_odd_tables
 
 ORDERED = {
     "messages_to_window_report",
@@ -14,6 +15,15 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder
+
+
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name), name in ORDERED)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_tables"])
+def test_job_matches_its_statement(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(JOBS[name](spark, folder), folder, statement(name), name in ORDERED)

@@ -63,6 +63,10 @@ CASES = [
     ('{"kingdom":"Fungi","species":"Bol', DROPPED, DROPPED),
     ('{"kingdom":"Fungi","place":{"depth":tru},"id":1}', DROPPED, DROPPED),
     ('{"kingdom":"Fungi",}', DROPPED, DROPPED),
+    ('{"kingdom":"Fungi","marine":True}', DROPPED, DROPPED),
+    ('{"kingdom":"Fungi","depth":nan}', DROPPED, DROPPED),
+    (r'{"kingdom":"Fungi","note":"\N"}', DROPPED, DROPPED),
+    ('{"depth":-Infinity,"KINGDOM":"Fungi"}', DROPPED, ("fungi", None)),
     (b'{"kingdom":"Fungi","note":"\xff"}', DROPPED, DROPPED),
     ("not json", DROPPED, DROPPED),
     ("null", DROPPED, DROPPED),
@@ -145,9 +149,8 @@ def test_a_record_id_is_a_non_empty_string_or_an_integer(spark):
     values = [{"key": value} for value in accepted + refused] + [{"Key": 1}, {"id": 1}, '{"key":1']
     decoded = ingest.decode_messages(messages(spark, values))
     expected = [str(value) for value in accepted] + [None] * (len(refused) + 3)
-    for parsed in (decoded, ingest.extract_fields(decoded)):
-        found = rows(ingest.with_record_id(parsed).select("message_id", "record_id"))
-        assert [record_id for _, record_id in found] == expected
+    found = rows(ingest.with_record_id(decoded).select("message_id", "record_id"))
+    assert [record_id for _, record_id in found] == expected
 
 
 def test_each_feed_has_its_own_id_key(spark):

@@ -13,8 +13,9 @@ from tests.helpers import frame, rows
 @pytest.mark.parametrize("bits", [0, 3, 40])
 def test_any_chunk_size_gives_the_same_result(spark, bits):
     chance = random.Random(bits)
+    keys = ["hot", "hot", "cold", None]
     data = [
-        (chance.choice(["hot", "hot", "cold", None]), place, chance.choice([None] * 3 + [place % 17]))
+        (chance.choice(keys), place, chance.choice([None] * 3 + [place % 17]))
         for place in chance.sample(range(-500, 500), 600)
     ]
     table, value = frame(spark, data, "key string, place long, value long"), F.col("value")

@@ -46,7 +46,7 @@ def test_the_latest_load_wins_and_a_repeated_one_is_ignored(spark, tmp_path):
 
 def test_a_failed_load_leaves_no_trace(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    good = spark.range(8).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
+    good = spark.range(8).selectExpr("string(id) AS key", "id AS value")
     with pytest.raises(Exception, match="made to fail"):
         table.upsert(good.where(F.assert_true(F.col("value") < 7, "made to fail").isNull()), 0)
     assert rows(table.read()) == []

@@ -223,7 +223,8 @@ def test_a_late_older_version_does_not_replace_a_newer_one(deliver):
 
 
 def test_record_states_can_follow_a_stream(spark, data_root, tmp_path):
-    tables, states = Tables(spark, f"{data_root}/sf0.001"), records.RecordStates(spark, str(tmp_path))
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    states = records.RecordStates(spark, str(tmp_path))
     states.follow(tables.subscribed_stream())
     forget_last_commits(tmp_path)
     states.follow(tables.subscribed_stream())
@@ -233,7 +234,7 @@ def test_record_states_can_follow_a_stream(spark, data_root, tmp_path):
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, ingest, tmp_path):
     for _ in range(3):
         ingest.send({"kingdom": "a"})
-    stream = FileTopics(ingest.log.path, batch_bytes=1).stream(spark)
-    table = keep_updated(aggregates.ingest_funnel(stream), ["window_start", "source"], str(tmp_path))
+    funnel = aggregates.ingest_funnel(FileTopics(ingest.log.path, batch_bytes=1).stream(spark))
+    table = keep_updated(funnel, ["window_start", "source"], str(tmp_path))
     assert (table.last_load(), rows(table.read())) == (2, [(at(0), "gbif", 3, 0, 0, 3)])
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)

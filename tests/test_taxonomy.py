@@ -24,7 +24,8 @@ def one_edit_apart(a, b):
 def test_variant_clusters_against_comparing_all_pairs(spark):
     chance = random.Random(11)
     alphabet = "aab \xe9\U0001f344"
-    names = ["".join(chance.choices(alphabet, k=size)) for size in (11, 12, 13, 16, 17, 36, 64, 1_100)]
+    sizes = (11, 12, 13, 16, 17, 36, 64, 1_100)
+    names = ["".join(chance.choices(alphabet, k=size)) for size in sizes]
     names.append("a" * 14)
     for _ in range(260):
         name = chance.choice(names)
@@ -34,7 +35,7 @@ def test_variant_clusters_against_comparing_all_pairs(spark):
         names.append(name)
 
     counts = Counter(name for name in names if len(name) >= 12)
-    close = (pair for pair in itertools.combinations(counts, 2) if abs(len(pair[0]) - len(pair[1])) < 2)
+    close = ((a, b) for a, b in itertools.combinations(counts, 2) if abs(len(a) - len(b)) < 2)
     expected = [
         (name, counts[name], min(cluster, key=lambda each: (-counts[each], each)), len(cluster))
         for cluster in components(pair for pair in close if one_edit_apart(*pair))
