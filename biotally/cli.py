@@ -48,7 +48,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _harvest(options: argparse.Namespace) -> None:
     spark = build_session("harvest")
-    poll_feeds(spark, _topics(spark, options), options.checkpoint, options.sources)
+    poll_feeds(spark, options.pages, _topics(spark, options), options.checkpoint, options.sources)
     spark.streams.awaitAnyTermination()
 
 
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
     harvest = command("harvest", _harvest, "poll live feeds and publish their records", stream)
     harvest.add_argument("sources", nargs="+", choices=SOURCES)
+    harvest.add_argument("--pages", required=True, help="the table that fetched pages are kept in")
 
     ingest = command("ingest", _ingest, "land messages as occurrence rows", stream, table)
     ingest.add_argument("--parser", choices=PARSERS, default="tolerant")

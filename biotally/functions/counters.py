@@ -12,6 +12,11 @@ _GAP = f"[{WHITE_SPACE_RANGES}]"
 _COUNTER_LINE = rf"\A{_GAP}*+[^{WHITE_SPACE_RANGES}]++((?:{_GAP}++\d{{1,15}}+){{5,}}+){_GAP}*+\z"
 _IDLE, _IO_WAIT = 3, 4
 
+_HUNDREDTHS_OF_A_PERCENT = 10_000
+
+# Below this many ticks, a quotient of doubles cannot fall on the wrong side of a half.
+_SAFE_TICKS = 2**52 // _HUNDREDTHS_OF_A_PERCENT
+
 
 def parse_counters(line: Column) -> Column:
     """A struct of a line's ``idle`` ticks (with I/O wait) and ``total`` ticks; null if invalid."""
@@ -32,18 +37,28 @@ def parse_counters(line: Column) -> Column:
     return let(numbers.cast("array<bigint>"), summed)
 
 
+def _exact_percent(busy: Column, total: Column) -> Column:
+    """``busy_percent`` for deltas of any size, in slow decimal arithmetic."""
+    dividend = F.abs(busy).cast("decimal(19,0)") * _HUNDREDTHS_OF_A_PERCENT
+    divisor = F.abs(total).cast("decimal(19,0)")
+    # Split off an even number of hundredths; what is left lies in [0, 2).
+    left = dividend % (divisor * 2)
+    step = F.when(left * 2 <= divisor, 0).when(left * 2 < divisor * 3, 1).otherwise(2)
+    size = (((dividend - left) / divisor + step) / 100).cast("double")
+    return size * F.sign(busy) * F.sign(total)
+
+
 def busy_percent(idle_delta: Column, total_delta: Column) -> Column:
     """The share of ticks that were not idle, to two decimals with halves to even; 0 without ticks.
 
-    The quotient is taken in whole numbers, since a binary fraction can fall on the wrong side of a
-    half. It is not clamped, so counters that jump show up as values outside 0 to 100.
+    It is not clamped, so counters that jump show up as values outside 0 to 100.
     """
     busy = total_delta - idle_delta
-    dividend = F.abs(busy).cast("decimal(19,0)") * 10_000
-    divisor = F.abs(total_delta)
-    # Split off an even number of hundredths; what is left lies in [0, 2).
-    left = dividend % (divisor.cast("decimal(19,0)") * 2)
-    step = F.when(left * 2 <= divisor, 0).when((left - divisor) * 2 < divisor, 1).otherwise(2)
-    size = (((dividend - left) / divisor + step) / 100).cast("double")
-    negative = (busy < 0) != (total_delta < 0)
-    return F.when(total_delta == 0, 0.0).when(negative, 0.0 - size).otherwise(size)
+    is_safe = F.greatest(F.abs(busy), F.abs(total_delta)) < _SAFE_TICKS
+    percent = (
+        F.when(total_delta == 0, 0.0)
+        .when(is_safe, F.rint(busy * _HUNDREDTHS_OF_A_PERCENT / total_delta) / 100)
+        .otherwise(_exact_percent(busy, total_delta))
+    )
+    # Adding zero turns a negative zero into a plain one.
+    return percent + 0.0

@@ -27,10 +27,9 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS
 
 
-def _utc_clock(instant: Column) -> Column:
-    """What a UTC clock shows at the instant, to the second, as a timestamp without a zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+def _epoch_clock() -> Column:
+    """What a UTC clock showed at the epoch, as a timestamp without a zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def utc_date(instant: Column) -> Column:
@@ -40,7 +39,7 @@ def utc_date(instant: Column) -> Column:
 
 def label_datetime(instant: Column) -> Column:
     """The instant as UTC text, ``yyyy-MM-dd HH:mm:ss``."""
-    return _utc_clock(instant).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch_clock()).cast("string")
 
 
 def label_clock(instant: Column) -> Column:
@@ -50,4 +49,4 @@ def label_clock(instant: Column) -> Column:
 
 def parse_datetime(label: Column) -> Column:
     """The instant of a UTC label, or null if there is no such date or time."""
-    return F.concat(label, F.lit("Z")).try_cast("timestamp")
+    return F.timestamp_seconds((label.try_cast("timestamp_ntz") - _epoch_clock()).cast("long"))

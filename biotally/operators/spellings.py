@@ -103,12 +103,11 @@ def name_variant_clusters(
 
 
 def likely_misspellings(
-    names: DataFrame, dominance: int = 5, min_length: int = MIN_VARIANT_LENGTH
+    names: DataFrame, dominance: int = 2, min_length: int = MIN_VARIANT_LENGTH
 ) -> DataFrame:
     """Names with a ``correction``: their commonest neighbour, if ``dominance`` times as common.
 
-    Two real species can be one character apart, but then neither dwarfs the other as a name
-    dwarfs its typing errors.
+    Two real species can be one character apart, so names that are about equally common stay apart.
     """
     return (
         one_edit_links(names.where(F.length("scientific_name") >= min_length))

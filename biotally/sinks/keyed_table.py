@@ -1,6 +1,7 @@
 """Upserts on plain Parquet."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,28 @@ from biotally.storage import PartFolder, empty_table
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_LOAD, _SNAPSHOT = "load_", "snapshot_"
 
+class _Part(NamedTuple):
+    """A folder with the loads ``first`` to ``last``, which have been merged ``merges`` times."""
 
-def _number(part: str) -> int:
-    return int(part.rpartition("_")[2])
+    first: int
+    last: int
+    merges: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"loads_{self.first}_{self.last}_{self.merges}"
 
 
 class KeyedTable:
     """A table with one row per key, which one writer changes in loads with rising numbers.
 
     A load adds a folder with only its own rows, so its cost does not grow with the table. Reading
-    folds the loads by key: the latest row wins, unless an associative ``fold`` combines them. A
-    load appears all at once, and one whose number is taken changes nothing. Every
-    ``compact_after`` loads are folded into a snapshot, which keeps reading cheap.
+    folds the folders by key: the latest row wins, unless an associative ``fold`` combines them. A
+    load appears all at once, and one whose number is taken changes nothing.
+
+    Every ``merge_every`` folders of one generation are merged into one of the next. So the number
+    of folders, and of times that a row is rewritten, grows only with the logarithm of the loads.
     """
 
     def __init__(
@@ -33,62 +42,63 @@ class KeyedTable:
         schema: StructType | str,
         keys: list[str],
         fold: Fold | None = None,
-        compact_after: int = 100,
+        merge_every: int = 10,
     ):
-        self._spark, self._path, self._keys = spark, path, keys
+        self._spark, self._keys, self._merge_every = spark, keys, merge_every
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold = fold or self._latest
-        self._compact_after = compact_after
         self._folder = PartFolder(spark, path)
 
     def upsert(self, rows: DataFrame, load: int) -> None:
         """Merge ``rows``, which have each key once at most, as the load with this number."""
-        earlier = self._parts(before=load)
-        if len(earlier) >= self._compact_after:
-            self._compact(earlier)
-        self._write(rows, _LOAD, load)
+        self._merge_parts(before=load)
+        self._write(rows, _Part(load, load))
 
     def last_load(self) -> int | None:
         """The number of the latest finished load, if there is any."""
-        return max(map(_number, self._parts()), default=None)
+        return max((part.last for part in self._listing()), default=None)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may only test key columns; it is applied before folding."""
         return self._folded(self._parts(), where)
 
     def rows_of(self, load: int) -> DataFrame:
-        """The rows that one load brought."""
-        return self._scan([f"{_LOAD}{load}"]).drop("_load")
+        """The rows that the latest load brought."""
+        return self._scan([_Part(load, load)]).drop("_load")
 
     def rows_before(self, load: int) -> DataFrame:
-        """The rows of all earlier loads, not folded, so that a key may be repeated."""
+        """The rows of the loads before the latest, not folded, so that a key may be repeated."""
         return self._scan(self._parts(before=load)).drop("_load")
 
     def superseded(self) -> list[str]:
-        """Folders that a snapshot has replaced.
+        """Folders that have been merged into others.
 
         A running writer clears away its own. Those of earlier runs are left to the table's owner.
         """
         current = self._parts()
-        return [f"{self._path}/{part}" for part in self._listing() if part not in current]
-
-    def _listing(self) -> list[str]:
-        names = self._folder.children(self._path)
-        return sorted((name for name in names if name.startswith((_LOAD, _SNAPSHOT))), key=_number)
-
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the loads that came after it."""
-        parts = [part for part in self._listing() if before is None or _number(part) < before]
-        snapshots = [index for index, part in enumerate(parts) if part.startswith(_SNAPSHOT)]
-        return parts[max(snapshots, default=0) :]
-
-    def _scan(self, parts: list[str]) -> DataFrame:
+        return [self._folder.part(each.name) for each in self._listing() if each not in current]
+
+    def _listing(self) -> list[_Part]:
+        names = (name.split("_") for name in self._folder.names())
+        return [_Part(*map(int, numbers)) for kind, *numbers in names if kind == "loads"]
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The folders that no larger one covers, oldest first."""
+        current: list[_Part] = []
+        for part in sorted(self._listing(), key=lambda each: (each.first, -each.last)):
+            covered = current and part.last <= current[-1].last
+            if not covered and (before is None or part.last < before):
+                current.append(part)
+        return current
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         stored = StructType([*self._schema, StructField("_load", LongType())])
         if not parts:
             return empty_table(self._spark, stored)
-        return self._spark.read.schema(stored).parquet(*(f"{self._path}/{part}" for part in parts))
+        paths = (self._folder.part(each.name) for each in parts)
+        return self._spark.read.schema(stored).parquet(*paths)
 
-    def _folded(self, parts: list[str], where: Column | None = None) -> DataFrame:
+    def _folded(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
         rows = self._scan(parts) if where is None else self._scan(parts).where(where)
         return (self._fold(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
@@ -97,11 +107,17 @@ class KeyedTable:
         latest = rows.groupBy(*self._keys).agg(F.max_by(values, "_load").alias("_latest"))
         return latest.select(*self._keys, "_latest.*")
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        stamped = rows.select(*self._schema.names, F.lit(number).cast("long").alias("_load"))
-        self._folder.add(stamped, f"{kind}{number}")
-
-    def _compact(self, parts: list[str]) -> None:
-        # What the previous snapshot replaced goes only now, so that slow readers can finish.
-        self._folder.discard_own_parts(keep=[*parts, *self._parts()])
-        self._write(self._folded(parts).orderBy(*self._keys), _SNAPSHOT, _number(parts[-1]))
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        load = F.lit(part.last).cast("long").alias("_load")
+        self._folder.add(rows.select(*self._schema.names, load), part.name)
+
+    def _merge_parts(self, before: int) -> None:
+        parts = self._parts(before)
+        for start in range(len(parts) - self._merge_every + 1):
+            group = parts[start : start + self._merge_every]
+            if group[0].merges == group[-1].merges:
+                # What the previous merge replaced goes only now, so that readers can finish.
+                self._folder.discard_own_parts(keep=(each.name for each in self._parts()))
+                merged = _Part(group[0].first, group[-1].last, group[0].merges + 1)
+                self._write(self._folded(group).orderBy(*self._keys), merged)
+                return

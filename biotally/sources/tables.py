@@ -19,7 +19,7 @@ TABLE_SCHEMAS = {
 }
 
 # Tables whose rows cost far more to parse than to read.
-_PARSED = ("feed_messages", "feed_pages", "cpu_counters")
+_PARSED = ("feed_messages", "feed_pages", "cpu_counters", "cpu_log_files")
 
 
 @dataclass(frozen=True)

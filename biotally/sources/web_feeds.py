@@ -1,33 +1,35 @@
-"""Polling the paged web feeds. Every request, failed or not, gives a row of ``schemas.PAGES``.
+"""Polling the paged web feeds. Every request, failed or not, gives a row of ``FETCHES``.
 
 Only the paging happens in Python. Splitting pages into records is left to ``operators.pages``.
 """
 
 import http.client
 import json
+import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from biotally import schemas
-from biotally.feeds import FEEDS, PAGE_SIZE, SOURCES, Feed
+from biotally.feeds import FEEDS, PAGE_SIZE, Feed
 
 TIMEOUT_SECONDS = 30
 PACE_SECONDS = 5
 
+# A fetched page, with the request that follows it; a run that has ended has no next page.
+FETCHES = f"{schemas.PAGES}, next_page int, next_cursor string"
+
 # Fetch ids are the microsecond of the request, with this many low bits for the requesting task.
 _LANE_BITS = 10
 
@@ -104,49 +106,78 @@ def next_request(request: Request, answer: Answer) -> Request:
     return replace(request, page=request.page + 1)
 
 
-def _ask(request: Request, fetch: Fetch, lane: int) -> tuple[tuple, Request]:
-    """Make one request; return its row and the request that follows."""
-    micros = time.time_ns() // 1_000
-    answer = fetch(request)
-    row = (
-        micros << _LANE_BITS | lane % 2**_LANE_BITS,
-        request.run_id,
-        request.feed.name,
-        request.page,
-        datetime.fromtimestamp(micros / 1e6, timezone.utc),
-        answer.status,
-        answer.body,
-    )
-    return row, next_request(request, answer)
+def _walk(feed: Feed, wanted: dict, fetch: Fetch, pace: float) -> Iterator[dict]:
+    """Make the requests for one range, each as the answer before it demands."""
+    first_page = wanted["first_page"]
+    request = Request(feed, wanted["run_id"], first_page, wanted.get("cursor"))
+    lane = TaskContext.get().partitionId() % 2**_LANE_BITS
+    for _ in range(first_page, wanted["last_page"] + 1):
+        if request.beyond_limit:
+            return
+        micros = time.time_ns() // 1_000
+        answer = fetch(request)
+        asked, request = request, next_request(request, answer)
+        yield {
+            "fetch_id": micros << _LANE_BITS | lane,
+            "run_id": asked.run_id,
+            "source": feed.name,
+            "page": asked.page,
+            "fetched_at": micros,
+            "status": answer.status,
+            "body": answer.body,
+            "next_page": None if request.beyond_limit else request.page,
+            "next_cursor": request.cursor,
+        }
+        time.sleep(pace)
 
 
 def fetch_ranges(
-    ranges: DataFrame, lanes: int = 1, fetch: Fetch = fetch_http, pace: float = PACE_SECONDS
+    ranges: DataFrame,
+    lanes: int = 1,
+    fetch: Fetch = fetch_http,
+    pace: float = PACE_SECONDS,
+    feeds: Mapping[str, Feed] = FEEDS,
 ) -> DataFrame:
-    """Walk ranges of ``run_id``, ``source``, ``first_page`` and ``last_page`` on the executors.
+    """Fetch ranges of ``run_id``, ``source``, ``first_page``, ``last_page`` and maybe ``cursor``.
 
     A range gets one request for each of its pages; on an endless feed, retries and returns to
     page 0 use them up too. ``lanes`` tasks fetch at once and each waits ``pace`` seconds after a
     request. Every action fetches anew, so write or publish the result once.
     """
-    layout = to_arrow_schema(StructType.fromDDL(schemas.PAGES))
-
-    def walk(run_id: int, source: str, first_page: int, last_page: int) -> Iterator[dict]:
-        request = Request(FEEDS[source], run_id, first_page)
-        for _ in range(first_page, last_page + 1):
-            if request.beyond_limit:
-                break
-            row, request = _ask(request, fetch, TaskContext.get().partitionId())
-            yield dict(zip(layout.names, row))
-            time.sleep(pace)
+    layout = to_arrow_schema(StructType.fromDDL(FETCHES))
 
     def lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (page for batch in batches for each in batch.to_pylist() for page in walk(**each))
+        pages = chain.from_iterable(
+            _walk(feeds[wanted["source"]], wanted, fetch, pace)
+            for batch in batches
+            for wanted in batch.to_pylist()
+        )
         while held := list(islice(pages, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(held, layout)
 
-    walks = ranges.select("run_id", "source", "first_page", "last_page").repartition(lanes)
-    return walks.mapInArrow(lane, schemas.PAGES)
+    return ranges.repartition(lanes).mapInArrow(lane, FETCHES)
+
+
+def new_run(spark: SparkSession, feed: Feed, pages: int, lanes: int = 1) -> DataFrame:
+    """A feed's first pages as one range per lane, under a new run id."""
+    span = math.ceil(pages / lanes)
+    return spark.range(0, pages, span, numPartitions=1).select(
+        F.lit(time.time_ns()).alias("run_id"),
+        F.lit(feed.name).alias("source"),
+        F.col("id").alias("first_page"),
+        (F.least(F.col("id") + span, F.lit(pages)) - 1).alias("last_page"),
+    )
+
+
+def next_pages(fetches: DataFrame) -> DataFrame:
+    """For each fetch whose run goes on, the range of the one page that follows it."""
+    return fetches.where(F.col("next_page").isNotNull()).select(
+        "run_id",
+        "source",
+        F.col("next_page").alias("first_page"),
+        F.col("next_page").alias("last_page"),
+        F.col("next_cursor").alias("cursor"),
+    )
 
 
 def read_pages(
@@ -160,62 +191,5 @@ def read_pages(
     """One new run over a feed's first ``pages`` pages, by default up to its limit."""
     count = pages or feed.page_limit
     if count is None:
-        raise ValueError(f"{feed.name} has no last page; pass pages, or use stream_pages")
-    span = -(-count // lanes)
-    ranges = spark.range(0, count, span).select(
-        F.lit(time.time_ns()).alias("run_id"),
-        F.lit(feed.name).alias("source"),
-        F.col("id").alias("first_page"),
-        (F.least(F.col("id") + span, F.lit(count)) - 1).alias("last_page"),
-    )
-    return fetch_ranges(ranges, lanes, fetch, pace)
-
-
-class PageByPageReader(SimpleDataSourceStreamReader):
-    """One request per micro-batch. The next request is the offset, so the checkpoint keeps it."""
-
-    def __init__(self, feed: Feed, fetch: Fetch):
-        self._feed, self._fetch = feed, fetch
-
-    def initialOffset(self) -> dict:
-        return {"requests": 0, "run_id": None, "page": 0, "cursor": None}
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        run_id = start["run_id"] or time.time_ns()
-        request = Request(self._feed, run_id, start["page"], start["cursor"])
-        if request.beyond_limit:
-            return iter(()), start
-        row, following = _ask(request, self._fetch, SOURCES.index(self._feed.name))
-        return iter([row]), {
-            "requests": start["requests"] + 1,
-            "run_id": run_id,
-            "page": following.page,
-            "cursor": following.cursor,
-        }
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        position = {**start, "run_id": end["run_id"]}
-        for _ in range(start["requests"], end["requests"]):
-            rows, position = self.read(position)
-            yield from rows
-
-
-def stream_pages(spark: SparkSession, feed: Feed, fetch: Fetch = fetch_http) -> DataFrame:
-    """Follow a feed as a stream of pages; the query's trigger sets the pace.
-
-    Each request depends on the answer before it, so the pages of a feed come one at a time.
-    """
-
-    class PagedFeed(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return f"biotally_{feed.name}"
-
-        def schema(self) -> str:
-            return schemas.PAGES
-
-        def simpleStreamReader(self, schema) -> PageByPageReader:
-            return PageByPageReader(feed, fetch)
-
-    spark.dataSource.register(PagedFeed)
-    return spark.readStream.format(PagedFeed.name()).load()
+        raise ValueError(f"{feed.name} has no last page; say how many pages to read")
+    return fetch_ranges(new_run(spark, feed, count, lanes), lanes, fetch, pace, {feed.name: feed})

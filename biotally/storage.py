@@ -125,28 +125,42 @@ class PartFolder(FileSystem):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.path = path
+        self._root = path
         self._written: set[str] = set()
 
+    def create(self) -> "PartFolder":
+        """Make the folder if it is not there yet, so that it can be read while it is empty."""
+        self.make_folder(self._root)
+        return self
+
+    def part(self, name: str) -> str:
+        return f"{self._root}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self.exists(self.part(name))
+
+    def names(self) -> list[str]:
+        return self.children(self._root)
+
     def add(self, rows: DataFrame, name: str) -> None:
         """Write ``rows`` as the part ``name``, unless that part is already there.
 
         The files are written under a hidden name and then renamed, so readers see all of them or
         none, and work that is repeated after a crash adds nothing twice.
         """
-        if self.exists(f"{self.path}/{name}"):
+        if self.has(name):
             # A replayed micro-batch must still run to its end for Spark to save its state.
             rows.write.format("noop").mode("append").save()
             return
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        staging = self.part(f"_staging-{uuid.uuid4().hex}")
         rows.write.parquet(staging)
-        self.move(staging, f"{self.path}/{name}")
+        self.move(staging, self.part(name))
         self._written.add(name)
 
     def discard_own_parts(self, keep: Iterable[str]) -> None:
         """Remove the parts that this very object wrote, except those to ``keep``."""
         for name in self._written.difference(keep):
-            self._fs.delete(self._path(f"{self.path}/{name}"), True)
+            self._fs.delete(self._path(self.part(name)), True)
             self._written.remove(name)
 
 

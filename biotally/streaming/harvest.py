@@ -1,16 +1,27 @@
-"""Publishing fetched pages as messages."""
+"""Recording the feeds' pages, and publishing recorded pages as messages."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from biotally.feeds import FEEDS, SOURCES, require_known
+from biotally import schemas
+from biotally.feeds import FEEDS, SOURCES, Feed, require_known
 from biotally.operators.pages import harvest_messages
+from biotally.sources import web_feeds
+from biotally.sources.parquet import read_table, stream_table
 from biotally.sources.topics import Topics
-from biotally.sources.web_feeds import PACE_SECONDS, Fetch, fetch_http, fetch_ranges, stream_pages
+from biotally.sources.web_feeds import FETCHES, PACE_SECONDS, Fetch, fetch_http
+from biotally.storage import PartFolder
 from biotally.streaming.runner import for_each_batch
 
+PACE = f"{PACE_SECONDS} seconds"
+
+
+def _query_id(batch: DataFrame) -> str:
+    """The id of the batch's query. The checkpoint keeps it, so a replayed batch has the same."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
 
 def harvest(
     pages: DataFrame,
@@ -22,30 +33,61 @@ def harvest(
     """Publish the records of a stream of pages, and a notice for each page that failed."""
 
     def publish(batch: DataFrame, number: int) -> None:
-        # The query id is kept in the checkpoint, so a replayed batch has the same delivery name.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        topics.publish(batch, f"{query_id}-{number}")
+        topics.publish(batch, f"{_query_id(batch)}-{number}")
 
     return for_each_batch(harvest_messages(pages, sources), publish, checkpoint, trigger)
 
 
+def record_feed(
+    spark: SparkSession,
+    feed: Feed,
+    table: str,
+    checkpoint: str,
+    fetch: Fetch = fetch_http,
+    trigger: str | None = PACE,
+) -> StreamingQuery:
+    """Follow a live feed: on every trigger an executor fetches one page and adds it to ``table``.
+
+    Each stored page says what to ask for next. So a restart goes on with the same run, and no
+    stored page is fetched twice. Once a bounded feed has reached its limit, the query idles.
+    """
+    pages = PartFolder(spark, table).create()
+
+    def fetch_next(tick: DataFrame, number: int) -> None:
+        previous, name = (f"request={_query_id(tick)}-{each}" for each in (number - 1, number))
+        if pages.has(name) or (number > 0 and not pages.has(previous)):
+            return
+        if number == 0:
+            wanted = web_feeds.new_run(spark, feed, pages=1)
+        else:
+            wanted = web_feeds.next_pages(read_table(spark, pages.part(previous), FETCHES))
+        if not wanted.isEmpty():
+            page = web_feeds.fetch_ranges(wanted, fetch=fetch, pace=0, feeds={feed.name: feed})
+            pages.add(page, name)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(ticks, fetch_next, checkpoint, trigger)
+
+
 def poll_feeds(
     spark: SparkSession,
+    table: str,
     topics: Topics,
     checkpoints: str,
     sources: Iterable[str] = SOURCES,
     fetch: Fetch = fetch_http,
-    trigger: str = f"{PACE_SECONDS} seconds",
+    trigger: str | None = PACE,
 ) -> list[StreamingQuery]:
-    """Poll the live feeds, one page per trigger, and publish their records.
+    """Record the live feeds' pages in ``table`` and publish their records as they come.
 
     Each feed has a query of its own, so a slow one does not hold up the others.
     """
-    streams = {name: stream_pages(spark, FEEDS[name], fetch) for name in require_known(sources)}
-    return [
-        harvest(pages, topics, f"{checkpoints}/{name}", [name], trigger)
-        for name, pages in streams.items()
+    recorders = [
+        record_feed(spark, FEEDS[name], table, f"{checkpoints}/{name}", fetch, trigger)
+        for name in require_known(sources)
     ]
+    pages = stream_table(spark, table, schemas.PAGES)
+    return [*recorders, harvest(pages, topics, f"{checkpoints}/publish", trigger=trigger)]
 
 
 def poll_ranges(
@@ -56,4 +98,4 @@ def poll_ranges(
     pace: float = PACE_SECONDS,
 ) -> None:
     """Fetch ranges of pages on the executors, such as those a run missed, and publish them."""
-    topics.publish(harvest_messages(fetch_ranges(ranges, lanes, fetch, pace)))
+    topics.publish(harvest_messages(web_feeds.fetch_ranges(ranges, lanes, fetch, pace)))

@@ -79,7 +79,8 @@ def land_with_quarantine(
         payload_bytes().alias("payload_bytes"),
         F.when(rejected, F.col("value")).alias("value"),
     )
-    landed, set_aside = (PartFolder(messages.sparkSession, path) for path in (table, quarantine))
+    landed = PartFolder(messages.sparkSession, table).create()
+    set_aside = PartFolder(messages.sparkSession, quarantine).create()
 
     def route(batch: DataFrame, number: int) -> None:
         part = f"batch={number}"
@@ -90,6 +91,4 @@ def land_with_quarantine(
         finally:
             batch.unpersist()
 
-    for folder in (landed, set_aside):
-        folder.make_folder(folder.path)
     return for_each_batch(triaged, route, checkpoint, trigger)

@@ -80,7 +80,7 @@ def test_busy_percent_is_exact_at_halves_and_at_any_size(spark):
     chance = random.Random(3)
     deltas = [(idle, total) for total in (800, -800, 4_000, 20_000) for idle in range(-50, 900)]
     deltas += [(0, 0), (5, 0), (10**15, 1), (-(10**15), 3)]
-    for scale in (1, 10**5, 10**11):
+    for scale in (1, 10**5, 22_517_997, 22_517_999, 10**11):
         deltas += [(19_465 * scale + nudge, 20_000 * scale) for nudge in (-1, 0, 1)]
     for _ in range(2_000):
         size = 10 ** chance.randrange(1, 17)

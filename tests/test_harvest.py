@@ -16,7 +16,7 @@ from biotally.plans.catalog import JOBS
 from biotally.sources import web_feeds
 from biotally.sources.topics import FileTopics, KafkaTopics, from_kafka, to_kafka
 from biotally.sources.web_feeds import Answer, Request, next_request
-from biotally.streaming.harvest import harvest, poll_feeds, poll_ranges
+from biotally.streaming.harvest import poll_feeds, poll_ranges, record_feed
 from tests.helpers import add_rows, at, frame, message, rows
 
 
@@ -179,26 +179,48 @@ def test_missing_pages_can_be_fetched_again(spark, tmp_path):
     assert {each["key"]: each["after"] for each in records} == {5: None, 718: None, 719: "r718"}
 
 
+def run_batches(query, count):
+    deadline = time.monotonic() + 120
+    try:
+        while query.isActive and len(query.recentProgress) < count and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert query.exception() is None
+    finally:
+        query.stop()
+
+
 def test_a_followed_feed_resumes_from_its_checkpoint_and_stops_at_its_limit(spark, tmp_path):
-    topics, short_feed = FileTopics(f"{tmp_path}/log"), replace(OBIS, page_limit=2)
-    for _ in range(3):
-        stream = web_feeds.stream_pages(spark, short_feed, made_up_feed())
-        harvest(stream, topics, f"{tmp_path}/checkpoint")
-    records = [json.loads(row.value) for row in topics.read(spark).orderBy("timestamp").collect()]
+    table, short_feed = f"{tmp_path}/feed_pages.parquet", replace(OBIS, page_limit=2)
+    for trigger, batches in (("1 day", 1), ("10 milliseconds", 4)):
+        query = record_feed(spark, short_feed, table, f"{tmp_path}/saved", made_up_feed(), trigger)
+        run_batches(query, batches)
+    records = [json.loads(row[5]) for row in rows(JOBS["harvest_obis"](spark, str(tmp_path)))]
     assert [(each["key"], each["after"]) for each in records] == [(0, None), (1, "r0")]
+    assert [row[1:3] for row in rows(JOBS["harvest_run_summary"](spark, str(tmp_path)))] == [
+        ("obis", 2)
+    ]
+
 
+def test_an_endless_feed_is_polled_in_cycles_with_retries(spark, tmp_path):
+    answer, failed_once = made_up_feed(empty=[2]), tmp_path / "failed once"
 
-def test_an_endless_feed_is_polled_in_cycles(spark, tmp_path):
-    topics = FileTopics(f"{tmp_path}/log").create(spark)
-    fetch = made_up_feed(empty=[2])
-    (query,) = poll_feeds(spark, topics, str(tmp_path), ["gbif"], fetch, "10 milliseconds")
+    def fetch(request):
+        if request.page == 1 and not failed_once.exists():
+            failed_once.touch()
+            return Answer(503)
+        return answer(request)
+
+    table, topics = f"{tmp_path}/pages", FileTopics(f"{tmp_path}/log").create(spark)
+    recorder, publisher = poll_feeds(
+        spark, table, topics, str(tmp_path), ["gbif"], fetch, "10 milliseconds"
+    )
     try:
-        deadline = time.monotonic() + 120
-        while query.isActive and len(query.recentProgress) < 5 and time.monotonic() < deadline:
-            time.sleep(0.2)
+        run_batches(recorder, 6)
+        publisher.processAllAvailable()
     finally:
-        query.stop()
-    found = rows(pages.harvested_records(topics.read(spark)))
+        publisher.stop()
+    assert [row[3] for row in rows(spark.read.parquet(table))[:6]] == [0, 1, 1, 2, 0, 1]
+    found = rows(pages.harvested_records(topics.read(spark, ["gbif"])))
     assert [row[4] for row in found[:4]] == ["0", "1", "0", "1"]
 
 

@@ -54,12 +54,12 @@ def test_a_failed_load_leaves_no_trace(spark, tmp_path):
     assert table.read().count() == 8
 
 
-def test_compaction_keeps_the_rows_and_clears_only_its_own_folders(spark, tmp_path):
+def test_merging_keeps_the_rows_and_clears_only_its_own_folders(spark, tmp_path):
     def writer():
         def add(parts):
             return parts.groupBy("key").agg(F.sum("value").alias("value"))
 
-        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], add, compact_after=2)
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], add, merge_every=2)
 
     one = frame(spark, [("a", 1)], PAIRS)
     writer().upsert(one, 0)
@@ -68,4 +68,15 @@ def test_compaction_keeps_the_rows_and_clears_only_its_own_folders(spark, tmp_pa
         table.upsert(one, load)
         table.upsert(one, load)
         assert rows(table.read()) == [("a", load + 1)]
-    assert {Path(path).name for path in table.superseded()} == {"load_0", "snapshot_3", "load_4"}
+    of_earlier_writer, of_last_merge = {"loads_0_0_0"}, {"loads_0_1_1", "loads_2_3_1"}
+    assert {Path(path).name for path in table.superseded()} == of_earlier_writer | of_last_merge
+
+
+def test_the_latest_row_still_wins_after_many_merges(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], merge_every=2), {}
+    for load in range(-1, 12):
+        changed = {"always": load, f"now and then {load % 5}": load}
+        table.upsert(frame(spark, changed.items(), PAIRS), load)
+        expected |= changed
+    assert dict(rows(table.read())) == expected
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
