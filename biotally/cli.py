@@ -61,6 +61,7 @@ def _ingest(options: argparse.Namespace) -> None:
         options.checkpoint,
         PARSERS[options.parser],
         options.start,
+        by_day=options.by_day,
         trigger=options.every,
     ).awaitTermination()
 
@@ -114,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "land messages as occurrence rows", stream, table)
     ingest.add_argument("--parser", choices=PARSERS, default="tolerant")
     ingest.add_argument("--start", choices=STARTS, default="latest", help="for the first run only")
+    ingest.add_argument("--by-day", action="store_true", help="keep a folder per arrival day")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 seconds'")
 
     report = command("report", _report, "write the wide report as CSV", table, reports)

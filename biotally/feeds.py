@@ -3,13 +3,17 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-PAGE_SIZE = 300
+# Where a page keeps its records, unless its feed says otherwise.
+USUAL_ARRAY_KEY = "results"
 
 
 @dataclass(frozen=True)
 class Feed:
     """A paged web feed. Its records are published to the topic of the same name.
 
+    A page has an array under ``array_key``. Each element is a record, or holds one under
+    ``record_key``. With a ``cursor_parameter``, requests also pass the last id that was seen.
+
     A feed with a ``page_limit`` is walked once, and a page that fails is skipped. A feed without
     one is followed for ever: a failed page is asked for again and an empty one leads back to 0.
     """
@@ -17,8 +21,9 @@ class Feed:
     name: str
     url: str
     id_key: str
-    array_key: str = "results"
+    array_key: str = USUAL_ARRAY_KEY
     record_key: str | None = None
+    page_size: int = 300
     page_limit: int | None = None
     cursor_parameter: str | None = None
 

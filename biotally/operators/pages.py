@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotally.feeds import FEEDS, OBIS, PAGE_SIZE, SOURCES, Feed
+from biotally.feeds import FEEDS, OBIS, SOURCES, USUAL_ARRAY_KEY, Feed
 from biotally.functions import payloads
 from biotally.operators.ingest import decode_messages, per_feed, with_id_members, with_record_id
 from biotally.operators.selection import select_sources
@@ -25,12 +25,16 @@ def _page_limit() -> Column:
     return per_feed(lambda feed: feed.page_limit)
 
 
+def _offset(page: Column) -> Column:
+    return page.cast("long") * per_feed(lambda feed: feed.page_size)
+
+
 def with_elements(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by the ``elements`` of its record array as JSON text; null if it failed."""
     body, source = F.col("body"), F.col("source")
-    elements = payloads.array_elements(body, Feed.array_key)
+    elements = payloads.array_elements(body, USUAL_ARRAY_KEY)
     for feed in FEEDS.values():
-        if feed.array_key != Feed.array_key:
+        if feed.array_key != USUAL_ARRAY_KEY:
             own = payloads.array_elements(body, feed.array_key)
             elements = F.when(source == feed.name, own).otherwise(elements)
     return evaluate_once(pages, {"elements": F.when(F.col("status") < 400, elements)}).drop("body")
@@ -100,7 +104,7 @@ def harvest_messages(pages: DataFrame, sources: Iterable[str] = SOURCES) -> Data
             run_id=F.col("run_id"),
             fetch_id=F.col("fetch_id"),
             position=F.col("position"),
-            page_offset=page.cast("long") * PAGE_SIZE,
+            page_offset=_offset(page),
             record_id=per_feed(lambda feed: payloads.member(ids, feed.id_key)),
             cursor=per_feed(lambda feed: _cursor_move(text, ids, feed)),
         ),
@@ -205,7 +209,7 @@ def missing_pages(pages: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set(fetched)).alias("fetched"))
         .select("run_id", "source", F.inline(gaps))
         .where(F.col("first_page") <= F.col("last_page"))
-        .withColumn("first_offset", F.col("first_page").cast("long") * PAGE_SIZE)
+        .withColumn("first_offset", _offset(F.col("first_page")))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotally.feeds import SOURCES, require_known
-from biotally.functions.times import WINDOW
+from biotally.functions.times import WINDOW, utc_date
 
 
 def keep_sourced(rows: DataFrame) -> DataFrame:
@@ -36,6 +36,11 @@ def union_sources(frames: Mapping[str, DataFrame], tag: str = "source") -> DataF
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tagged)
 
 
+def with_arrival_date(rows: DataFrame) -> DataFrame:
+    """Add each row's UTC day as ``arrival_date``."""
+    return rows.withColumn("arrival_date", utc_date(F.col("timestamp")))
+
+
 def tumble(rows: DataFrame, every: str = WINDOW) -> DataFrame:
     """Add each row's epoch-aligned ``[window_start, window_end)``; rows without a time go."""
     return (

@@ -74,6 +74,7 @@ class ChunkedOrder:
             chunked.groupBy(*self.keys, "_chunk")
             .agg(*(summarise(F.col(name)).alias(name) for name in values))
             .withColumns({name: carry(F.col(name)).over(across) for name in values})
+            .dropna(how="all", subset=list(values))
         )
         return (
             chunked.unionByName(seeds, allowMissingColumns=True)

@@ -56,9 +56,12 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     stretches around which some other name agrees are looked into.
     """
     length, width, first = F.length("scientific_name"), F.col("width"), F.col("first")
-    stride = F.ceil(F.sqrt(width) * 1.5).cast("int")
+    stride = F.ceil(F.sqrt(width)).cast("int")
+    # Each name becomes dozens of rows, so the size of the input understates the tasks needed.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = (
-        names.withColumn("width", F.explode(F.array(length, length + 1)))
+        names.repartition(tasks, "scientific_name")
+        .withColumn("width", F.explode(F.array(length, length + 1)))
         .where(width > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), width - 1, stride)))
         .withColumn("stop", F.least(first + stride, width))

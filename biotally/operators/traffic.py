@@ -12,7 +12,9 @@ from biotally.functions.times import WINDOW_SECONDS, shift_time, utc_date
 from biotally.operators.selection import keep_sourced, select_sources, tumble
 
 
-def _with_neighbours(occurrences: DataFrame, offsets: Sequence[int], **summaries: Column):
+def _with_neighbours(
+    occurrences: DataFrame, offsets: Sequence[int], **summaries: Column
+) -> DataFrame:
     """Count each source's windows, and summarise the windows at the given offsets from each.
 
     The summaries aggregate the column ``neighbour``. Each count is sent to the few windows that

@@ -38,7 +38,10 @@ def save_wide_report(occurrences: DataFrame, output: str, label: Label = label_c
 
 
 def save_narrow_reports(occurrences: DataFrame, output: str) -> None:
-    """Replace the three narrow reports, each one CSV file in ``output/<report>``."""
+    """Replace the three narrow reports, each one CSV file in ``output/<report>``.
+
+    Each scans only its own two columns, which is faster than one scan with grouping sets.
+    """
     reports = {
         "source_counts": window_reports.source_counts(occurrences),
         "kingdom_counts": window_reports.kingdom_counts(occurrences),

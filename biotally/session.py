@@ -1,14 +1,17 @@
 """A Spark session with settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unlike the INT96 default, this encoding is quick to write and lets time filters skip row groups.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 DEFAULTS = {
+    **PARQUET_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches and sets are kept per window or name; the default falls back to sorting at 128 keys.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column expression slows down planning.
@@ -22,3 +25,16 @@ def build_session(
     """The active session as it is, or a new one in which ``settings`` override the defaults."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those settings that someone's own session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotally import schemas
-from biotally.functions.times import utc_date
+from biotally.operators.selection import with_arrival_date
 from biotally.sources.parquet import read_table
+from biotally.storage import write_parquet
 
 SCHEMA = f"{schemas.OCCURRENCES}, arrival_date date"
 
@@ -28,7 +29,7 @@ def compact(occurrences: DataFrame, path: str, days: Sequence[date] | None = Non
     Each day that has rows, or each such day among ``days``, is replaced; all others stay as they
     are. A large day is split over several tasks. ``path`` must not be where the rows come from.
     """
-    rows = occurrences.withColumn("arrival_date", utc_date(F.col("timestamp")))
+    rows = with_arrival_date(occurrences)
     chosen = F.lit(True)
     if days is not None:
         chosen = F.col("arrival_date").isin(list(days))
@@ -36,11 +37,12 @@ def compact(occurrences: DataFrame, path: str, days: Sequence[date] | None = Non
         midnights = [datetime.combine(day, time(), timezone.utc) for day in days]
         span = F.col("timestamp").between(min(midnights), max(midnights) + timedelta(days=1))
         rows = rows.where(span & chosen)
-    (
-        rows.hint("rebalance", "arrival_date")
-        .sortWithinPartitions("arrival_date", "timestamp")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy="arrival_date")
+    write_parquet(
+        rows.hint("rebalance", "arrival_date").sortWithinPartitions("arrival_date", "timestamp"),
+        path,
+        mode="overwrite",
+        partitionBy="arrival_date",
+        partitionOverwriteMode="dynamic",
     )
     verify(rows, read_daily_table(rows.sparkSession, path).where(chosen))
 

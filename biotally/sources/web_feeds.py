@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from biotally import schemas
-from biotally.feeds import FEEDS, PAGE_SIZE, Feed
+from biotally.feeds import FEEDS, Feed
 
 TIMEOUT_SECONDS = 30
 PACE_SECONDS = 5
@@ -48,7 +48,7 @@ class Request:
 
     @property
     def url(self) -> str:
-        url = self.feed.url.format(size=PAGE_SIZE, offset=self.page * PAGE_SIZE)
+        url = self.feed.url.format(size=self.feed.page_size, offset=self.page * self.feed.page_size)
         if self.cursor and self.feed.cursor_parameter:
             url += "&" + urllib.parse.urlencode({self.feed.cursor_parameter: self.cursor})
         return url

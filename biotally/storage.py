@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from biotally.session import PARQUET_SETTINGS, with_defaults
+
 
 class FileSystem:
     """Metadata calls on the Hadoop file system that holds ``path``."""
@@ -104,9 +106,15 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_folder(spark)}/biotally-output-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str, **options: str) -> None:
+    """Write a Parquet table; ``options`` are those of ``DataFrameWriter.save``."""
+    with with_defaults(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.save(path, "parquet", **options)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``rows`` and return a scan of it."""
-    rows.write.parquet(path, "overwrite")
+    write_parquet(rows, path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -153,7 +161,7 @@ class PartFolder(FileSystem):
             rows.write.format("noop").mode("append").save()
             return
         staging = self.part(f"_staging-{uuid.uuid4().hex}")
-        rows.write.parquet(staging)
+        write_parquet(rows, staging)
         self.move(staging, self.part(name))
         self._written.add(name)
 

@@ -13,6 +13,7 @@ from biotally.operators.ingest import (
     project_occurrences,
     triage_messages,
 )
+from biotally.operators.selection import with_arrival_date
 from biotally.sources.topics import Topics
 from biotally.storage import FileSystem, PartFolder
 from biotally.streaming.runner import append_to_parquet, for_each_batch
@@ -32,6 +33,16 @@ def stamped(parser: Parser, run_number: int) -> Parser:
     return lambda messages: parser(messages).withColumn("run_number", F.lit(run_number))
 
 
+def write_occurrences(
+    rows: DataFrame, table: str, checkpoint: str, by_day: bool = False, trigger: str | None = None
+) -> StreamingQuery:
+    """Append a stream of occurrence rows to a table, if wished with a folder per arrival day."""
+    if by_day:
+        dated = with_arrival_date(rows)
+        return append_to_parquet(dated, table, checkpoint, trigger, partition_by=["arrival_date"])
+    return append_to_parquet(rows, table, checkpoint, trigger)
+
+
 def land_messages(
     spark: SparkSession,
     topics: Topics,
@@ -39,14 +50,16 @@ def land_messages(
     checkpoint: str,
     parser: Parser = ingest_tolerant,
     starting: str = "latest",
+    *,
     sources: Iterable[str] = SOURCES,
+    by_day: bool = False,
     trigger: str | None = None,
 ) -> StreamingQuery:
     """Parse the feeds' messages and append them to a Parquet table, each exactly once.
 
     ``starting`` only matters the first time: ``latest`` passes over what the log already holds and
     ``earliest`` lands it. A restart always goes on from the checkpoint. The parsers keep no state,
-    so a restart may also change the parser.
+    so a restart may also change the parser, but it must not change ``by_day``.
     """
     if starting not in STARTS:
         raise ValueError(f"Cannot start at {starting!r}; choose from {list(STARTS)}")
@@ -55,9 +68,9 @@ def land_messages(
     files, marker = FileSystem(spark, checkpoint), f"{checkpoint}/first_start"
     if not files.exists(marker):
         if starting == "latest":
-            append_to_parquet(parser(topics.skip_backlog(spark, names)), table, checkpoint)
+            write_occurrences(parser(topics.skip_backlog(spark, names)), table, checkpoint, by_day)
         files.write_text(marker, starting)
-    return append_to_parquet(parser(messages), table, checkpoint, trigger)
+    return write_occurrences(parser(messages), table, checkpoint, by_day, trigger)
 
 
 def land_with_quarantine(

@@ -1,11 +1,11 @@
 """Starting streaming queries on the library's sinks."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from biotally.session import PARQUET_SETTINGS, with_defaults
 from biotally.sinks.keyed_table import KeyedTable
 
 # State per name or per record outgrows the heap, so it is kept on the executors' disks.
@@ -17,28 +17,20 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _query_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as a query takes to copy them."""
-    defaults = dict(STATE_SETTINGS)
+def _query_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = PARQUET_SETTINGS | STATE_SETTINGS
     if spark.sparkContext.master.startswith("local"):
         # Each shuffle partition opens a state store; one machine has no use for 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None
 ) -> StreamingQuery:
     pace = {"processingTime": trigger} if trigger else {"availableNow": True}
-    with _query_defaults(spark):
+    # A query keeps a copy of the settings that it was started with.
+    with with_defaults(spark, _query_defaults(spark)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
     if not trigger:
         query.awaitTermination()

@@ -42,6 +42,10 @@ CASES = [
         ("fungi", "outer"),
     ),
     ('{"Data":{"kingdom":"Fungi"}}', DROPPED, DROPPED),
+    ('{"data" :{"kingdom":"Fungi"},"Data":null}', DROPPED, ("fungi", None)),
+    (r'{"d\u0061ta":{"\u004bingdom":"Fungi","depth":NaN}}', DROPPED, ("fungi", None)),
+    ('{"kingdom":"data"}', ("data", None), ("data", None)),
+    (r'"{\"kingdom\":\"Fungi\"}"', DROPPED, DROPPED),
     (r'{"data":"{\"kingdom\":\"Fungi\"}"}', DROPPED, DROPPED),
     ('{"data":{"data":{"kingdom":"Fungi"}}}', DROPPED, DROPPED),
     ('{"data":[{"kingdom":"Fungi"}]}', DROPPED, DROPPED),
@@ -114,6 +118,31 @@ def test_random_records_against_a_brute_force_search(spark):
     assert landed(spark, ingest.ingest_tolerant, records) == expected
 
 
+def test_randomly_damaged_text_is_an_object_exactly_when_python_says_so(spark):
+    chance = random.Random(9)
+    sound = json.dumps({"Kingdom": "A\xe9\n", "n": [1.5e30, None, True], "species": {"data": {}}})
+    pieces = [*'{}[]",:\\ \tNTUEe0-.', "null", "NaN", "\N{KELVIN SIGN}", ""]
+
+    def damaged():
+        text = sound
+        for _ in range(chance.randint(1, 3)):
+            cut = chance.randrange(len(text))
+            piece = chance.choice([chance.choice(pieces), text[cut].swapcase()])
+            text = text[:cut] + piece + text[cut + chance.randrange(2) :]
+        return text
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = [damaged() for _ in range(20_000)]
+    parsed = ingest.extract_fields(ingest.decode_messages(messages(spark, texts)))
+    found = rows(parsed.select("text", "is_object"))
+    assert [text for text, verdict in found if verdict != is_object(text)] == []
+
+
 def test_fields_aliases_and_wrapper_are_parameters(spark):
     values = [{"Land": " QS "}, {"the.record": {"COUNTRY": "QZ"}}, {"data": {"country": "QY"}}]
     decoded = ingest.decode_messages(messages(spark, values))

@@ -123,6 +123,18 @@ def test_readers_never_see_an_unfinished_batch(ingest):
     assert ingest.kingdoms() == ["first", *["good"] * 7, "poison"]
 
 
+def test_a_table_landed_by_day_can_be_read_and_followed(spark, ingest, tmp_path):
+    ingest.table = f"{tmp_path}/occurrences.parquet"
+    ingest.run(by_day=True)
+    for count in (1, 2):
+        ingest.send({"kingdom": "fungi", "species": "a"})
+        ingest.run(by_day=True)
+        catalog = JOBS["stream_species_catalog"](spark, str(tmp_path), f"{tmp_path}/out")
+        assert rows(catalog) == [("a", count, at(0), at(0), "gbif")]
+    assert ingest.kingdoms() == ["fungi", "fungi"]
+    assert Path(ingest.table, "arrival_date=2024-01-01").is_dir()
+
+
 def test_an_unknown_start_is_refused(ingest):
     with pytest.raises(ValueError, match="yesterday"):
         ingest.run(starting="yesterday")
