@@ -65,37 +65,39 @@ def alias_usage(messages: DataFrame, aliases: Aliases = TAXON_ALIASES) -> DataFr
 
 
 def _strings_by_path(messages: DataFrame) -> DataFrame:
-    """Each JSON string at the top level or directly inside a top-level object, with its path."""
+    """Count the JSON strings at the top level and directly inside top-level objects, by path.
+
+    Members are counted first, so a common one is opened, cleaned and matched only once.
+    """
     tagged = payloads.tag_strings(payloads.payload_text(F.col("value")))
     entries = payloads.let(payloads.parse_object(tagged), payloads.distinct_entries)
     outer = F.col("outer")
-    inside = payloads.let(F.from_json(outer, "map<string,string>"), payloads.distinct_entries)
+    is_object = outer.startswith("{")
+    inside = payloads.let(payloads.parse_object(outer), payloads.distinct_entries)
     keys = (payloads.untag(F.col(name)) for name in ("outer_key", "inner_key"))
     return (
         messages.select("topic", F.inline(entries).alias("outer_key", "outer"))
-        .select(
-            "*", F.inline_outer(F.when(outer.startswith("{"), inside)).alias("inner_key", "inner")
-        )
+        .where(is_object | payloads.untag(outer).isNotNull())
+        .groupBy("topic", "outer_key", "outer")
+        .count()
+        .select("*", F.inline_outer(F.when(is_object, inside)).alias("inner_key", "inner"))
         .select(
             "topic",
             F.concat_ws(".", *keys).alias("path"),
             payloads.untag(F.coalesce("inner", outer)).alias("string"),
+            "count",
         )
-        .where(F.col("string").isNotNull())
     )
 
 
 def alias_discovery(messages: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The payload paths whose strings are landed names, with the share of strings that are.
-
-    Strings are counted before they are cleaned and matched, so a common one is handled once.
-    """
+    """The payload paths whose strings are landed names, with the share of strings that are."""
     cleaned = {"string": scrub_text(F.col("string"))}
     landed = occurrences.select(F.col("scientific_name").alias("string")).distinct()
     known = evaluate_once(landed, cleaned).distinct().withColumn("known", F.lit(True))
-    strings = _strings_by_path(messages).groupBy("topic", "path", "string").count()
+    strings = evaluate_once(_strings_by_path(messages), cleaned).dropna(subset="string")
     return (
-        look_up(evaluate_once(strings, cleaned).dropna(subset="string"), known, "string")
+        look_up(strings, known, "string")
         .groupBy("topic", "path")
         .agg(
             F.sum("count").alias("value_count"),

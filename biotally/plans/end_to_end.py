@@ -29,7 +29,7 @@ def pages_to_window_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish all feeds' fetched pages, land the messages, and export the wide report by date."""
-    output = output_folder(spark, output_dir)
+    output = f"{output_folder(spark, output_dir)}/from_pages"
     topics = FileTopics(f"{output}/topics").create(spark)
     harvest(Tables(spark, data_dir).stream("feed_pages"), topics, f"{output}/harvest/all")
     landed = stages.land(spark, topics, output, ingest_tolerant)

@@ -38,7 +38,8 @@ def stream_table(
     spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """A stream of a Parquet file, or of a folder's files as they are added, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that is moved in more than a week after it was made.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if FileSystem(spark, path).is_file(path):

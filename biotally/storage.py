@@ -1,5 +1,6 @@
 """Shared storage: file system calls, working folders and intermediate tables."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from biotally.session import PARQUET_SETTINGS, with_defaults
 
+logger = logging.getLogger(__name__)
+
 
 class FileSystem:
     """Metadata calls on the Hadoop file system that holds ``path``."""
@@ -103,7 +106,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a job writes: the caller's choice, or else a new folder in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/biotally-output-{uuid.uuid4().hex}"
+    folder = chosen or f"{shared_folder(spark)}/biotally-output-{uuid.uuid4().hex}"
+    logger.info("Output goes to %s", folder)
+    return folder
 
 
 def write_parquet(rows: DataFrame, path: str, **options: str) -> None:

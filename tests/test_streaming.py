@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted, crashed and fed late rows."""
 
+import os
 import time
 from pathlib import Path
 
@@ -135,6 +136,17 @@ def test_a_table_landed_by_day_can_be_read_and_followed(spark, ingest, tmp_path)
     assert Path(ingest.table, "arrival_date=2024-01-01").is_dir()
 
 
+def test_a_file_with_an_old_date_is_still_landed(ingest):
+    ingest.send({"kingdom": "new"})
+    ingest.run(starting="earliest")
+    known = set(Path(ingest.log.path).rglob("*.parquet"))
+    ingest.send({"kingdom": "old"})
+    for file in set(Path(ingest.log.path).rglob("*.parquet")) - known:
+        os.utime(file, (1, 1))
+    ingest.run()
+    assert ingest.kingdoms() == ["new", "old"]
+
+
 def test_an_unknown_start_is_refused(ingest):
     with pytest.raises(ValueError, match="yesterday"):
         ingest.run(starting="yesterday")
