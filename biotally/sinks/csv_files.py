@@ -115,9 +115,11 @@ def export_records(rows: DataFrame, folder: str, sources: Iterable[str]) -> None
             files.write_text(f"{folder}/feed={source}/part-00000.csv", _header_line(rows.columns))
 
 
-def _plain_decimal(number: Column) -> Column:
-    """One or two decimals and never an exponent, which the log loader would not accept."""
-    return F.call_function("format_number", number, F.lit("0.0#"))
+def _plain_decimal(percent: Column) -> Column:
+    """A percentage as text without an exponent, which the log loader would not accept."""
+    prints_plainly = (percent == 0) | F.abs(percent).between(0.001, 1e6)
+    fixed_point = percent.cast("decimal(38,2)").cast("string")
+    return F.when(prints_plainly, percent.cast("string")).otherwise(fixed_point)
 
 
 def write_cpu_logs(series: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:

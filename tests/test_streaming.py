@@ -1,7 +1,11 @@
 """Streams that are stopped, restarted, crashed and fed late rows."""
 
+import json
 import os
+import random
 import time
+from collections import defaultdict
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -9,15 +13,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from biotally import schemas
+from biotally.feeds import FEEDS
 from biotally.operators.ingest import ingest_strict, ingest_tolerant
+from biotally.operators.window_reports import window_summary
 from biotally.plans.catalog import JOBS
 from biotally.plans.sql import statement
+from biotally.sinks.keyed_table import KeyedTable
 from biotally.sources.parquet import read_occurrences
 from biotally.sources.tables import Tables
 from biotally.sources.topics import FileTopics
 from biotally.streaming import aggregates, records
 from biotally.streaming.ingest import land_messages, stamped
 from biotally.streaming.runner import STATE_SETTINGS, keep_updated
+from biotally.streaming.window_report import StoredWindowReport
 from tests.helpers import add_rows, assert_matches_sql, at, frame, message, ordered, rows
 
 # Jobs for which no row is too late, with the tables that they follow.
@@ -235,6 +243,45 @@ def test_record_ids_are_remembered_across_restarts(spark, tmp_path, deliver):
     assert rows(aside.select("message_id", "value")) == [(3, b"{}"), (4, b"{}"), (7, None)]
 
 
+def test_every_record_of_the_log_is_kept_as_one_of_its_deliveries(spark, data_dir):
+    deliveries = defaultdict(set)
+    for number, topic, _, instant, value in rows(Tables(spark, data_dir).read("feed_messages")):
+        with suppress(ValueError, TypeError, KeyError):
+            record_id = json.loads(value)[FEEDS[topic].id_key]
+            if type(record_id) in (str, int) and record_id != "":
+                deliveries[topic, str(record_id)].add((number, instant))
+
+    kept = rows(JOBS["stream_dedup_records"](spark, data_dir))
+    assert [row[:2] for row in kept] == sorted(deliveries)
+    assert all(row[2:] in deliveries[row[:2]] for row in kept)
+
+
+def test_the_stored_report_stays_exact_over_many_loads_and_a_crash(spark, tmp_path, monkeypatch):
+    chance, upsert = random.Random(2), KeyedTable.upsert
+
+    def die_between_the_tables(table, brought, load):
+        if "unique_species" in brought.columns:
+            raise OSError("made-up crash")
+        upsert(table, brought, load)
+
+    def occurrence():
+        instant = at(chance.choice([0, 120, 7_200]))
+        return ("gbif", instant, chance.choice(["fungi", None]), chance.choice([*"abcdefgh", None]))
+
+    report, landed = StoredWindowReport(spark, str(tmp_path)), []
+    for load in range(12):
+        landed += (fresh := [occurrence() for _ in range(4)])
+        batch = frame(spark, fresh, schemas.OCCURRENCES)
+        if load == 10:
+            with monkeypatch.context() as patched, pytest.raises(OSError):
+                patched.setattr(KeyedTable, "upsert", die_between_the_tables)
+                report.merge(batch, load)
+            report = StoredWindowReport(spark, str(tmp_path))
+        report.merge(batch, load)
+    at_once = window_summary(frame(spark, landed, schemas.OCCURRENCES)).drop("window_end")
+    assert rows(report.read().drop("change")) == rows(at_once)
+
+
 def test_a_late_older_version_does_not_replace_a_newer_one(deliver):
     def version(number, seconds, **fields):
         return message(number, {"key": 1, **fields}, seconds=seconds)
