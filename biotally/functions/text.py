@@ -54,3 +54,9 @@ def split_words(text: Column) -> Column:
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a text whose lines end in LF or CRLF."""
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+
+
+def cut_at_lines(text: Column, size: int) -> Column:
+    """The whole text as pieces of about ``size`` characters, each ending where a line does."""
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}+[^\n]*+\n?"), 0)
+    return F.when(F.octet_length(text) > size, pieces).otherwise(F.array(text))

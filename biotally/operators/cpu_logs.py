@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotally.functions.measures import leader, sums
-from biotally.functions.text import matches, split_lines
+from biotally.functions.text import cut_at_lines, matches, split_lines
 from biotally.functions.times import (
     HOUR_SECONDS,
     WINDOW_SECONDS,
@@ -47,10 +47,15 @@ def parse_samples(lines: DataFrame) -> DataFrame:
     )
 
 
-def log_samples(files: DataFrame) -> DataFrame:
-    """The samples of all logs in a table of ``file_name`` and ``content``."""
-    line = F.explode(split_lines(F.col("content"))).alias("line")
-    return parse_samples(keep_logs(files).select("file_name", line))
+def log_samples(files: DataFrame, piece_size: int = 2**18) -> DataFrame:
+    """The samples of all logs in a table of ``file_name`` and ``content``.
+
+    A log is one row however long it is, so logs are shared out in pieces before they are parsed.
+    """
+    cut = F.posexplode(cut_at_lines(F.col("content"), piece_size)).alias("number", "piece")
+    pieces = keep_logs(files).select("file_name", cut).repartition("file_name", "number")
+    line = F.explode(split_lines(F.col("piece"))).alias("line")
+    return parse_samples(pieces.select("file_name", line))
 
 
 def chart_points(samples: DataFrame, every: str = "1 minute") -> DataFrame:

@@ -13,7 +13,7 @@ from biotally.sources.tables import Tables
 from biotally.sources.text_files import read_report
 from biotally.sources.topics import FileTopics
 from biotally.storage import output_folder, save_table
-from biotally.streaming.records import RecordStates
+from biotally.streaming.records import follow_record_states
 from biotally.streaming.window_report import StoredWindowReport
 
 
@@ -83,9 +83,8 @@ def report_incremental_merge(
 
 
 def record_state_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the message log, in several loads, into a table of each record's latest version."""
-    states = RecordStates(spark, f"{output_folder(spark, output_dir)}/record_states")
-    states.catch_up(Tables(spark, data_dir).subscribed_messages(), loads)
-    return states.read()
+    folder = f"{output_folder(spark, output_dir)}/record_states"
+    return follow_record_states(Tables(spark, data_dir).subscribed_stream(), folder).read()

@@ -58,6 +58,11 @@ class KeyedTable:
         """The number of the latest finished load, if there is any."""
         return max((part.last for part in self._listing()), default=None)
 
+    def has_load(self, load: int) -> bool:
+        """Whether the load with this number, or a later one, has been merged."""
+        last = self.last_load()
+        return last is not None and load <= last
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may only test key columns; it is applied before folding."""
         return self._folded(self._parts(), where)

@@ -21,6 +21,9 @@ from biotally.streaming.runner import append_to_parquet, for_each_batch
 
 KEPT, WITHOUT_ID = "kept", "without_id"
 
+# Loads are numbered by this, so it cannot be changed for a table that exists.
+_LOADS_PER_BATCH = 2
+
 _DEDUPLICATED_SCHEMA = (
     "source string, record_id string, partition_id bigint, message_id bigint, "
     "timestamp timestamp, value binary, output string"
@@ -72,43 +75,24 @@ def read_deduplicated(spark: SparkSession, path: str, output: str = KEPT) -> Dat
     return rows.where(F.col("output") == output).drop("output")
 
 
-class RecordStates:
-    """A stored table with the latest version of every provider record.
+def follow_record_states(
+    messages: DataFrame, folder: str, trigger: str | None = None
+) -> KeyedTable:
+    """Keep a table in ``folder`` with the latest version of every provider record.
 
-    Fill a table either with ``catch_up`` or with ``follow``; they number their loads differently.
+    The table itself is the only state. Each batch is merged in several loads, so a stop in the
+    middle of a large backlog loses only the load in progress.
     """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._table = KeyedTable(
-            spark, f"{folder}/table", RECORD_STATE_SCHEMA, RECORD_KEY, fold_record_states
-        )
-
-    def merge(self, messages: DataFrame, load: int) -> None:
-        """Merge a load of messages. Numbers must rise; a load that was merged is ignored."""
-        last = self._table.last_load()
-        if last is None or load > last:
-            self._table.upsert(fold_record_states(record_versions(messages)), load)
-
-    def catch_up(self, archive: DataFrame, loads: int = 2) -> None:
-        """Merge the part of an archive that lies beyond the last merged ``message_id``.
-
-        The archive must only ever gain higher ids. They are cut into ``loads`` ranges, each
-        numbered by its last id, so a stop loses no more than the range in progress.
-        """
-        message_id, done = F.col("message_id"), self._table.last_load()
-        pending = archive if done is None else archive.where(message_id > done)
-        first, last = pending.agg(F.min(message_id), F.max(message_id)).first()
-        if first is None:
-            return
-        span = (last - first) // loads + 1
-        for low in range(first, last + 1, span):
-            high = min(low + span - 1, last)
-            self.merge(archive.where(message_id.between(low, high)), high)
-
-    def follow(self, messages: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        """Merge a stream of messages, one load per micro-batch."""
-        return for_each_batch(messages, self.merge, f"{self._folder}/checkpoint", trigger)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    spark, path = messages.sparkSession, f"{folder}/table"
+    table = KeyedTable(spark, path, RECORD_STATE_SCHEMA, RECORD_KEY, fold_record_states)
+    share_of_message = F.pmod(F.hash("message_id"), F.lit(_LOADS_PER_BATCH))
+
+    def merge(batch: DataFrame, number: int) -> None:
+        for share in range(_LOADS_PER_BATCH):
+            load = number * _LOADS_PER_BATCH + share
+            if not table.has_load(load):
+                versions = record_versions(batch.where(share_of_message == share))
+                table.upsert(fold_record_states(versions), load)
+
+    for_each_batch(messages, merge, f"{folder}/checkpoint", trigger)
+    return table

@@ -63,15 +63,14 @@ class StoredWindowReport:
 
     def merge(self, occurrences: DataFrame, load: int) -> None:
         """Add a load of occurrence rows. Numbers must rise; a load that was merged is ignored."""
-        last = self._report.last_load()
-        if last is not None and load <= last:
+        if self._report.has_load(load):
             return
         tallies = with_hour(tumble(keep_sourced(occurrences))).groupBy(*_NAME_KEY)
         self._names.upsert(tallies.agg(*record_tallies()).sortWithinPartitions("hour"), load)
 
         brought = self._names.rows_of(load)
         new_names = keep_named(brought)
-        if last is not None:
+        if self._report.last_load() is not None:
             known = self._names.rows_before(load).where(in_hours_of(brought))
             new_names = new_names.join(known, _NAME_KEY, "left_anti")
         additions = (

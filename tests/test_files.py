@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from biotally import schemas
+from biotally.operators.cpu_logs import log_samples
 from biotally.operators.saved_reports import count_report
 from biotally.plans.catalog import JOBS
 from biotally.sinks import csv_files, daily_table
@@ -212,6 +213,14 @@ def test_a_very_long_log_is_shared_out_in_order(spark, tmp_path, settings):
     assert rows(text_files.read_metric_logs(spark, str(tmp_path))) == ordered(series)
 
 
+@pytest.mark.parametrize("piece_size", [1, 21, 22, 23, 100, 10_000])
+def test_cutting_a_log_into_pieces_changes_no_sample(spark, piece_size):
+    samples = [("a", at(second), float(second)) for second in range(60)]
+    text = "".join(f"{instant:%Y-%m-%d %H:%M:%S},{value:.0f}\r\n" for _, instant, value in samples)
+    files = [("a_cpu.csv", text + "2024-01-01 13:00:00,1\r"), ("b_cpu.csv", None)]
+    assert rows(log_samples(frame(spark, files, schemas.CPU_LOG_FILES), piece_size)) == samples
+
+
 def test_it_is_an_error_if_there_is_no_log(spark, tmp_path):
     add_rows(spark, tmp_path, "cpu_log_files", [("a_CPU.CSV", "2024-01-01 12:00:00,1")])
     with pytest.raises(FileNotFoundError):

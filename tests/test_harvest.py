@@ -201,6 +201,13 @@ def test_a_followed_feed_resumes_from_its_checkpoint_and_stops_at_its_limit(spar
     ]
 
 
+def test_without_a_trigger_each_call_polls_and_publishes_one_more_page(spark, tmp_path):
+    table, topics = f"{tmp_path}/pages", FileTopics(f"{tmp_path}/log")
+    for _ in range(3):
+        poll_feeds(spark, table, topics, str(tmp_path), ["gbif"], made_up_feed(), None)
+    assert [row[4] for row in rows(pages.harvested_records(topics.read(spark)))] == ["0", "1", "2"]
+
+
 def test_an_endless_feed_is_polled_in_cycles_with_retries(spark, tmp_path):
     answer, failed_once = made_up_feed(empty=[2]), tmp_path / "failed once"
 

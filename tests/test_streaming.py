@@ -35,6 +35,7 @@ FOLLOWERS = {
     "messages_to_window_report": ["feed_messages"],
     "quarantine_rejected_messages": ["feed_messages"],
     "report_incremental_merge": ["feed_messages"],
+    "record_state_upsert": ["feed_messages"],
     "stream_window_counts": ["feed_messages"],
     "stream_source_sessions": ["feed_messages"],
     "stream_ingest_funnel": ["feed_messages"],
@@ -293,15 +294,6 @@ def test_a_late_older_version_does_not_replace_a_newer_one(deliver):
     assert deliver(job) == expected
 
 
-def test_record_states_can_follow_a_stream(spark, data_root, tmp_path):
-    tables = Tables(spark, f"{data_root}/sf0.001")
-    states = records.RecordStates(spark, str(tmp_path))
-    states.follow(tables.subscribed_stream())
-    forget_last_commits(tmp_path)
-    states.follow(tables.subscribed_stream())
-    assert_matches_sql(states.read(), tables.folder, statement("record_state_upsert"))
-
-
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, ingest, tmp_path):
     for _ in range(3):
         ingest.send({"kingdom": "a"})
