@@ -1,7 +1,7 @@
 """Connected components and chain following, in a logarithmic number of passes.
 
 Both run until they are finished. Every pass is written to the shared folder, so plans stay short
-and a lost executor costs at most the pass in progress.
+and a lost executor costs at most the pass in progress. Only the result outlives the call.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from biotally.operators.shaping import look_up
-from biotally.storage import materialize
+from biotally.storage import Scratch
 
 # Arrow batches, of 10,000 edges by default, that a task holds at a time.
 _BATCHES_AT_A_TIME = 100
@@ -75,27 +75,34 @@ def _mark_leaves(edges: DataFrame) -> DataFrame:
     return look_up(edges, busy, "node").select("node", "parent", F.isnull("count").alias("leaf"))
 
 
-def _to_stars(edges: DataFrame) -> DataFrame:
-    """Hang every node directly on the smallest of its component. Edges point to the smaller end."""
-    edges = materialize(edges.hint("rebalance", "parent").mapInArrow(_contract, edges.schema))
-    marked = materialize(_mark_leaves(edges))
-    leaves, core = (marked.where(F.col("leaf") == leaf).drop("leaf") for leaf in (True, False))
-    if core.isEmpty():
-        return edges
-    settled = materialize(_to_stars(_small_star(materialize(_large_star(core)))))
-    return settled.unionByName(_skip_parents(leaves, settled))
+def _to_stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Hang every node directly on the smallest of its component. Edges point to the smaller end.
 
-
-def connected_components(links: DataFrame) -> DataFrame:
+    The result is a table of ``scratch``; the passes that led to it are freed.
+    """
+    edges = scratch.store(edges.hint("rebalance", "parent").mapInArrow(_contract, edges.schema))
+    with Scratch(edges.sparkSession) as passes:
+        marked = passes.store(_mark_leaves(edges))
+        leaves, core = (marked.where(F.col("leaf") == leaf).drop("leaf") for leaf in (True, False))
+        if core.isEmpty():
+            return edges
+        scratch.release(edges)
+        settled = _to_stars(_small_star(passes.store(_large_star(core))), passes)
+        return scratch.store(settled.unionByName(_skip_parents(leaves, settled)))
+
+
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Each ``node`` of the two-column ``links`` with the smallest node of its ``component``.
 
     Links have no direction, and a link from a node to itself is ignored. This alternates the
     large-star and small-star steps of Kiveris et al. (2014). Before each pass every task contracts
-    the edges that it holds, and the leaves wait aside, so the graph shrinks quickly.
+    the edges that it holds, and the leaves wait aside, so the graph shrinks quickly. The result
+    reads one stored table, which belongs to ``scratch`` if that is given.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    stars = _to_stars(edges.where(F.col("node") != F.col("parent")))
+    proper = edges.where(F.col("node") != F.col("parent"))
+    stars = _to_stars(proper, scratch or Scratch(links.sparkSession))
     centres = stars.select(F.col("parent").alias("node"), "parent").distinct()
     return stars.unionByName(centres).toDF("node", "component")
 
@@ -107,7 +114,8 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     that never ends. Every pass doubles the distance covered. A pass that brings no walk to its end
     proves that the remaining ones lead into loops, as a longer chain would contain a shorter one.
     """
-    walks = materialize(
+    passes = Scratch(successors.sparkSession)
+    walks = passes.store(
         successors.toDF("node", "end").withColumns(
             {"hops": F.lit(1).cast("long"), "done": F.lit(False)}
         )
@@ -121,13 +129,14 @@ def follow_chains(successors: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),
             F.coalesce("arrives", F.lit(True)).alias("done"),
         )
-        progress = Observation()
-        walks = materialize(
+        progress, before = Observation(), walks
+        walks = passes.store(
             walks.where(done)
             .unionByName(extended)
             .hint("rebalance")
             .observe(progress, F.count_if(done).alias("done"), F.count("*").alias("all"))
         )
+        passes.release(before)
         if progress.get["done"] in (finished, progress.get["all"]):
             break
         finished = progress.get["done"]

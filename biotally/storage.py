@@ -1,5 +1,6 @@
 """Shared storage: file system calls, working folders and intermediate tables."""
 
+import json
 import logging
 import tempfile
 import uuid
@@ -7,12 +8,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from biotally.session import PARQUET_SETTINGS, with_defaults
 
 logger = logging.getLogger(__name__)
 
+# Nothing reads the shuffles behind a stored table again, so they need not wait for a collection.
+_SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class FileSystem:
     """Metadata calls on the Hadoop file system that holds ``path``."""
@@ -88,6 +92,11 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(path))
         return path
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path(path)):
+            self._fs.delete(self._path(path), True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -98,7 +107,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="biotally-"))
     return context.getCheckpointDir()
@@ -123,14 +132,41 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder and return a scan of that table.
+class Scratch:
+    """The intermediate tables of one computation, kept in the shared folder.
 
-    The result has no lineage, survives the loss of any executor, and tells the optimiser its size.
+    A stored table has no lineage, survives the loss of any executor, and tells the optimiser its
+    size. It goes when it is released, when the ``with`` block ends, or else with the application.
     """
-    spark = rows.sparkSession
-    root = shared_folder(spark)
-    return save_table(rows, f"{FileSystem(spark, root).make_temporary_folder(root)}/rows")
+
+    def __init__(self, spark: SparkSession):
+        self._root = shared_folder(spark)
+        self._files = FileSystem(spark, self._root)
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a new table and return a scan of that table."""
+        folder = self._files.make_temporary_folder(self._root)
+        with with_defaults(rows.sparkSession, _SCRATCH_SETTINGS):
+            table = save_table(rows, f"{folder}/rows")
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free tables that this object stored and that nothing will read again."""
+        for table in tables:
+            self._files.remove_temporary_folder(self._folders.pop(table))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` until the application ends, for a table that a returned result reads."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 class PartFolder(FileSystem):
@@ -182,3 +218,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in declared)
     return spark.range(0).select(*columns).limit(0)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table that is part of the plan, so that reading it starts no Python worker."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    parsed = F.from_json(F.lit(text), ArrayType(StructType.fromDDL(schema)), {"mode": "FAILFAST"})
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
