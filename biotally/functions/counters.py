@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from biotally.functions.payloads import let
+from biotally.functions.arrays import let
 from biotally.functions.text import WHITE_SPACE_RANGES
 
 _GAP = f"[{WHITE_SPACE_RANGES}]"

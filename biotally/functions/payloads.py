@@ -3,11 +3,12 @@
 Values are read as text: a string loses its quotes, and any other value keeps its JSON form.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from biotally.functions.arrays import let
 from biotally.functions.text import scrub_text
 
 _OBJECT = "map<string,string>"
@@ -23,11 +24,6 @@ _CASE_MATTERS = r"[\\NI](?:u|aN|nfinity)"
 _STRING_TAG = "~"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once per row, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
 def _struct_of(keys: Iterable[str], data_type: str = "string") -> str:
     quoted = ("`" + key.replace("`", "``") + "`" for key in dict.fromkeys(keys))
     return "struct<" + ", ".join(f"{key}: {data_type}" for key in quoted) + ">"

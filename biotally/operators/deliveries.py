@@ -53,7 +53,7 @@ def late_message_profile(messages: DataFrame, very_late_seconds: int = 600) -> D
     sent, mark = F.col("timestamp"), F.col("mark")
     lateness = seconds_between(sent, mark)
     return (
-        ChunkedOrder.by_id(log, "message_id")
+        ChunkedOrder.by_id(messages, log, "message_id")
         .running_max(messages.select(*log, "message_id", sent), mark=sent)
         .groupBy(*log)
         .agg(

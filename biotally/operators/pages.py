@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from biotally.feeds import FEEDS, OBIS, SOURCES, USUAL_ARRAY_KEY, Feed
 from biotally.functions import payloads
+from biotally.functions.arrays import let
 from biotally.operators.ingest import decode_messages, per_feed, with_id_members, with_record_id
 from biotally.operators.selection import select_sources
 from biotally.operators.sequences import ChunkedOrder
@@ -50,7 +51,7 @@ def _record_text(feed: Feed) -> Column:
         in_quotes = element.contains('"{') & ~payloads.holds_object(element, key)
         return F.when(inner.startswith('{"') & ~in_quotes, inner)
 
-    return payloads.let(payloads.member(payloads.parse_fixed(element, [key]), key), if_object)
+    return let(payloads.member(payloads.parse_fixed(element, [key]), key), if_object)
 
 
 def explode_records(answers: DataFrame) -> DataFrame:
@@ -148,13 +149,12 @@ def page_cursors(pages: DataFrame, feed: Feed = OBIS) -> DataFrame:
         raise ValueError(f"{feed.name} has no cursor")
     # Searching from the end of the page usually means parsing one record only.
     move = F.aggregate(F.reverse("elements"), F.lit(None).cast("string"), unless_found)
-    moves = with_elements(select_sources(pages, [feed.name])).select(
-        "fetch_id", "run_id", "page", move.alias("move")
-    )
+    answers = with_elements(select_sources(pages, [feed.name]))
+    moves = materialize(answers.select("fetch_id", "run_id", "page", move.alias("move")))
     cleared = F.lit("")
     return (
-        ChunkedOrder.by_id(["run_id"], "fetch_id")
-        .previous(materialize(moves), before=F.col("move"))
+        ChunkedOrder.by_id(moves, ["run_id"], "fetch_id")
+        .previous(moves, before=F.col("move"))
         .select(
             "fetch_id",
             "run_id",
@@ -169,12 +169,11 @@ def run_summary(pages: DataFrame) -> DataFrame:
     """Per run and source: fetches, failures, empty pages, elements, retries and wrap-arounds."""
     run = ["run_id", "source"]
     size, page, before = F.col("size"), F.col("page"), F.col("before")
-    outcomes = with_elements(pages).select(
-        *run, "fetch_id", "page", "fetched_at", F.array_size("elements").alias("size")
-    )
+    sized = with_elements(pages).withColumn("size", F.array_size("elements"))
+    outcomes = materialize(sized.select(*run, "fetch_id", "page", "fetched_at", "size"))
     return (
-        ChunkedOrder.by_id(run, "fetch_id")
-        .previous(materialize(outcomes), before=F.struct(page, size))
+        ChunkedOrder.by_id(outcomes, run, "fetch_id")
+        .previous(outcomes, before=F.struct(page, size))
         .groupBy(*run)
         .agg(
             F.count("*").alias("fetch_count"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from biotally.feeds import STRICT_KEYS, TAXON_ALIASES
 from biotally.functions import payloads
+from biotally.functions.arrays import let
 from biotally.functions.text import scrub_text
 from biotally.operators.ingest import (
     Aliases,
@@ -70,10 +71,10 @@ def _strings_by_path(messages: DataFrame) -> DataFrame:
     Members are counted first, so a common one is opened, cleaned and matched only once.
     """
     tagged = payloads.tag_strings(payloads.payload_text(F.col("value")))
-    entries = payloads.let(payloads.parse_object(tagged), payloads.distinct_entries)
+    entries = let(payloads.parse_object(tagged), payloads.distinct_entries)
     outer = F.col("outer")
     is_object = outer.startswith("{")
-    inside = payloads.let(payloads.parse_object(outer), payloads.distinct_entries)
+    inside = let(payloads.parse_object(outer), payloads.distinct_entries)
     keys = (payloads.untag(F.col(name)) for name in ("outer_key", "inner_key"))
     return (
         messages.select("topic", F.inline(entries).alias("outer_key", "outer"))
@@ -112,7 +113,7 @@ def payload_key_census(messages: DataFrame) -> DataFrame:
     """Per topic and exact top-level key: how often it is sent or null, and from when to when."""
     members = payloads.parse_object(payloads.payload_text(F.col("value")))
     # One extra entry without a key counts the objects themselves in the same pass.
-    entries = F.array_append(payloads.let(members, payloads.distinct_entries), F.lit(None))
+    entries = F.array_append(let(members, payloads.distinct_entries), F.lit(None))
     counts = materialize(
         messages.select("topic", "timestamp", F.inline(entries).alias("json_key", "json_value"))
         .groupBy("topic", "json_key")

@@ -6,10 +6,51 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biotally.functions.arrays import count_up_to
 from biotally.functions.times import floor_time
+from biotally.session import shuffle_partitions
+from biotally.storage import Scratch
 
 Aggregate = Callable[[Column], Column]
 
+# Chunks reach tasks by hash, so it takes several for each task to even out the load.
+CHUNKS_PER_TASK = 4
+
+# An id from ``monotonically_increasing_id`` counts the rows of its partition in this many low bits.
+_ROW_BITS = 33
+
+
+def with_partition_places(rows: DataFrame) -> DataFrame:
+    """Add each row's ``partition`` and its ``place`` there, from 0. Store the result to fix them."""
+    place = F.monotonically_increasing_id() % 2**_ROW_BITS
+    return rows.withColumns({"partition": F.spark_partition_id(), "place": place})
+
+
+def with_partition_offsets(rows: DataFrame, amount: Column) -> DataFrame:
+    """Add ``partition_offset``: the total ``amount`` in the rows of every lower ``partition``.
+
+    What is summed up in one task and then broadcast is one number per partition.
+    """
+    so_far = F.sum("total").over(Window.orderBy("partition"))
+    offsets = (
+        rows.groupBy("partition")
+        .agg(F.sum(amount).alias("total"))
+        .select("partition", (so_far - F.col("total")).alias("partition_offset"))
+    )
+    return rows.join(F.broadcast(offsets), "partition")
+
+
+def numbered(rows: DataFrame, order: list[Column | str], name: str, scratch: Scratch) -> DataFrame:
+    """Number all rows from 0 in the given order, with a sort that is spread over all tasks."""
+    placed = scratch.store(with_partition_places(rows.orderBy(*order)))
+    number = F.col("partition_offset") + F.col("place")
+    return with_partition_offsets(placed, F.lit(1)).select(*rows.columns, number.alias(name))
+
+
+def _array_literal(values: list, element: str) -> Column:
+    """A constant array that is a single node of the plan, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").try_cast(f"array<{element}>")
+
 
 @dataclass(frozen=True)
 class ChunkedOrder:
@@ -31,9 +72,16 @@ class ChunkedOrder:
         return cls(keys, order, floor_time(F.col(order), seconds))
 
     @classmethod
-    def by_id(cls, keys: list[str], order: str, bits: int = 16) -> "ChunkedOrder":
-        """Order by an integer, in chunks of at most ``2 ** bits`` rows."""
-        return cls(keys, order, F.shiftright(order, bits))
+    def by_id(cls, rows: DataFrame, keys: list[str], order: str) -> "ChunkedOrder":
+        """Order by an integer, in chunks that each hold about the same share of ``rows``.
+
+        The bounds are quantiles of the ids, found in one pass over that column, so it does not
+        matter how dense the ids are. A key has a few chunks per task at most.
+        """
+        chunks = CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        shares = _array_literal([step / chunks for step in range(1, chunks)], "double")
+        bounds = rows.select(F.percentile_approx(order, shares, 4 * chunks)).first()[0] or []
+        return cls(keys, order, count_up_to(_array_literal(bounds, "long"), F.col(order), chunks))
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, for each expression, its last non-null value before the row."""

@@ -27,6 +27,11 @@ def build_session(
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, fill in those settings that someone's own session leaves open."""

@@ -6,20 +6,24 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from biotally.operators.sequences import ChunkedOrder
+from biotally.operators.sequences import ChunkedOrder, numbered
+from biotally.storage import Scratch
 from tests.helpers import frame, rows
 
 
-@pytest.mark.parametrize("bits", [0, 3, 40])
+@pytest.mark.parametrize("bits", [0, 3, 40, None])
 def test_any_chunk_size_gives_the_same_result(spark, bits):
-    chance = random.Random(bits)
+    chance = random.Random(bits or 0)
     keys = ["hot", "hot", "cold", None]
     data = [
         (chance.choice(keys), place, chance.choice([None] * 3 + [place % 17]))
         for place in chance.sample(range(-500, 500), 600)
     ]
     table, value = frame(spark, data, "key string, place long, value long"), F.col("value")
-    order = ChunkedOrder.by_id(["key"], "place", bits)
+    if bits is None:
+        order = ChunkedOrder.by_id(table, ["key"], "place")
+    else:
+        order = ChunkedOrder(["key"], "place", F.shiftright("place", bits))
     whole = Window.partitionBy("key").orderBy("place")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
     for scan, plain in [
@@ -28,3 +32,23 @@ def test_any_chunk_size_gives_the_same_result(spark, bits):
         (order.running_max, F.max(value).over(whole)),
     ]:
         assert rows(scan(table, result=value)) == rows(table.withColumn("result", plain))
+
+
+@pytest.mark.parametrize("ids", ["id", "(1700000000000000 + id * 5000000) * 1024", "id * id * id"])
+def test_chunks_are_even_however_the_ids_are_spaced(spark, ids):
+    run = spark.range(20_000).selectExpr("1 AS run_id", f"{ids} AS fetch_id")
+    chunk = ChunkedOrder.by_id(run, ["run_id"], "fetch_id").chunk
+    sizes = [size for _, size in run.groupBy(chunk).count().collect()]
+    assert len(sizes) == 32 and max(sizes) < 2 * 20_000 / 32
+
+
+def test_an_empty_table_has_no_chunks(spark):
+    table = frame(spark, [], "key string, place long")
+    assert ChunkedOrder.by_id(table, ["key"], "place").running_sum(table, n=F.lit(1)).isEmpty()
+
+
+def test_rows_are_numbered_across_partitions(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with Scratch(spark) as scratch:
+        found = rows(numbered(spark.range(1000), [F.desc("id")], "rank", scratch))
+    assert found == [(number, 999 - number) for number in range(1000)]
