@@ -86,11 +86,10 @@ def rows(result):
 
 def _run_sql(folder, sql):
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            if path.stem in sql:
+                database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
