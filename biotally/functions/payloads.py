@@ -3,10 +3,13 @@
 Values are read as text: a string loses its quotes, and any other value keeps its JSON form.
 """
 
+import json
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from biotally.functions.arrays import let
 from biotally.functions.text import scrub_text
@@ -17,16 +20,34 @@ _OBJECT = "map<string,string>"
 _NOT_A_STRING = r'\A(?:true\z|false\z|[-\d\[{"])'
 _NEITHER_STRING_NOR_INTEGER = r'\A(?:true\z|false\z|-?\d++\.|[\[{"])'
 
-# Finds numeric escapes, NaN and Infinity; opening with one character class keeps the scan fast.
-_CASE_MATTERS = r"[\\NI](?:u|aN|nfinity)"
+# No payload can contain this word, so none can imitate the frame that it is parsed in.
+_FRAME_WORD = uuid.uuid4().hex
+
+# Spark's parser refuses a number of over 1,000 digits. Group 2 is the next one outside a string.
+_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|[-+.\deE]{1,999}+(?![-+.\deE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*+:)"
+)
+
+# Escapes of A to O, of P to Z and of the Kelvin sign, each with the escape of its small letter.
+_ESCAPED_CAPITALS = {"004(?=[1-9a-f])": "006", "005(?=[0-9a])": "007", "212a": "006b"}
+
+# Bare words only parse with their capitals. After a backslash or a quote, nan is no bare word.
+_CASED_WORDS = {"nan": "NaN", "\\NaN": "\\nan", '"NaN': '"nan', "infinity": "Infinity"}
+
+# How the parser gives a bare NaN as text.
+_BARE_NAN = '"NaN"'
+
+# Valid JSON never holds the first, and lowered JSON never has the second as a key.
+_WRAPPER_MARK, _WRAPPER_FIELD = "\x01", "WRAPPED"
 
 # No value but a tagged string begins with this character.
 _STRING_TAG = "~"
 
 
-def _struct_of(keys: Iterable[str], data_type: str = "string") -> str:
+def _struct_of(keys: Iterable[str]) -> str:
     quoted = ("`" + key.replace("`", "``") + "`" for key in dict.fromkeys(keys))
-    return "struct<" + ", ".join(f"{key}: {data_type}" for key in quoted) + ">"
+    return "struct<" + ", ".join(f"{key}: string" for key in quoted) + ">"
 
 
 def _field_name(key: str) -> str:
@@ -34,21 +55,31 @@ def _field_name(key: str) -> str:
     return "".join(f"^{char}" if char.isupper() or char == "^" else char for char in key)
 
 
-def _parse_whole(text: Column, data_type: str, single_quotes: bool = False) -> Column:
-    """An array of the one value in ``text``, or null unless all of it is JSON of that type.
+def _with_long_numbers_quoted(text: Column) -> Column:
+    """Values are read as text, so quotes change nothing but what the parser will take."""
+    suspect = (F.octet_length(text) > 1000) & text.rlike(r"\d{300}")
+    return F.when(suspect, F.regexp_replace(text, _LONG_NUMBER, '$1"$2"')).otherwise(text)
+
+
+def _parse_whole(text: Column, data_type: str, key: str = "", single_quotes: bool = False) -> Column:
+    """An array that starts with the value in ``text``; null unless all of it is JSON of that type.
 
-    ``from_json`` ignores whatever follows the first value and may return half of a broken one.
-    Parsing the text inside a frame, and requiring that the frame's end is reached, rules out both.
+    ``from_json`` ignores whatever follows the first value and may return half of a broken one. So
+    the text is put in an array before an end mark, which must come out as its only neighbour. The
+    mark is an object with ``key``, which a struct type must include.
     """
+    end_mark = json.dumps({key: _FRAME_WORD})
+    opening, closing = F.lit(f'{{"{_FRAME_WORD}":['), F.lit(f",{end_mark}]}}")
     framed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}')),
-        f"values array<{data_type}>, ended boolean, fault string",
+        F.concat(opening, _with_long_numbers_quoted(text), closing),
+        f"`{_FRAME_WORD}` array<{data_type}>, fault string",
         {"allowSingleQuotes": str(single_quotes).lower(), "columnNameOfCorruptRecord": "fault"},
     )
 
     def if_intact(frame: Column) -> Column:
-        values = frame["values"]
-        return F.when(frame["ended"] & frame["fault"].isNull() & (F.size(values) == 1), values)
+        values = frame[_FRAME_WORD]
+        ended = F.get(values, 1).cast("string").contains(_FRAME_WORD)
+        return F.when(ended & frame["fault"].isNull(), values)
 
     return let(framed, if_intact)
 
@@ -68,12 +99,17 @@ def is_json(text: Column) -> Column:
     return _parse_whole(text, "string").isNotNull()
 
 
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object. None of its values is kept in memory."""
+    return F.get(_parse_whole(text, _struct_of([_FRAME_WORD]), _FRAME_WORD), 0).isNotNull()
+
+
 def parse_fixed(text: Column, keys: Sequence[str], single_quotes: bool = False) -> Column:
     """The values of some exact keys, to be read with ``member``; null unless it is a JSON object.
 
     If a key stands twice, the last one counts.
     """
-    parsed = F.get(_parse_whole(text, _struct_of(keys), single_quotes), 0)
+    parsed = F.get(_parse_whole(text, _struct_of(keys), keys[0], single_quotes), 0)
     return parsed.cast(_struct_of(map(_field_name, keys)))
 
 
@@ -96,16 +132,58 @@ def distinct_entries(members: Column) -> Column:
     return F.when(F.size(keys) == F.size(members), entries).otherwise(last_of_each)
 
 
-def parse_caseless(text: Column, keys: Iterable[str]) -> Column:
-    """A struct of the given lower-case keys of a valid JSON object, however it spells them.
+def _lowered(text: Column) -> Column:
+    """Valid JSON in lower case, but for ``_CASED_WORDS`` and for capital sigmas.
+
+    How a sigma is lowered depends on its neighbours, which must first be decoded.
+    """
+
+    def with_escapes_lowered(lowered: Column) -> Column:
+        mended = lowered
+        for capital, small in _ESCAPED_CAPITALS.items():
+            mended = F.regexp_replace(mended, rf"(?<!\\)((?:\\\\)*+\\)u{capital}", f"$1u{small}")
+        return F.when(lowered.rlike(r"\\u(?:00[45]|212a)"), mended).otherwise(lowered)
+
+    result = let(F.lower(F.replace(text, F.lit("Σ"), F.lit(r"\u03a3"))), with_escapes_lowered)
+    for word, cased in _CASED_WORDS.items():
+        result = F.replace(result, F.lit(word), F.lit(cased))
+    return result
+
 
-    The whole text is put in lower case and then parsed like any other, which is several times
-    faster than searching its keys. Of keys that differ only in case, the last counts. Numeric
-    escapes, NaN and infinities would not survive that, so such a text is first written anew.
+def _as_in_lowered(key: str) -> str:
+    quoted = f'"{key}'
+    for word, cased in _CASED_WORDS.items():
+        quoted = quoted.replace(word, cased)
+    return quoted[1:]
+
+
+def parse_caseless(text: Column, keys: Sequence[str], wrapper: str) -> Column:
+    """The values of some lower-case keys in a valid JSON object, however it spells them.
+
+    The result has a struct of them for the ``outer`` level, and one for the ``inner`` object under
+    the exact key ``wrapper``. Of keys that differ only in case, the last counts. The text is lowered
+    and then parsed once, which is several times faster than searching its keys; so the values lose
+    most of their case, and are meant to be lowered too. A bare NaN is null.
     """
-    delicate = text.rlike(_CASE_MATTERS)
-    rewritten = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
-    return F.from_json(F.lower(F.when(delicate, rewritten).otherwise(text)), _struct_of(keys))
+    spelling = "".join(rf"(?:\x{{{ord(char):x}}}|\\u(?i:{ord(char):04x}))" for char in wrapper)
+    marked = F.regexp_replace(text, rf'"{spelling}"(?=\s*+:\s*+\{{)', f'"{_WRAPPER_MARK}"')
+    may_wrap = text.contains(f'{wrapper}"') | text.contains("\\")
+    lowered = _lowered(let(F.when(may_wrap, marked).otherwise(text), _with_long_numbers_quoted))
+    fields = {key: _as_in_lowered(key) for key in keys}
+    level = StructType.fromDDL(_struct_of(fields.values()))
+    parsed = F.from_json(
+        F.replace(lowered, F.lit(_WRAPPER_MARK), F.lit(_WRAPPER_FIELD)),
+        StructType([*level, StructField(_WRAPPER_FIELD, level)]),
+    )
+
+    def values(members: Column) -> Column:
+        found = {key: members[field] for key, field in fields.items()}
+        return F.struct(*(F.when(each != _BARE_NAN, each).alias(key) for key, each in found.items()))
+
+    def levels(top: Column) -> Column:
+        return F.struct(values(top).alias("outer"), values(top[_WRAPPER_FIELD]).alias("inner"))
+
+    return let(parsed, levels)
 
 
 def resolve_alias(candidates: Sequence[Column]) -> Column:
@@ -116,11 +194,6 @@ def resolve_alias(candidates: Sequence[Column]) -> Column:
     return F.coalesce(scrub_text(first), F.when(first.isNotNull(), F.get(usable, 0)))
 
 
-def holds_object(text: Column, key: str) -> Column:
-    """Whether a valid JSON object has an object under the key, rather than a string with one."""
-    return F.from_json(text, _struct_of([key], "struct<>"))[key].isNotNull()
-
-
 def tag_strings(text: Column) -> Column:
     """Begin every JSON string, keys included, with a tag that ``untag`` removes.
 
@@ -134,9 +207,10 @@ def untag(tagged: Column) -> Column:
     return F.when(tagged.startswith(_STRING_TAG), F.substr(tagged, F.lit(2)))
 
 
-def _tagged_value(text: Column, key: str, data_type: str = "string") -> Column:
+def _tagged_value(text: Column, key: str) -> Column:
     tagged_key = _STRING_TAG + key
-    return F.from_json(tag_strings(text), _struct_of([tagged_key], data_type))[tagged_key]
+    tagged = _with_long_numbers_quoted(tag_strings(text))
+    return F.from_json(tagged, _struct_of([tagged_key]))[tagged_key]
 
 
 def string_member(text: Column, parsed: Column, key: str, or_integer: bool = False) -> Column:
@@ -147,26 +221,3 @@ def string_member(text: Column, parsed: Column, key: str, or_integer: bool = Fal
     value = member(parsed, key)
     doubtful = value.rlike(_NEITHER_STRING_NOR_INTEGER if or_integer else _NOT_A_STRING)
     return F.when(doubtful, untag(_tagged_value(text, key))).otherwise(value)
-
-
-def array_elements(text: Column, key: str) -> Column:
-    """The JSON text of each element of the array under ``key``; null for a null element.
-
-    An object without such an array has no elements. Anything but a complete object gives null.
-    """
-
-    def requote(element: Column, tagged: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
-        return F.when(tagged.startswith(_STRING_TAG), quoted).otherwise(element)
-
-    def as_json(elements: Column) -> Column:
-        may_hold_strings = F.exists(elements, lambda element: ~element.startswith("{")) | (
-            (text.contains('"{') | text.contains('"\\u007'))
-            & text.rlike(r'[\[,]\s*+"(?:\{|\\u007[bB])')
-        )
-        requoted = F.zip_with(elements, _tagged_value(text, key, "array<string>"), requote)
-        return F.when(may_hold_strings, requoted).otherwise(elements)
-
-    parsed = F.get(_parse_whole(text, _struct_of([key], "array<string>")), 0)[key]
-    none = F.when(parse_fixed(text, []).isNotNull(), F.array().cast("array<string>"))
-    return F.coalesce(let(parsed, as_json), none)

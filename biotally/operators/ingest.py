@@ -47,16 +47,14 @@ def parse_levels(decoded: DataFrame, aliases: Aliases, nested: str = WRAPPER_KEY
     The inner level is the object under the exact key ``nested``.
     """
     keys = [alias.lower() for alias in chain(*aliases.values())]
-    text, exact = F.col("text"), F.col("_exact")
-    wrapped = payloads.member(exact, nested)
-    has_inner = wrapped.isNotNull() & payloads.holds_object(text, nested)
-    levels = {
-        "is_object": exact.isNotNull(),
-        "outer": F.when(exact.isNotNull(), payloads.parse_caseless(text, keys)),
-        "inner": F.when(has_inner, payloads.parse_caseless(wrapped, keys)),
-    }
-    checked = decoded.withColumn("_exact", payloads.parse_fixed(text, [nested]))
-    return checked.withColumns(levels).drop("_exact")
+    text, levels = F.col("text"), F.col("_levels")
+    parsed = F.when(F.col("is_object"), payloads.parse_caseless(text, keys, nested))
+    return (
+        decoded.withColumn("is_object", payloads.is_object(text))
+        .withColumn("_levels", parsed)
+        .withColumns({"outer": levels["outer"], "inner": levels["inner"]})
+        .drop("_levels")
+    )
 
 
 def alias_candidates(names: Sequence[str]) -> dict[tuple[str, str], Column]:
@@ -124,17 +122,12 @@ def per_feed(choose: Callable[[Feed], Column | int | None]) -> Column:
     return chosen
 
 
-def with_id_members(records: DataFrame) -> DataFrame:
-    """Add ``ids``: what each ``text`` has under the feeds' id keys, for ``payloads.member``."""
-    keys = [feed.id_key for feed in FEEDS.values()]
-    return records.withColumn("ids", payloads.parse_fixed(F.col("text"), keys))
-
-
 def with_record_id(decoded: DataFrame) -> DataFrame:
     """Add ``record_id``: the non-empty string or the integer under the feed's own id key."""
     text, ids = F.col("text"), F.col("ids")
     own = per_feed(lambda feed: payloads.string_member(text, ids, feed.id_key, or_integer=True))
-    identified = evaluate_once(with_id_members(decoded), {"record_id": own}).drop("ids")
+    parsed = payloads.parse_fixed(text, [feed.id_key for feed in FEEDS.values()])
+    identified = evaluate_once(decoded.withColumn("ids", parsed), {"record_id": own}).drop("ids")
     return identified.withColumn("record_id", F.nullif("record_id", F.lit("")))
 
 

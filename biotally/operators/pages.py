@@ -9,10 +9,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotally.feeds import FEEDS, OBIS, SOURCES, USUAL_ARRAY_KEY, Feed
+from biotally.feeds import FEEDS, OBIS, SOURCES, Feed
 from biotally.functions import payloads
-from biotally.functions.arrays import let
-from biotally.operators.ingest import decode_messages, per_feed, with_id_members, with_record_id
+from biotally.functions.page_records import page_elements
+from biotally.operators.ingest import decode_messages, per_feed, with_record_id
 from biotally.operators.selection import select_sources
 from biotally.operators.sequences import ChunkedOrder
 from biotally.operators.shaping import evaluate_once
@@ -31,42 +31,24 @@ def _offset(page: Column) -> Column:
 
 
 def with_elements(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by the ``elements`` of its record array as JSON text; null if it failed."""
-    body, source = F.col("body"), F.col("source")
-    elements = payloads.array_elements(body, USUAL_ARRAY_KEY)
-    for feed in FEEDS.values():
-        if feed.array_key != USUAL_ARRAY_KEY:
-            own = payloads.array_elements(body, feed.array_key)
-            elements = F.when(source == feed.name, own).otherwise(elements)
-    return evaluate_once(pages, {"elements": F.when(F.col("status") < 400, elements)}).drop("body")
-
-
-def _record_text(feed: Feed) -> Column:
-    """The JSON text of the record in an ``element``; null if the element is to be dropped."""
-    element, key = F.col("element"), feed.record_key
-    if key is None:
-        return F.when(F.col("position").isNotNull(), F.coalesce(element, F.lit("null")))
-
-    def if_object(inner: Column) -> Column:
-        in_quotes = element.contains('"{') & ~payloads.holds_object(element, key)
-        return F.when(inner.startswith('{"') & ~in_quotes, inner)
-
-    return let(payloads.member(payloads.parse_fixed(element, [key]), key), if_object)
+    """Replace ``body`` by the ``elements`` of its record array; null if the fetch failed."""
+    elements = page_elements(F.col("source"), F.when(F.col("status") < 400, F.col("body")))
+    return evaluate_once(pages, {"elements": elements}).drop("body")
 
 
 def explode_records(answers: DataFrame) -> DataFrame:
-    """One row per record of ``with_elements``, with its ``position`` in the page and its ``text``.
+    """One row per record of ``with_elements``, with its ``position``, ``text`` and ``id``.
 
     Where a feed wraps its records, an item without a non-empty record is dropped; other feeds pass
     on every element, nulls too. A failed fetch keeps one row, marked ``failed``.
     """
-    exploded = (
+    return (
         answers.withColumn("failed", F.col("elements").isNull())
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
-        .drop("elements")
+        .select("*", "element.*")
+        .drop("elements", "element")
+        .where(F.col("failed") | F.col("text").isNotNull())
     )
-    records = evaluate_once(exploded, {"text": per_feed(_record_text)}).drop("element")
-    return records.where(F.col("failed") | F.col("text").isNotNull())
 
 
 def _headers(**values: Column) -> Column:
@@ -79,12 +61,9 @@ def header(name: str, data_type: str = "string") -> Column:
     return F.col("headers")[name].cast(data_type).alias(name)
 
 
-def _cursor_move(record: Column, ids: Column, feed: Feed) -> Column | None:
+def _cursor_move(record_id: Column, has_id: Column) -> Column:
     """Where a record moves the cursor: to its id, to empty text if that is null, or nowhere."""
-    if feed.cursor_parameter is None:
-        return None
-    has_key = F.map_contains_key(payloads.parse_object(record), feed.id_key)
-    return F.coalesce(payloads.member(ids, feed.id_key), F.when(has_key, ""))
+    return F.coalesce(record_id, F.when(has_id, ""))
 
 
 def harvest_messages(pages: DataFrame, sources: Iterable[str] = SOURCES) -> DataFrame:
@@ -95,9 +74,9 @@ def harvest_messages(pages: DataFrame, sources: Iterable[str] = SOURCES) -> Data
     """
     page, limit, failed = F.col("page"), _page_limit(), F.col("failed")
     wanted = select_sources(pages, sources).where(limit.isNull() | page.between(0, limit - 1))
-    text, ids = F.col("text"), F.col("ids")
+    text, move = F.col("text"), _cursor_move(F.col("id"), F.col("has_id"))
     notice = payloads.encode_json(F.struct("source", "run_id", "fetch_id", "page", "status"))
-    return with_id_members(explode_records(with_elements(wanted))).select(
+    return explode_records(with_elements(wanted)).select(
         F.when(failed, FAILURE_TOPIC).otherwise(F.col("source")).alias("topic"),
         F.col("fetched_at").alias("timestamp"),
         F.when(failed, notice).otherwise(text.cast("binary")).alias("value"),
@@ -106,8 +85,8 @@ def harvest_messages(pages: DataFrame, sources: Iterable[str] = SOURCES) -> Data
             fetch_id=F.col("fetch_id"),
             position=F.col("position"),
             page_offset=_offset(page),
-            record_id=per_feed(lambda feed: payloads.member(ids, feed.id_key)),
-            cursor=per_feed(lambda feed: _cursor_move(text, ids, feed)),
+            record_id=F.col("id"),
+            cursor=per_feed(lambda feed: move if feed.cursor_parameter else None),
         ),
     )
 
@@ -140,15 +119,10 @@ def page_cursors(pages: DataFrame, feed: Feed = OBIS) -> DataFrame:
 
     A record without the id key leaves the cursor alone, and a null or empty id clears it.
     """
-
-    def unless_found(found: Column, record: Column) -> Column:
-        ids = payloads.parse_fixed(record, [feed.id_key])
-        return F.coalesce(found, _cursor_move(record, ids, feed))
-
     if feed.cursor_parameter is None:
         raise ValueError(f"{feed.name} has no cursor")
-    # Searching from the end of the page usually means parsing one record only.
-    move = F.aggregate(F.reverse("elements"), F.lit(None).cast("string"), unless_found)
+    last = F.try_element_at(F.filter("elements", lambda each: each["has_id"]), F.lit(-1))
+    move = _cursor_move(last["id"], last["has_id"])
     answers = with_elements(select_sources(pages, [feed.name]))
     moves = materialize(answers.select("fetch_id", "run_id", "page", move.alias("move")))
     cleared = F.lit("")

@@ -12,6 +12,7 @@ from biotally.operators import ingest
 from tests.helpers import at, frame, message, messages, rows
 
 DROPPED = None
+DIGITS = "7" * 1_001
 
 # Payload, what the strict parser lands, and what the tolerant parser lands.
 CASES = [
@@ -72,6 +73,18 @@ CASES = [
     (r'{"kingdom":"Fungi","note":"\N"}', DROPPED, DROPPED),
     ('{"depth":-Infinity,"KINGDOM":"Fungi"}', DROPPED, ("fungi", None)),
     (b'{"kingdom":"Fungi","note":"\xff"}', DROPPED, DROPPED),
+    ('{"kingdom":"Fungi"}],"ended":true}<html>', DROPPED, DROPPED),
+    ('{"kingdom":"Fungi"},null],"more":[1', DROPPED, DROPPED),
+    ('{}],"values":[{"kingdom":"Fungi"}', DROPPED, DROPPED),
+    (r'{"kingdom":"a\tΣ","scientificname":"\u0391Σ"}', ("a\tσ", "ας"), ("a\tσ", "ας")),
+    (r'{"kingdom":"A\nana Infinity","depth":NaN}', *[("a\nana infinity", None)] * 2),
+    (r'{"kingdom":"\\u004B","\u0053PECIES":"x"}', (r"\u004b", None), (r"\u004b", "x")),
+    (r'{"WRAPPED":{"kingdom":"a"},"\u0001":{"kingdom":"b"}}', DROPPED, DROPPED),
+    (f'{{"id":-{DIGITS}.5e3,"kingdom":"a {DIGITS}"}}', *[(f"a {DIGITS}", None)] * 2),
+    (f'{{"id":[1,{DIGITS}],"kingdom":{DIGITS}}}', (DIGITS, None), (DIGITS, None)),
+    (f'{{"id":0{DIGITS},"kingdom":"a"}}', DROPPED, DROPPED),
+    (f'{{{DIGITS}:1,"kingdom":"a"}}', DROPPED, DROPPED),
+    (r'{"kingdom":"\"NaN\""}', ('"nan"', None), ('"nan"', None)),
     ("not json", DROPPED, DROPPED),
     ("null", DROPPED, DROPPED),
     ("", DROPPED, DROPPED),
@@ -160,6 +173,8 @@ def test_every_rejected_message_has_its_reason(spark):
         b"{'a':1}": "malformed",
         b"{} {}": "malformed",
         b"1,2": "malformed",
+        b'{"species":"x"}],"ended":true}': "malformed",
+        b'1,2],"more":[3': "malformed",
         b"null": "not_object",
         b"[{}]": "not_object",
         b'""': "not_object",
@@ -197,6 +212,14 @@ def test_a_field_after_megabytes_of_remarks_is_found(spark):
     assert rows(found) == [("last", "true")]
 
 
+def test_a_very_long_string_hides_no_field_whatever_else_the_record_has(spark):
+    record = {"catalogNumber": "\xe9", "depth": float("nan"), "note": "@", "Species": "Last"}
+    grown = F.replace(F.col("value").cast("string"), F.lit("@"), F.repeat("topic", 5_250_000))
+    sent = messages(spark, [record, {"data": record}]).repartition(1)
+    found = ingest.ingest_tolerant(sent.withColumn("value", grown.cast("binary")))
+    assert rows(found.select("scientific_name")) == [("last",)] * 2
+
+
 def test_encoded_rows_keep_their_null_fields(spark):
     landed_rows = frame(spark, [("obis", None, None, 'a "b"\n')], schemas.OCCURRENCES)
     encoded = ingest.encode_occurrences(landed_rows).select(F.col("value").cast("string"))
