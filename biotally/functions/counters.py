@@ -12,6 +12,9 @@ _GAP = f"[{WHITE_SPACE_RANGES}]"
 _COUNTER_LINE = rf"\A{_GAP}*+[^{WHITE_SPACE_RANGES}]++((?:{_GAP}++\d{{1,15}}+){{5,}}+){_GAP}*+\z"
 _IDLE, _IO_WAIT = 3, 4
 
+# Wide enough for the sum of as many tick counts as any line can hold.
+TICKS = "decimal(25,0)"
+
 _HUNDREDTHS_OF_A_PERCENT = 10_000
 
 # Below this many ticks, a quotient of doubles cannot fall on the wrong side of a half.
@@ -23,15 +26,11 @@ def parse_counters(line: Column) -> Column:
 
     def summed(ticks: Column) -> Column:
         idle = F.get(ticks, _IDLE) + F.get(ticks, _IO_WAIT)
-        return F.aggregate(
-            ticks,
-            F.lit(0).cast("long"),
-            lambda total, more: F.try_add(total, more),
-            lambda total: F.when(
-                idle.isNotNull() & total.isNotNull(),
-                F.struct(idle.alias("idle"), total.alias("total")),
-            ),
+        total = F.coalesce(
+            F.aggregate(ticks, F.lit(0).cast("long"), lambda so_far, more: F.try_add(so_far, more)),
+            F.aggregate(ticks, F.lit(0).cast(TICKS), lambda so_far, more: (so_far + more).cast(TICKS)),
         )
+        return F.when(idle.isNotNull(), F.struct(idle.alias("idle"), total.alias("total")))
 
     numbers = F.regexp_extract_all(F.regexp_extract(line, _COUNTER_LINE, 1), F.lit(r"\d++"), 0)
     return let(numbers.cast("array<bigint>"), summed)
@@ -39,8 +38,8 @@ def parse_counters(line: Column) -> Column:
 
 def _exact_percent(busy: Column, total: Column) -> Column:
     """``busy_percent`` for deltas of any size, in slow decimal arithmetic."""
-    dividend = F.abs(busy).cast("decimal(19,0)") * _HUNDREDTHS_OF_A_PERCENT
-    divisor = F.abs(total).cast("decimal(19,0)")
+    dividend = F.abs(busy).cast(TICKS) * _HUNDREDTHS_OF_A_PERCENT
+    divisor = F.abs(total).cast(TICKS)
     # Split off an even number of hundredths; what is left lies in [0, 2).
     left = dividend % (divisor * 2)
     step = F.when(left * 2 <= divisor, 0).when(left * 2 < divisor * 3, 1).otherwise(2)
@@ -55,9 +54,10 @@ def busy_percent(idle_delta: Column, total_delta: Column) -> Column:
     """
     busy = total_delta - idle_delta
     is_safe = F.greatest(F.abs(busy), F.abs(total_delta)) < _SAFE_TICKS
+    hundredths = busy.cast("double") * _HUNDREDTHS_OF_A_PERCENT / total_delta.cast("double")
     percent = (
         F.when(total_delta == 0, 0.0)
-        .when(is_safe, F.rint(busy * _HUNDREDTHS_OF_A_PERCENT / total_delta) / 100)
+        .when(is_safe, F.rint(hundredths) / 100)
         .otherwise(_exact_percent(busy, total_delta))
     )
     # Adding zero turns a negative zero into a plain one.

@@ -16,9 +16,9 @@ from biotally.functions.times import label_datetime
 from biotally.operators.cpu_logs import LOG_SUFFIX
 from biotally.operators.saved_reports import SOURCE_FILE_SUFFIX
 from biotally.operators.selection import select_sources
-from biotally.storage import FileSystem, materialize
+from biotally.storage import FileSystem
 
-# No task is asked to write more rows than this into one export or log file.
+# No task is asked to write more rows than this into one part of an export.
 ROWS_PER_FILE = 2_000_000
 
 
@@ -61,26 +61,10 @@ def export_csv(report: DataFrame, file: str, header: bool = True) -> None:
     files.remove_empty_folder(staging)
 
 
-def _write_named_files(placed: DataFrame, folder: str, header: bool) -> FileSystem:
-    """Replace a folder by one CSV per ``file_name``, each sorted by ``order``.
-
-    A name whose rows lie in several partitions becomes a folder of parts.
-    """
-    ordered = placed.sortWithinPartitions("file_name", "order").drop("order")
-    _writer(ordered, header).partitionBy("file_name").csv(folder)
-    files = FileSystem(placed.sparkSession, folder)
-    for child in files.children(folder):
-        name = child.removeprefix("file_name=")
-        if name == child:
-            continue
-        written = f"{folder}/{child}"
-        parts = files.children(written)
-        if len(parts) > 1:
-            files.move(written, f"{folder}/{name}")
-        else:
-            files.move(f"{written}/{parts[0]}", f"{folder}/{name}")
-            files.remove_empty_folder(written)
-    return files
+def _write_named_files(rows: DataFrame, folder: str, header: bool) -> None:
+    """Replace a folder by subfolders ``file_name=<name>``, each with one CSV sorted by ``order``."""
+    ordered = rows.repartition("file_name").sortWithinPartitions("file_name", "order").drop("order")
+    _writer(ordered, header).option("maxRecordsPerFile", 0).partitionBy("file_name").csv(folder)
 
 
 def export_by_source(
@@ -94,10 +78,15 @@ def export_by_source(
     named = select_sources(report, chosen).withColumn(
         "file_name", F.concat("source", F.lit(SOURCE_FILE_SUFFIX))
     )
-    files = _write_named_files(named.repartition("file_name"), folder, header)
-    for source in chosen:
-        file = f"{folder}/{source}{SOURCE_FILE_SUFFIX}"
-        if not files.exists(file):
+    _write_named_files(named, folder, header)
+    files = FileSystem(report.sparkSession, folder)
+    for name in (source + SOURCE_FILE_SUFFIX for source in chosen):
+        written, file = f"{folder}/file_name={name}", f"{folder}/{name}"
+        if files.exists(written):
+            (part,) = files.children(written)
+            files.move(f"{written}/{part}", file)
+            files.remove_empty_folder(written)
+        else:
             files.write_text(file, _header_line(report.drop("order").columns) if header else "")
 
 
@@ -122,28 +111,16 @@ def _plain_decimal(percent: Column) -> Column:
     return F.when(prints_plainly, percent.cast("string")).otherwise(fixed_point)
 
 
-def write_cpu_logs(series: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace a folder by one ``<host>_cpu.csv`` per host, in time order and in UTC.
+def write_cpu_logs(series: DataFrame, folder: str) -> None:
+    """Replace a folder by one CSV log per host, in time order and in UTC.
 
-    The log of a host with more than ``rows_per_file`` samples is shared out among tasks by time,
-    and becomes a folder of that name whose parts are in order. Characters that file names cannot
-    hold are percent-escaped. ``series`` is read several times.
+    However long it is, a log is the only file in the subfolder ``file_name=<host>_cpu.csv``. Spark
+    escapes what a folder's name cannot hold, so any host comes back unchanged.
     """
     lines = series.select(
         F.concat("host", F.lit(LOG_SUFFIX)).alias("file_name"),
         F.col("timestamp").alias("order"),
-        "cpu_percent",
-    )
-    # Stored, this list has a known size, so Spark can see that it is small enough to broadcast.
-    oversized = lines.groupBy("file_name").count().where(F.col("count") > rows_per_file)
-    placed = (
-        lines.join(materialize(oversized), "file_name", "left")
-        .repartitionByRange("file_name", F.when(F.col("count").isNotNull(), F.col("order")))
-        .select(
-            "file_name",
-            "order",
-            label_datetime(F.col("order")).alias("timestamp"),
-            _plain_decimal(F.col("cpu_percent")).alias("cpu_percent"),
-        )
+        label_datetime(F.col("timestamp")).alias("timestamp"),
+        _plain_decimal(F.col("cpu_percent")).alias("cpu_percent"),
     )
-    _write_named_files(placed, folder, header=True)
+    _write_named_files(lines, folder, header=True)

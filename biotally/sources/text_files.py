@@ -58,10 +58,21 @@ def read_report_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_metric_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The samples of every ``<host>_cpu.csv`` in a folder. It is an error if there is no log.
+    """The samples of a folder that ``write_cpu_logs`` made, or of one with ``<host>_cpu.csv`` files.
 
-    A log may also be a folder of that name, as ``write_cpu_logs`` makes for a very long one.
+    No log is passed over. It is an error if there is none, if the two layouts are mixed, or if a
+    file's name starts with ``_`` or ``.``, which Spark refuses to read.
     """
-    log_name = F.regexp_extract(_file_path(), rf".*/([^/]*\Q{LOG_SUFFIX}\E)(?:/[^/]+)?\z", 1)
-    lines = spark.read.text(f"{folder}/*{LOG_SUFFIX}")
-    return parse_samples(lines.select(log_name.alias("file_name"), F.col("value").alias("line")))
+    files = FileSystem(spark, folder)
+    logs, subfolders, hidden = (
+        files.count_matches(f"{folder}/{pattern}")
+        for pattern in (f"*{LOG_SUFFIX}", f"file_name=*{LOG_SUFFIX}", f"{{,_*,.*}}{LOG_SUFFIX}")
+    )
+    if hidden or 0 < subfolders < logs:
+        raise ValueError(f"Move each log file in {folder} to file_name=<host>{LOG_SUFFIX}/log.csv")
+    if subfolders:
+        lines = spark.read.text(folder)
+    else:
+        name = F.substring_index(_file_path(), "/", -1)
+        lines = spark.read.text(f"{folder}/*{LOG_SUFFIX}").withColumn("file_name", name)
+    return parse_samples(lines.select("file_name", F.col("value").alias("line")))

@@ -186,33 +186,51 @@ def test_each_host_gets_one_log_in_time_order(spark, tmp_path):
     series = [("a", at(4), 33.33), ("a", at(2), 25.0), ("A_cpu b", at(0), -3e7), ("", at(0), 0.0)]
     csv_files.write_cpu_logs(frame(spark, series, SERIES), str(tmp_path))
 
-    assert sorted(path.name for path in tmp_path.glob("*.csv")) == [
-        "A_cpu b_cpu.csv",
-        "_cpu.csv",
-        "a_cpu.csv",
+    assert sorted(path.parent.name for path in tmp_path.glob("*/*.csv")) == [
+        "file_name=A_cpu b_cpu.csv",
+        "file_name=_cpu.csv",
+        "file_name=a_cpu.csv",
     ]
-    assert lines(tmp_path / "a_cpu.csv") == [
+    assert lines(*tmp_path.glob("file_name=a_cpu.csv/*.csv")) == [
         "timestamp,cpu_percent",
         "2024-01-01 12:00:02,25.0",
         "2024-01-01 12:00:04,33.33",
     ]
-    loaded = text_files.read_metric_logs(spark, str(tmp_path))
-    assert rows(loaded.where("host != ''")) == ordered(series[:3])
+    assert rows(text_files.read_metric_logs(spark, str(tmp_path))) == ordered(series)
+
+
+def test_every_host_keeps_its_name_from_counters_to_chart(spark, tmp_path, run):
+    hosts = ["_edge", ".dot", "10.0.0.1:9100", "rack/1", "a%b", "a%3Ab", "x=[1]*", "7", ""]
+    counters = [(host, at(n), f"cpu {n} 0 0 {3 * n} 0") for host in hosts for n in (1, 2)]
+    add_rows(spark, tmp_path, "cpu_counters", counters)
+    assert rows(run("counters_to_cpu_chart")) == [
+        (host, at(0), 1, 25.0, 25.0, 25.0) for host in sorted(hosts)
+    ]
 
 
-def test_a_very_long_log_is_shared_out_in_order(spark, tmp_path, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    sizes = {"hot": 3_000, "cool": 500, "mild": 500}
-    series = [(host, at(second), 1.5) for host, size in sizes.items() for second in range(size)]
-    csv_files.write_cpu_logs(frame(spark, series, SERIES), str(tmp_path), rows_per_file=500)
+def test_a_long_log_is_one_ordered_file_like_any_other(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "100"})
+    sizes = {"hot": 3_000, "cool": 50}
+    series = [(host, at(-second), 1.5) for host, size in sizes.items() for second in range(size)]
+    csv_files.write_cpu_logs(frame(spark, series, SERIES), str(tmp_path))
 
-    assert (tmp_path / "cool_cpu.csv").is_file() and (tmp_path / "mild_cpu.csv").is_file()
-    parts = sorted((tmp_path / "hot_cpu.csv").glob("*.csv"))
-    joined = [line for part in parts for line in lines(part)[1:]]
-    assert len(parts) > 2 and joined == sorted(joined)
+    for host, size in sizes.items():
+        (log,) = tmp_path.glob(f"file_name={host}_cpu.csv/*.csv")
+        _, *samples = lines(log)
+        assert len(samples) == size and samples == sorted(samples)
     assert rows(text_files.read_metric_logs(spark, str(tmp_path))) == ordered(series)
 
 
+@pytest.mark.parametrize("other", ["_edge_cpu.csv", ".dot_cpu.csv", "_cpu.csv", "file_name=b_cpu.csv"])
+def test_a_flat_folder_of_logs_is_read_whole_or_refused(spark, tmp_path, other):
+    for name in ("a%b c_cpu.csv", "a_cpu.csv.bak"):
+        (tmp_path / name).write_text("timestamp,cpu_percent\n2024-01-01 12:00:00,1.5\n")
+    assert rows(text_files.read_metric_logs(spark, str(tmp_path))) == [("a%b c", at(0), 1.5)]
+    (tmp_path / other).touch()
+    with pytest.raises(ValueError, match="Move each log file"):
+        text_files.read_metric_logs(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("piece_size", [1, 21, 22, 23, 100, 10_000])
 def test_cutting_a_log_into_pieces_changes_no_sample(spark, piece_size):
     samples = [("a", at(second), float(second)) for second in range(60)]

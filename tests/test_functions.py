@@ -62,7 +62,7 @@ def test_counter_lines(spark):
         "7 1 1 1 1 1": (2, 5),
         f"cpu 0 0 0 {most} {most}": (2 * int(most), 2 * int(most)),
         "cpu" + " 1" * 20_000: (2, 20_000),
-        "cpu" + f" {most}" * 20_000: None,
+        "cpu" + f" {most}" * 20_000: (2 * int(most), 20_000 * int(most)),
         f"cpu 0 0 0 0 {most}9": None,
         "cpu 1 2 3 4": None,
         "1 2 3 4 5": None,
