@@ -72,7 +72,7 @@ def stream_source_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track when each feed was sending; a silence of over two minutes ends a session."""
-    activity = aggregates.source_activity(Tables(spark, data_dir, parses=False).subscribed_stream())
+    activity = aggregates.source_activity(Tables(spark, data_dir).subscribed_stream())
     folder = f"{output_folder(spark, output_dir)}/source_activity"
     stored = keep_updated(activity, ["window_start", "source"], folder)
     return aggregates.source_sessions(stored.read())
@@ -100,7 +100,7 @@ def stream_traffic_and_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep message traffic and fleet load side by side per window, from their two streams."""
-    messages = Tables(spark, data_dir, parses=False).stream("feed_messages")
+    messages = Tables(spark, data_dir).stream("feed_messages")
     counters = Tables(spark, data_dir).stream("cpu_counters")
     folder = f"{output_folder(spark, output_dir)}/traffic_and_load"
     return follow_traffic_and_load(messages, counters, folder).read()

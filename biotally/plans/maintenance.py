@@ -1,5 +1,6 @@
 """Jobs that export, repair, rewrite and merge stored data. None changes its input."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -32,12 +33,17 @@ def export_chosen_sources(
 def replay_occurrences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the landed rows as messages again, and return them with their payloads decoded."""
+    """Publish the landed rows as messages again, and return them with their payloads decoded.
+
+    The topic is a log and keeps earlier replays; only the messages of this one are returned.
+    """
     topics = FileTopics(f"{output_folder(spark, output_dir)}/replayed_topics")
-    topics.publish(ingest.encode_occurrences(Tables(spark, data_dir).read("occurrences")))
+    replay = f"replay-{uuid.uuid4().hex}"
+    topics.publish(ingest.encode_occurrences(Tables(spark, data_dir).read("occurrences")), replay)
     record = F.from_json("value", "kingdom string, scientific_name string")
     return (
-        topics.read(spark)
+        topics.delivery(replay)
+        .read(spark)
         .select("topic", "timestamp", F.col("value").cast("string"))
         .select("*", F.inline(F.array(record)))
     )

@@ -65,5 +65,5 @@ def repeated_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each partition delivers, as a basis for choosing a watermark."""
-    messages = Tables(spark, data_dir, parses=False).read("feed_messages")
+    messages = Tables(spark, data_dir).read("feed_messages")
     return deliveries.late_message_profile(messages)

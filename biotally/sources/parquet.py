@@ -1,6 +1,5 @@
 """Parquet tables with declared schemas, as batches and as streams."""
 
-import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +11,6 @@ from biotally.storage import FileSystem
 # A backlog is worked off in micro-batches of this size, so a failure repeats no more than this.
 BATCH_BYTES = 256 * 2**30
 
-# Spark gives a task at least this much of a file by default. As compressed JSON it is seconds of
-# parsing, and even a tenth of it takes longer than a shuffle does.
-_SPLIT_BYTES = 4 * 2**20
-
-
-def tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:
-    """The cores that a small table of payloads should be shuffled to before it is parsed.
-
-    ``None`` if the scan alone keeps the cores busy, as that of any large table does.
-    """
-    files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
-    sizes = files.file_sizes(path, limit=cores) if files.exists(path) else []
-    splits = sum(math.ceil(size / _SPLIT_BYTES) for size in sizes)
-    return cores if splits * 2 < cores and sum(sizes) > _SPLIT_BYTES / 10 else None
-
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a Parquet file or folder. A missing path is an error."""

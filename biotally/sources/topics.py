@@ -45,20 +45,20 @@ def _headers_of(messages: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class FileTopics:
-    """A log kept as Parquet. Each delivery appears all at once, and exactly once.
-
-    With ``tasks``, the messages of a few small files are spread over that many tasks.
-    """
+    """A log kept as Parquet. Each delivery appears all at once, and exactly once."""
 
     path: str
     batch_bytes: int | None = BATCH_BYTES
-    tasks: int | None = None
 
     def create(self, spark: SparkSession) -> "FileTopics":
         """Make the log if it is not there yet, so that it can be read while it is still empty."""
         FileSystem(spark, self.path).make_folder(self.path)
         return self
 
+    def delivery(self, name: str) -> "FileTopics":
+        """The part of the log that one named delivery brought."""
+        return FileTopics(f"{self.path}/delivery-{name}", self.batch_bytes)
+
     def read(self, spark: SparkSession, names: Names = None) -> DataFrame:
         reader = spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
         return self._subscribe(reader.parquet(self.path), names)
@@ -85,9 +85,7 @@ class FileTopics:
         log.add(rows, f"delivery-{delivery or uuid.uuid4().hex}")
 
     def _subscribe(self, messages: DataFrame, names: Names) -> DataFrame:
-        if names is not None:
-            messages = messages.where(F.col("topic").isin(list(names)))
-        return messages.repartition(self.tasks) if self.tasks else messages
+        return messages if names is None else messages.where(F.col("topic").isin(list(names)))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

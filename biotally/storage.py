@@ -2,6 +2,7 @@
 
 import json
 import logging
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -50,12 +51,9 @@ class FileSystem:
         ]
         return max(dated)[1] if dated else None
 
-    def file_sizes(self, path: str, limit: int) -> list[int]:
-        """The sizes of the first ``limit`` files at or under a path, without listing the rest."""
-        listing, sizes = self._fs.listFiles(self._path(path), True), []
-        while len(sizes) < limit and listing.hasNext():
-            sizes.append(listing.next().getLen())
-        return sizes
+    def count_matches(self, pattern: str) -> int:
+        """How many files and folders a glob pattern matches."""
+        return len(self._fs.globStatus(self._path(pattern)) or ())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -191,7 +189,7 @@ class PartFolder(FileSystem):
     def names(self) -> list[str]:
         return self.children(self._root)
 
-    def add(self, rows: DataFrame, name: str) -> None:
+    def add(self, rows: DataFrame, name: str, **options: str) -> None:
         """Write ``rows`` as the part ``name``, unless that part is already there.
 
         The files are written under a hidden name and then renamed, so readers see all of them or
@@ -202,7 +200,8 @@ class PartFolder(FileSystem):
             rows.write.format("noop").mode("append").save()
             return
         staging = self.part(f"_staging-{uuid.uuid4().hex}")
-        write_parquet(rows, staging)
+        write_parquet(rows, staging, **options)
+        self.make_folder(posixpath.dirname(self.part(name)))
         self.move(staging, self.part(name))
         self._written.add(name)
 

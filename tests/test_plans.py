@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from biotally.operators import ingest, kingdoms, window_reports
 from biotally.plans.catalog import JOBS
-from biotally.sources.parquet import tasks_to_spread_over
-from biotally.sources.tables import Tables
+from biotally.sources.tables import TABLE_SCHEMAS, Tables
 from tests.helpers import executed_plan
 
 
@@ -109,9 +108,8 @@ def test_a_hot_name_is_split_when_its_lookup_cannot_be_broadcast(spark, settings
     assert "skew=true" in executed_plan(kingdoms.backfill_kingdoms(occurrences))
 
 
-@pytest.mark.parametrize("megabytes, spread", [(0, False), (1, True), (4_096, False)])
-def test_only_a_table_too_small_to_fill_the_cores_is_spread(spark, tmp_path, megabytes, spread):
-    with open(tmp_path / "table.parquet", "wb") as sparse_file:
-        sparse_file.truncate(megabytes * 2**20)
-    cores = spark.sparkContext.defaultParallelism
-    assert tasks_to_spread_over(spark, str(tmp_path)) == (cores if spread and cores > 2 else None)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_no_table_is_shuffled_for_being_small(spark, data_root, scale):
+    for name in TABLE_SCHEMAS:
+        scan = Tables(spark, f"{data_root}/{scale}").read(name)
+        assert "Exchange" not in scan._jdf.queryExecution().executedPlan().toString()
