@@ -1,6 +1,6 @@
 """Polling the paged web feeds. Every request, failed or not, gives a row of ``FETCHES``.
 
-Only the paging happens in Python. Splitting pages into records is left to ``operators.pages``.
+Only the paging happens here. Splitting pages into records is left to ``operators.pages``.
 """
 
 import http.client
@@ -169,14 +169,20 @@ def new_run(spark: SparkSession, feed: Feed, pages: int, lanes: int = 1) -> Data
     )
 
 
-def next_pages(fetches: DataFrame) -> DataFrame:
-    """For each fetch whose run goes on, the range of the one page that follows it."""
-    return fetches.where(F.col("next_page").isNotNull()).select(
-        "run_id",
-        "source",
-        F.col("next_page").alias("first_page"),
-        F.col("next_page").alias("last_page"),
-        F.col("next_cursor").alias("cursor"),
+def next_pages(fetches: DataFrame, pages: int = 1) -> DataFrame:
+    """For each run that goes on, the range of so many pages after its last fetch."""
+    first = F.col("last.next_page")
+    return (
+        fetches.groupBy("run_id", "source")
+        .agg(F.max_by(F.struct("next_page", "next_cursor"), "fetch_id").alias("last"))
+        .where(first.isNotNull())
+        .select(
+            "run_id",
+            "source",
+            first.alias("first_page"),
+            (first + pages - 1).alias("last_page"),
+            F.col("last.next_cursor").alias("cursor"),
+        )
     )
 
 

@@ -5,11 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from biotally import schemas
 from biotally.feeds import FEEDS, SOURCES, Feed, require_known
 from biotally.operators.pages import harvest_messages
 from biotally.sources import web_feeds
-from biotally.sources.parquet import read_table, stream_table
+from biotally.sources.parquet import read_table
 from biotally.sources.topics import Topics
 from biotally.sources.web_feeds import FETCHES, PACE_SECONDS, Fetch, fetch_http
 from biotally.storage import PartFolder
@@ -17,6 +16,11 @@ from biotally.streaming.runner import for_each_batch
 
 PACE = f"{PACE_SECONDS} seconds"
 
+# At the usual pace this is a minute of a feed, which is stored and published as one file.
+PAGES_PER_BATCH = 12
+
+_BATCHES_PER_FOLDER = 1_000
+
 
 def _query_id(batch: DataFrame) -> str:
     """The id of the batch's query. The checkpoint keeps it, so a replayed batch has the same."""
@@ -45,25 +49,34 @@ def record_feed(
     checkpoint: str,
     fetch: Fetch = fetch_http,
     trigger: str | None = PACE,
+    topics: Topics | None = None,
+    pages: int = PAGES_PER_BATCH,
+    pace: float = PACE_SECONDS,
 ) -> StreamingQuery:
-    """Follow a live feed: on every trigger an executor fetches one page and adds it to ``table``.
+    """Follow a live feed: on every trigger an executor fetches ``pages`` and adds them to ``table``.
 
-    Each stored page says what to ask for next. So a restart goes on with the same run, and no
-    stored page is fetched twice. Once a bounded feed has reached its limit, the query idles.
+    Their records are then published to ``topics``, if given. The last stored page says what to ask
+    for next, so a restart goes on with the same run and no stored page is fetched twice. A trigger
+    looks only at its own batch and the one before. At its limit, a bounded feed's query idles.
     """
-    pages = PartFolder(spark, table).create()
 
     def fetch_next(tick: DataFrame, number: int) -> None:
-        previous, name = (f"request={_query_id(tick)}-{each}" for each in (number - 1, number))
-        if pages.has(name) or (number > 0 and not pages.has(previous)):
-            return
-        if number == 0:
-            wanted = web_feeds.new_run(spark, feed, pages=1)
-        else:
-            wanted = web_feeds.next_pages(read_table(spark, pages.part(previous), FETCHES))
-        if not wanted.isEmpty():
-            page = web_feeds.fetch_ranges(wanted, fetch=fetch, pace=0, feeds={feed.name: feed})
-            pages.add(page, name)
+        poller, stored = _query_id(tick), PartFolder(spark, table)
+        previous, name = (
+            f"batches={poller}-{each // _BATCHES_PER_FOLDER}/batch={each}"
+            for each in (number - 1, number)
+        )
+        if not stored.has(name) and (number == 0 or stored.has(previous)):
+            if number == 0:
+                wanted = web_feeds.new_run(spark, feed, pages)
+            else:
+                fetched = read_table(spark, stored.part(previous), FETCHES)
+                wanted = web_feeds.next_pages(fetched, pages)
+            if not wanted.isEmpty():
+                stored.add(web_feeds.fetch_ranges(wanted, 1, fetch, pace, {feed.name: feed}), name)
+        if topics and stored.has(name):
+            messages = harvest_messages(read_table(spark, stored.part(name), FETCHES))
+            topics.publish(messages, f"{poller}-{number}")
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return for_each_batch(ticks, fetch_next, checkpoint, trigger)
@@ -77,17 +90,19 @@ def poll_feeds(
     sources: Iterable[str] = SOURCES,
     fetch: Fetch = fetch_http,
     trigger: str | None = PACE,
+    pages: int = PAGES_PER_BATCH,
+    pace: float = PACE_SECONDS,
 ) -> list[StreamingQuery]:
     """Record the live feeds' pages in ``table`` and publish their records as they come.
 
     Each feed has a query of its own, so a slow one does not hold up the others.
     """
-    recorders = [
-        record_feed(spark, FEEDS[name], table, f"{checkpoints}/{name}", fetch, trigger)
+    return [
+        record_feed(
+            spark, FEEDS[name], table, f"{checkpoints}/{name}", fetch, trigger, topics, pages, pace
+        )
         for name in require_known(sources)
     ]
-    pages = stream_table(spark, table, schemas.PAGES)
-    return [*recorders, harvest(pages, topics, f"{checkpoints}/publish", trigger=trigger)]
 
 
 def poll_ranges(

@@ -46,6 +46,21 @@ def test_every_result_is_published_as_the_same_json(spark):
     assert [row[4] for row in found] == ["a", None, None, "7"] + [None] * 9
 
 
+@pytest.mark.parametrize(
+    "source, layout", [("obis", '{"results": [%s, %s]}'), ("idigbio", '{"items":[{"data":%s},{"data": %s}]}')]
+)
+def test_records_are_published_as_the_text_that_was_fetched(spark, source, layout):
+    numbers = f'{{"a": NaN, "b": 1e400, "c": [12345678901234567.5, -0.10, {"9" * 5_000}]}}'
+    records = (numbers, json.dumps({"remarks": "x" * 21_000_000}))
+    assert tuple(row[5] for row in published(spark, fetches(source, [layout % records]))) == records
+
+
+def test_an_id_of_any_type_keeps_its_text(spark):
+    ids = ["1.50", "true", '{"a": 1e2}', "[]"]
+    body = '{"results":[' + ",".join(f'{{"id": {each}}}' for each in ids) + "]}"
+    assert [row[4] for row in published(spark, fetches("obis", [body]))] == ids
+
+
 def test_only_items_with_a_non_empty_object_are_published(spark):
     dropped = [{"data": {}}, {"data": None}, {}, None, 3, {"data": [1]}, {"data": '{"k":"v"}'}]
     record = {"dwc:occurrenceID": "", "data": "inner"}
@@ -58,6 +73,7 @@ def test_failed_pages_are_reported_and_empty_ones_are_not(spark):
     good = '{"results":[{"id":"a"}]}'
     empty = [{}, {"results": []}, {"results": None}, {"results": "[1]"}, {"results": {"id": 1}}]
     broken = [None, "", "<html>", good[:-1], good + "x", "[]", good.replace('"', "'")]
+    broken += [good + '],"ended":true}<html>', '{"results":[1,]}', '{"results":[1 2]}', "{1:2}"]
     fetched = fetches("obis", empty) + fetches("obis", broken, run=2)
     fetched += fetches("obis", [good], 400, run=3) + fetches("obis", [good], None, run=4)
     notices = rows(pages.harvest_messages(frame(spark, fetched, schemas.PAGES)).drop("headers"))
@@ -95,6 +111,12 @@ def test_cursors_from_recorded_pages(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out/cursors/obis")) == [(1, None), (2, "b")]
 
 
+def test_cursors_of_a_long_run_with_the_pollers_own_ids(spark):
+    fetched = web_feeds.read_pages(spark, OBIS, 700, fetch=made_up_feed(range(5, 400)), pace=0)
+    found = rows(pages.page_cursors(fetched).select("page", "cursor_after"))
+    assert found == [(page, f"r{4 if 5 <= page < 400 else page}") for page in range(700)]
+
+
 def test_the_poller_keeps_the_same_cursors():
     request, seen = Request(OBIS, run_id=1), []
     for each in CURSOR_PAGES:
@@ -192,7 +214,9 @@ def run_batches(query, count):
 def test_a_followed_feed_resumes_from_its_checkpoint_and_stops_at_its_limit(spark, tmp_path):
     table, short_feed = f"{tmp_path}/feed_pages.parquet", replace(OBIS, page_limit=2)
     for trigger, batches in (("1 day", 1), ("10 milliseconds", 4)):
-        query = record_feed(spark, short_feed, table, f"{tmp_path}/saved", made_up_feed(), trigger)
+        query = record_feed(
+            spark, short_feed, table, f"{tmp_path}/saved", made_up_feed(), trigger, pages=1, pace=0
+        )
         run_batches(query, batches)
     records = [json.loads(row[5]) for row in rows(JOBS["harvest_obis"](spark, str(tmp_path)))]
     assert [(each["key"], each["after"]) for each in records] == [(0, None), (1, "r0")]
@@ -201,11 +225,15 @@ def test_a_followed_feed_resumes_from_its_checkpoint_and_stops_at_its_limit(spar
     ]
 
 
-def test_without_a_trigger_each_call_polls_and_publishes_one_more_page(spark, tmp_path):
-    table, topics = f"{tmp_path}/pages", FileTopics(f"{tmp_path}/log")
-    for _ in range(3):
-        poll_feeds(spark, table, topics, str(tmp_path), ["gbif"], made_up_feed(), None)
-    assert [row[4] for row in rows(pages.harvested_records(topics.read(spark)))] == ["0", "1", "2"]
+def test_each_trigger_polls_the_next_pages_and_leaves_older_ones_alone(spark, tmp_path):
+    table, topics = tmp_path / "pages", FileTopics(f"{tmp_path}/log")
+    for number in range(3):
+        poll_feeds(spark, str(table), topics, str(tmp_path), ["gbif"], made_up_feed(), None, 4, 0)
+        # Made-up garbage, on which any scan of the whole table would fail.
+        (table / f"unreadable-{number}.parquet").write_text("garbage")
+    found = rows(pages.harvested_records(topics.read(spark)))
+    assert [row[4] for row in found] == list(map(str, range(12)))
+    assert len(list(table.glob("*/"))) == 1 and len(list(table.glob("*/*/*.parquet"))) == 3
 
 
 def test_an_endless_feed_is_polled_in_cycles_with_retries(spark, tmp_path):
@@ -218,14 +246,10 @@ def test_an_endless_feed_is_polled_in_cycles_with_retries(spark, tmp_path):
         return answer(request)
 
     table, topics = f"{tmp_path}/pages", FileTopics(f"{tmp_path}/log").create(spark)
-    recorder, publisher = poll_feeds(
-        spark, table, topics, str(tmp_path), ["gbif"], fetch, "10 milliseconds"
+    (recorder,) = poll_feeds(
+        spark, table, topics, str(tmp_path), ["gbif"], fetch, "10 milliseconds", pages=2, pace=0
     )
-    try:
-        run_batches(recorder, 6)
-        publisher.processAllAvailable()
-    finally:
-        publisher.stop()
+    run_batches(recorder, 3)
     assert [row[3] for row in rows(spark.read.parquet(table))[:6]] == [0, 1, 1, 2, 0, 1]
     found = rows(pages.harvested_records(topics.read(spark, ["gbif"])))
     assert [row[4] for row in found[:4]] == ["0", "1", "0", "1"]
