@@ -1,15 +1,16 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from biotally.storage import PartFolder, empty_table
 
 Fold = Callable[[DataFrame], DataFrame]
+Partitions = Sequence[int] | None
 
 
 class _Part(NamedTuple):
@@ -33,6 +34,9 @@ class KeyedTable:
 
     Every ``merge_every`` folders of one generation are merged into one of the next. So the number
     of folders, and of times that a row is rewritten, grows only with the logarithm of the loads.
+
+    With ``partition_by``, an integer key column, each folder has a subfolder per value. A read of
+    some ``partitions`` then neither lists nor opens the files of the others.
     """
 
     def __init__(
@@ -43,10 +47,11 @@ class KeyedTable:
         keys: list[str],
         fold: Fold | None = None,
         merge_every: int = 10,
+        partition_by: str | None = None,
     ):
         self._spark, self._keys, self._merge_every = spark, keys, merge_every
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._fold = fold or self._latest
+        self._fold, self._partition_by = fold or self._latest, partition_by
         self._folder = PartFolder(spark, path)
 
     def upsert(self, rows: DataFrame, load: int) -> None:
@@ -63,17 +68,17 @@ class KeyedTable:
         last = self.last_load()
         return last is not None and load <= last
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` may only test key columns; it is applied before folding."""
-        return self._folded(self._parts(), where)
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The current rows."""
+        return self._folded(self._parts(), partitions)
 
     def rows_of(self, load: int) -> DataFrame:
         """The rows that the latest load brought."""
         return self._scan([_Part(load, load)]).drop("_load")
 
-    def rows_before(self, load: int) -> DataFrame:
+    def rows_before(self, load: int, partitions: Partitions = None) -> DataFrame:
         """The rows of the loads before the latest, not folded, so that a key may be repeated."""
-        return self._scan(self._parts(before=load)).drop("_load")
+        return self._scan(self._parts(before=load), partitions).drop("_load")
 
     def superseded(self) -> list[str]:
         """Folders that have been merged into others.
@@ -96,15 +101,19 @@ class KeyedTable:
                 current.append(part)
         return current
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _scan(self, parts: list[_Part], partitions: Partitions = None) -> DataFrame:
         stored = StructType([*self._schema, StructField("_load", LongType())])
-        if not parts:
+        names = [each.name for each in parts]
+        if partitions is not None:
+            wanted = (f"{name}/partition={value}" for name in names for value in partitions)
+            names = list(filter(self._folder.has, wanted))
+        if not names:
             return empty_table(self._spark, stored)
-        paths = (self._folder.part(each.name) for each in parts)
-        return self._spark.read.schema(stored).parquet(*paths)
+        reader = self._spark.read.schema(stored).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder.part, names))
 
-    def _folded(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
-        rows = self._scan(parts) if where is None else self._scan(parts).where(where)
+    def _folded(self, parts: list[_Part], partitions: Partitions = None) -> DataFrame:
+        rows = self._scan(parts, partitions)
         return (self._fold(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +123,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         load = F.lit(part.last).cast("long").alias("_load")
-        self._folder.add(rows.select(*self._schema.names, load), part.name)
+        rows, layout = rows.select(*self._schema.names, load), {}
+        if self._partition_by:
+            labelled = rows.withColumn("partition", F.col(self._partition_by))
+            rows, layout = labelled.hint("rebalance", "partition"), {"partitionBy": "partition"}
+        self._folder.add(rows, part.name, **layout)
 
     def _merge_parts(self, before: int) -> None:
         parts = self._parts(before)

@@ -1,19 +1,16 @@
 """Reading only the hours of a stored table that a batch touches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotally.functions.times import HOUR_SECONDS
 
 
 def with_hour(windows: DataFrame) -> DataFrame:
-    """Add the ``hour`` of ``window_start`` as a plain number, for which Parquet has statistics."""
+    """Add the ``hour`` of ``window_start`` as a plain number, which can name a folder."""
     return windows.withColumn("hour", F.floor(F.unix_seconds("window_start") / HOUR_SECONDS))
 
 
-def in_hours_of(batch: DataFrame) -> Column:
-    """A filter for the hours that occur in the batch; a year has fewer than 9,000 of them.
-
-    As literals they reach the Parquet scan, which skips the rest of the table's history.
-    """
-    return F.col("hour").isin(batch.agg(F.collect_set("hour")).first()[0])
+def hours_of(batch: DataFrame) -> list[int]:
+    """The hours that occur in the batch; a year has fewer than 9,000 of them."""
+    return batch.agg(F.collect_set("hour")).first()[0]

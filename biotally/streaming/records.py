@@ -17,6 +17,7 @@ from biotally.operators.deliveries import (
 from biotally.operators.ingest import decode_messages, with_record_id
 from biotally.sinks.keyed_table import KeyedTable
 from biotally.sources.parquet import read_table
+from biotally.storage import Scratch
 from biotally.streaming.runner import append_to_parquet, for_each_batch
 
 KEPT, WITHOUT_ID = "kept", "without_id"
@@ -51,21 +52,17 @@ def deduplicate_records(
 ) -> StreamingQuery:
     """Append the first delivery of each record to ``output=kept``, however late the next comes.
 
-    Messages without an id go to ``output=without_id``. They are keyed by their place in the log,
-    which lets one pass and one commit serve both outputs.
+    Messages without an id go to ``output=without_id`` in the same commit. They take a branch of
+    their own, so the state is one entry per distinct id.
     """
-    no_id = F.col("record_id").isNull()
-    keys = [*RECORD_KEY, "place"]
     identified = with_record_id(decode_messages(messages)).select(
-        *RECORD_KEY,
-        F.when(no_id, F.concat_ws("/", "partition_id", "message_id")).alias("place"),
-        "partition_id",
-        "message_id",
-        "timestamp",
-        "value",
+        *RECORD_KEY, "partition_id", "message_id", "timestamp", "value"
+    )
+    no_id = F.col("record_id").isNull()
+    firsts = _drop_local_repeats(identified.where(~no_id), RECORD_KEY).dropDuplicates(RECORD_KEY)
+    routed = firsts.unionByName(identified.where(no_id)).withColumn(
+        "output", F.when(no_id, WITHOUT_ID).otherwise(KEPT)
     )
-    firsts = _drop_local_repeats(identified, keys).dropDuplicates(keys).drop("place")
-    routed = firsts.withColumn("output", F.when(no_id, WITHOUT_ID).otherwise(KEPT))
     return append_to_parquet(routed, path, checkpoint, trigger, partition_by=["output"])
 
 
@@ -80,19 +77,20 @@ def follow_record_states(
 ) -> KeyedTable:
     """Keep a table in ``folder`` with the latest version of every provider record.
 
-    The table itself is the only state. Each batch is merged in several loads, so a stop in the
-    middle of a large backlog loses only the load in progress.
+    The table itself is the only state. Each batch is read once and reduced to one row per record.
+    Those are merged in several loads, so a stop repeats only the load in progress.
     """
     spark, path = messages.sparkSession, f"{folder}/table"
     table = KeyedTable(spark, path, RECORD_STATE_SCHEMA, RECORD_KEY, fold_record_states)
-    share_of_message = F.pmod(F.hash("message_id"), F.lit(_LOADS_PER_BATCH))
+    share_of_record = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(_LOADS_PER_BATCH))
 
     def merge(batch: DataFrame, number: int) -> None:
-        for share in range(_LOADS_PER_BATCH):
-            load = number * _LOADS_PER_BATCH + share
-            if not table.has_load(load):
-                versions = record_versions(batch.where(share_of_message == share))
-                table.upsert(fold_record_states(versions), load)
+        with Scratch(batch.sparkSession) as scratch:
+            states = scratch.store(fold_record_states(record_versions(batch)))
+            for share in range(_LOADS_PER_BATCH):
+                load = number * _LOADS_PER_BATCH + share
+                if not table.has_load(load):
+                    table.upsert(states.where(share_of_record == share), load)
 
     for_each_batch(messages, merge, f"{folder}/checkpoint", trigger)
     return table

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biotally.functions.counters import TICKS
 from biotally.functions.measures import sums
 from biotally.operators.cpu_counters import span_delta, tick_spans, valid_samples
 from biotally.operators.ingest import payload_bytes
 from biotally.operators.selection import tumble
 from biotally.sinks.keyed_table import KeyedTable
-from biotally.streaming.hours import in_hours_of, with_hour
+from biotally.streaming.hours import hours_of, with_hour
 from biotally.streaming.runner import for_each_batch
 
 _PART_KEY = ["hour", "window_start", "host"]
@@ -30,9 +31,7 @@ def _window_parts(messages: DataFrame, counters: DataFrame) -> DataFrame:
 
 
 def _fleet_view(parts: DataFrame) -> DataFrame:
-    idle, total = (
-        F.sum(span_delta(name).cast("decimal(19,0)")).cast("double") for name in ("idle", "total")
-    )
+    idle, total = (F.sum(span_delta(name).cast(TICKS)).cast("double") for name in ("idle", "total"))
     return parts.groupBy("window_start").agg(
         *sums("message_count", "payload_bytes"),
         F.count(span_delta("total")).alias("host_count"),
@@ -50,14 +49,14 @@ def follow_traffic_and_load(
     """
     spark = messages.sparkSession
     changes = _window_parts(messages, counters)
-    parts = KeyedTable(spark, f"{folder}/parts", changes.schema, _PART_KEY)
+    parts = KeyedTable(spark, f"{folder}/parts", changes.schema, _PART_KEY, partition_by="hour")
     view = KeyedTable(spark, f"{folder}/table", _fleet_view(changes).schema, ["window_start"])
 
     def refresh(batch: DataFrame, number: int) -> None:
-        parts.upsert(batch.sortWithinPartitions("hour"), number)
+        parts.upsert(batch, number)
         changed = parts.rows_of(number)
         windows = changed.select("window_start").distinct()
-        totals = _fleet_view(parts.read(in_hours_of(changed)))
+        totals = _fleet_view(parts.read(hours_of(changed)))
         view.upsert(totals.join(windows, "window_start", "left_semi"), number)
 
     for_each_batch(changes, refresh, f"{folder}/checkpoint", trigger)

@@ -9,7 +9,7 @@ from biotally.operators.selection import keep_named, keep_sourced, tumble
 from biotally.operators.window_reports import KINGDOM_RECORDS
 from biotally.schemas import WIDE_COUNTS
 from biotally.sinks.keyed_table import KeyedTable
-from biotally.streaming.hours import in_hours_of, with_hour
+from biotally.streaming.hours import hours_of, with_hour
 from biotally.streaming.runner import for_each_batch
 
 _GROUP = ["window_start", "source"]
@@ -54,7 +54,9 @@ class StoredWindowReport:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._names = KeyedTable(spark, f"{folder}/names", _NAMES_SCHEMA, _NAME_KEY, _add_names)
+        self._names = KeyedTable(
+            spark, f"{folder}/names", _NAMES_SCHEMA, _NAME_KEY, _add_names, partition_by="hour"
+        )
         self._report = KeyedTable(spark, f"{folder}/table", _REPORT_SCHEMA, _GROUP, _add_reports)
 
     def seed(self, history: DataFrame) -> None:
@@ -66,12 +68,12 @@ class StoredWindowReport:
         if self._report.has_load(load):
             return
         tallies = with_hour(tumble(keep_sourced(occurrences))).groupBy(*_NAME_KEY)
-        self._names.upsert(tallies.agg(*record_tallies()).sortWithinPartitions("hour"), load)
+        self._names.upsert(tallies.agg(*record_tallies()), load)
 
         brought = self._names.rows_of(load)
         new_names = keep_named(brought)
         if self._report.last_load() is not None:
-            known = self._names.rows_before(load).where(in_hours_of(brought))
+            known = self._names.rows_before(load, hours_of(brought))
             new_names = new_names.join(known, _NAME_KEY, "left_anti")
         additions = (
             brought.select(*_GROUP, *_TALLIES, F.lit(0).alias("unique_species"))

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from biotally import storage
+from biotally.operators.graphs import connected_components, follow_chains
 from biotally.sinks.keyed_table import KeyedTable
 from biotally.storage import materialize, shared_folder
 from tests.helpers import frame, rows
@@ -41,7 +43,6 @@ def test_the_latest_load_wins_and_a_repeated_one_is_ignored(spark, tmp_path):
     table.upsert(frame(spark, [("b", None), ("c", 2), (None, 2)], PAIRS), 10)
     table.upsert(frame(spark, [("a", 99)], PAIRS), 10)
     assert rows(table.read()) == [(None, 2), ("a", 1), ("b", None), ("c", 2)]
-    assert rows(table.read(F.col("key") == "b")) == [("b", None)]
 
 
 def test_a_failed_load_leaves_no_trace(spark, tmp_path):
@@ -80,3 +81,29 @@ def test_the_latest_row_still_wins_after_many_merges(spark, tmp_path):
         expected |= changed
     assert dict(rows(table.read())) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
+
+
+def test_a_partitioned_table_folds_only_the_partitions_asked_for(spark, tmp_path):
+    schema = "hour long, value long"
+    table = KeyedTable(spark, str(tmp_path), schema, ["hour"], merge_every=2, partition_by="hour")
+    for load in range(3):
+        table.upsert(frame(spark, [(-1, load), (load, load)], schema), load)
+    assert rows(table.read([-1, 1, 9])) == [(-1, 2), (1, 1)]
+    assert (rows(table.read([])), table.read().count()) == ([], 4)
+
+
+def test_scratch_tables_go_when_released_and_nothing_else_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda session: str(tmp_path))
+    (tmp_path / "mine").mkdir()
+    with storage.Scratch(spark) as scratch:
+        first, second = scratch.store(spark.range(1)), scratch.store(spark.range(2))
+        scratch.release(first)
+        assert (len(list(tmp_path.iterdir())), second.count()) == (2, 2)
+    assert [path.name for path in tmp_path.iterdir()] == ["mine"]
+
+
+def test_graph_passes_leave_only_their_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda session: str(tmp_path))
+    chain = spark.range(20).select("id", F.col("id") + 1)
+    assert (connected_components(chain.toDF("a", "b")).count(), follow_chains(chain).count()) == (21, 20)
+    assert len(list(tmp_path.iterdir())) == 2

@@ -183,6 +183,13 @@ def test_replayed_rows_can_be_landed_again(spark, tmp_path):
     assert rows(read_occurrences(spark, f"{tmp_path}/again")) == ordered(landed)
 
 
+def test_a_second_replay_returns_only_its_own_messages(spark, tmp_path):
+    add_rows(spark, tmp_path, "occurrences", [("gbif", at(0), "fungi", "a")])
+    for _ in range(2):
+        assert JOBS["replay_occurrences"](spark, str(tmp_path), f"{tmp_path}/out").count() == 1
+    assert FileTopics(f"{tmp_path}/out/replayed_topics").read(spark).count() == 2
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add messages to the log in ``tmp_path``, run a job on it and return the job's rows."""
@@ -244,6 +251,40 @@ def test_record_ids_are_remembered_across_restarts(spark, tmp_path, deliver):
     assert rows(aside.select("message_id", "value")) == [(3, b"{}"), (4, b"{}"), (7, None)]
 
 
+def test_only_distinct_ids_take_up_state(spark, tmp_path, deliver):
+    values = [{"key": 1}, {"key": 2}, {"key": 1}, *[{}, None] * 10]
+    deliver("stream_dedup_records", *(message(number, each) for number, each in enumerate(values)))
+    state = spark.read.load(f"{tmp_path}/out/unique_records/checkpoint", "statestore")
+    assert rows(state.select("key.*")) == [("gbif", "1"), ("gbif", "2")]
+
+
+def test_record_states_read_a_batch_once_for_both_loads(spark, tmp_path):
+    add_rows(spark, tmp_path, "feed_messages", [message(n, {"key": n, "species": "a"}) for n in range(9)])
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    sent = Tables(spark, str(tmp_path)).stream("feed_messages")
+    table = records.follow_record_states(sent.mapInArrow(counted, sent.schema), f"{tmp_path}/out")
+    assert (reads.value, table.last_load(), table.read().count()) == (9, 1, 9)
+
+
+def test_a_merge_opens_only_the_stored_names_of_its_own_hours(spark, tmp_path):
+    def landed(*seconds):
+        return frame(spark, [("gbif", at(each), None, "a") for each in seconds], schemas.OCCURRENCES)
+
+    report = StoredWindowReport(spark, str(tmp_path))
+    report.seed(landed(0, 7_200))
+    earlier_hour, _ = sorted(tmp_path.glob("names/*/*/*.parquet"))
+    earlier_hour.write_text("made-up garbage")
+    report.merge(landed(7_200), 0)
+    found = report.read().select("window_start", "unique_species", "total_records")
+    assert rows(found) == [(at(0), 1, 1), (at(7_200), 1, 2)]
+
+
 def test_every_record_of_the_log_is_kept_as_one_of_its_deliveries(spark, data_dir):
     deliveries = defaultdict(set)
     for number, topic, _, instant, value in rows(Tables(spark, data_dir).read("feed_messages")):
