@@ -180,7 +180,7 @@ def consistency_audit(files: DataFrame) -> DataFrame:
     }
     differences = (
         csv_rows(wanted.select("site", "file_name", "content"), WIDE_COLUMNS)
-        .where(F.col("complete") & _all_match(WIDE_COUNTS, r"\d{1,15}"))
+        .where(_all_match(WIDE_COUNTS, r"\d{1,15}"))
         .dropna(subset=WIDE_COLUMNS)
         .withColumn("feed", F.coalesce(exported_feed, "source"))
         .groupBy("site", "feed", *WIDE_COLUMNS)

@@ -6,5 +6,6 @@ SELECT site, window_start, window_end, source,
     CAST(fungi AS BIGINT) AS fungi_records, CAST(names AS BIGINT) AS unique_species,
     CAST(total AS BIGINT) AS total_records
 FROM {{wide_lines('(\d{1,18},){5}')}}
-WHERE source <> ''
+WHERE complete
+    AND source <> ''
     AND regexp_full_match(window_start || ',' || window_end || ',', '(([01]\d|2[0-3]):[0-5]\d,){2}')

@@ -1,5 +1,5 @@
 WITH chosen AS (SELECT * FROM report_files WHERE folder = 'final'),
-good AS {{wide_lines('(\d{1,15},){5}')}},
+good AS (SELECT * EXCLUDE (complete) FROM {{wide_lines('(\d{1,15},){5}')}}),
 combined AS (
     SELECT * REPLACE (source || '_table.csv' AS file_name)
     FROM good WHERE file_name = 'per_source_window_counts.csv'
