@@ -23,7 +23,7 @@ def _centroid(points: np.ndarray) -> np.ndarray:
 
 
 def _split_evenly(points: np.ndarray, count: int, generator: np.random.Generator) -> np.ndarray:
-    """The centroids of at most ``count`` clusters of equal size, from 2-means splits cut by rank."""
+    """The centroids of at most ``count`` equal clusters, from 2-means splits cut by rank."""
     if count == 1 or (points == points[0]).all():
         return _centroid(points)[None]
     cut = len(points) * (count // 2) // count
@@ -104,7 +104,7 @@ def nearest_centroids(
 def boundary_lists(
     nearest: np.ndarray, distances: np.ndarray, centroids: np.ndarray, ratio: float, replicas: int
 ) -> np.ndarray:
-    """Which of its nearest centroids each point is filed under: the first, and those almost as near.
+    """Which of its nearest centroids a point is filed under: the first, and those about as near.
 
     One is passed over if it lies closer to a chosen centroid than to the point, since queries that
     reach it tend to reach the chosen one too.

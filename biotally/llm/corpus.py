@@ -35,7 +35,7 @@ def digest(text: Column) -> Column:
 
 
 def whole_row() -> Column:
-    """All columns as the one struct ``row``, where their names cannot clash with working columns."""
+    """All columns as the one struct ``row``, where their names cannot clash with others."""
     return F.struct("*").alias("row")
 
 

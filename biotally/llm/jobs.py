@@ -67,12 +67,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(read(spark, data_dir).select("doc_id", "text"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     docs = read(spark, data_dir)
     pieces = packing.pack_documents(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +138,5 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of exact and near copies that each document is in, and whether it is the one kept."""
+    """Each document's class of exact and near copies, and whether it is the one kept."""
     return near_duplicates.near_duplicate_classes(read(spark, data_dir)).drop("doc")

@@ -56,10 +56,10 @@ def _sign(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """The vectors that can reach the threshold, with their ``total`` weight and their ``bands``."""
     count = similarity.bands * similarity.band_size
 
-    def keys(node: int, shingles: np.ndarray, weights: np.ndarray, private: float) -> np.ndarray:
-        # One element stands for all private shingles; that changes no similarity.
+    def keys(own: int, shingles: np.ndarray, weights: np.ndarray, private: float) -> np.ndarray:
+        # The text's own hash stands for all its private shingles; that changes no similarity.
         if private > 0:
-            shingles, weights = np.append(shingles, node), np.append(weights, private)
+            shingles, weights = np.append(shingles, own), np.append(weights, private)
         return band_keys(draw_samples(shingles, weights, count, similarity.seed), similarity.bands)
 
     @F.pandas_udf("array<long>")
@@ -91,7 +91,7 @@ def _followers(signed: DataFrame) -> DataFrame:
 
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Link the ``active`` nodes of a tile to the similar nodes of other classes that share a band."""
+    """Link the ``active`` nodes of a tile to similar nodes of other classes that share a band."""
     shingles, weights, bands = (
         tile[name].combine_chunks() for name in ("shingles", "weights", "bands")
     )
@@ -204,7 +204,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         count, size = texts.select(F.count("*"), F.sum("bytes")).first()
         postings = scratch.store(shared_postings(texts, size or 0, similarity.shingle_words))
         scratch.release(texts)
-        signed = scratch.store(_sign(tfidf_vectors(postings, count).join(nodes, "node"), similarity))
+        vectors = tfidf_vectors(postings, count).join(nodes, "node")
+        signed = scratch.store(_sign(vectors, similarity))
         scratch.release(postings)
 
         labels = nodes.join(_components(signed, similarity.threshold, scratch), "node", "left")

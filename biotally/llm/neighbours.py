@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotally.llm import centroids
-from biotally.storage import Scratch, empty_table, materialize
+from biotally.storage import empty_table, materialize
 
 logger = logging.getLogger(__name__)
 
 # The centroids are broadcast, and have at most this many components in all.
 MAX_CENTROID_VALUES = 2**22
 
+# A narrower walk on the graph gets stuck too often.
+_MIN_BEAM = 16
+
 # A tile scores a block of about so many queries against about so many vectors of one list.
 _BLOCK_QUERIES = 256
 _BLOCK_VECTORS = 1024
@@ -221,11 +224,12 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     wanted = min(math.isqrt(count), max(MAX_CENTROID_VALUES // dimension, 1))
     fitted = centroids.balanced_centroids(_as_points(sample, longest), wanted, settings.seed)
     graph = vectors.sparkSession.sparkContext.broadcast((fitted, centroids.link_centroids(fitted)))
+    beam = max(_MIN_BEAM, 4 * settings.replicas)
 
     @F.arrow_udf("array<int>")
     def lists(embeddings: pa.Array) -> pa.Array:
         points = _as_points(_matrix(embeddings), longest)
-        nearest, distances = centroids.nearest_centroids(points, *graph.value, 4 * settings.replicas)
+        nearest, distances = centroids.nearest_centroids(points, *graph.value, beam)
         chosen = centroids.boundary_lists(
             nearest, distances, graph.value[0], settings.boundary_ratio, settings.replicas
         )
@@ -237,14 +241,15 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     for home, size in homes.groupBy("home").count().collect():
         sizes[home] = size
     some = slice(settings.calibration_queries)
-    return _calibrate(VectorIndex(entries, dimension, graph, sizes), (ids[some], sample[some]), settings)
+    index = VectorIndex(entries, dimension, graph, sizes)
+    return _calibrate(index, (ids[some], sample[some]), settings)
 
 
 def _probed_lists(index: VectorIndex, k: int) -> Column:
     """The lists within the ratio, and as many more as it takes to hold ``k`` other ids."""
     graph, sizes, ratio = index.graph, index.sizes, index.ratio
     surely_enough = int(np.searchsorted(np.sort(sizes).cumsum(), k, side="right")) + 1
-    beam = max(index.beam, surely_enough, 16)
+    beam = max(index.beam, surely_enough, _MIN_BEAM)
 
     @F.arrow_udf("array<int>")
     def lists(embeddings: pa.Array) -> pa.Array:
@@ -270,7 +275,7 @@ def _blocks_by_list(rows: DataFrame, size: int, name: str) -> DataFrame:
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
-    """For each query the ``k`` best ids found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
+    """Each query's ``k`` best ids found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     ``queries`` has the columns of the indexed table, and the same rows take no part. The score is
     the inner product in double precision, and ties go to the smaller id. A query never finds its

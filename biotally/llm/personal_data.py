@@ -14,13 +14,15 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from biotally.llm.corpus import decodable_text, row_identity, unpack_row, with_rows
 from biotally.storage import Scratch, materialize
 
 
 def _is_address(text: str) -> bool:
-    return all(len(part := digits.lstrip("0")) < 4 and int(part or 0) < 256 for digits in text.split("."))
+    parts = (digits.lstrip("0") for digits in text.split("."))
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def _is_card(text: str) -> bool:
@@ -52,7 +54,17 @@ _MIN_CANDIDATE_CHARS = 5
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARS = 60
 
-_MENTIONS = "array<struct<start: int, end: int, kind: string, entity: string, patterns: array<string>>>"
+_MENTIONS = pa.list_(
+    pa.struct(
+        {
+            "start": pa.int32(),
+            "end": pa.int32(),
+            "kind": pa.string(),
+            "entity": pa.string(),
+            "patterns": pa.list_(pa.string()),
+        }
+    )
+)
 
 
 @dataclass(frozen=True)
@@ -78,7 +90,7 @@ def _well_formed(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The contexts of a span within its line: one or two words before, one on each side, two after."""
+    """A span's contexts in its line: one or two words before, one on each side, two after."""
     head = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
     tail = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
     before, after = _CONTEXT_WORD.findall(head.lower()), _CONTEXT_WORD.findall(tail.lower())
@@ -104,11 +116,9 @@ def _mentions(text: str) -> list[tuple]:
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    layout = docs.sparkSession.range(0).select(F.lit(None).cast(_MENTIONS)).toArrow().schema[0].type
-
-    @F.arrow_udf(_MENTIONS)
+    @F.arrow_udf(from_arrow_type(_MENTIONS))
     def mentions(texts: pa.Array) -> pa.Array:
-        return pa.array([_mentions(text.as_py()) for text in texts], layout)
+        return pa.array([_mentions(text.as_py()) for text in texts], _MENTIONS)
 
     # A text without a digit or an @ holds no identifier, and need not be sent to Python.
     text = F.when(F.col("text").rlike("[0-9@]"), decodable_text()).otherwise("")
@@ -129,7 +139,7 @@ def _most_confident(scored: DataFrame, key: str) -> DataFrame:
 def score_entities(
     edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, scratch: Scratch
 ) -> DataFrame:
-    """The ``kind`` and ``confidence`` of each ``entity`` that is a seed or fits a confident pattern.
+    """The ``kind`` and ``confidence`` of each ``entity`` that is a seed or fits a good pattern.
 
     ``edges`` says which ``entity`` was seen in which ``pattern``; ``seeds`` has ``entity`` and
     ``kind``. An edge counts once however many documents repeat it. A seed's confidence is 1, and
@@ -143,7 +153,8 @@ def score_entities(
         .where(_lower_bound(reach, reach, bootstrap.caution) >= bootstrap.confidence)
     )
     edges = scratch.store(edges.join(reaches.hint("rebalance"), "pattern"))
-    known = seeds = scratch.store(_most_confident(seeds.withColumn("confidence", F.lit(1.0)), "entity"))
+    certain = seeds.withColumn("confidence", F.lit(1.0))
+    known = seeds = scratch.store(_most_confident(certain, "entity"))
     # Summed as decimals, the confidences do not depend on the order of rows.
     support = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
     total = known.select(support).first()[0]
@@ -167,9 +178,9 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per row of ``docs``, with its ``doc_id``, its ``spans`` and its identity ``doc``.
 
-    A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence``, and
-    says whether it was ``learned`` rather than well-formed. Spans come in order of start. Those of
-    different ``FORMATS`` may overlap; a learned one overlaps no other. ``seeds`` may add known
+    A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence``,
+    and says whether it was ``learned`` rather than well-formed. Spans come in order of start. Those
+    of different ``FORMATS`` may overlap; a learned one overlaps no other. ``seeds`` may add known
     identifiers of any kind, as columns ``entity`` and ``kind``; case does not matter.
 
     A null or empty text has no spans, and repeated rows each get theirs. Between kinds of equal
@@ -219,4 +230,5 @@ def redact_personal_data(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     text, has_spans = F.col("row.text"), F.size("spans") > 0
     cleaned = redacted(F.when(has_spans, F.make_valid_utf8(text)).otherwise(""), "spans")
-    return unpack_row(with_rows(found, docs, found), text=F.when(has_spans, cleaned).otherwise(text))
+    rows = with_rows(found, docs, found)
+    return unpack_row(rows, text=F.when(has_spans, cleaned).otherwise(text))

@@ -4,7 +4,7 @@ Only ``with_ledger`` reads texts. Policies and ablations read the ledger, so try
 rules on a corpus costs a scan of a few integers per document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -70,7 +70,7 @@ _WINDOW = 3
 _POSITION_BITS = 2**31 - 1
 
 
-def _equal_to_a_neighbour(ordered: Column, value) -> Column:
+def _equal_to_a_neighbour(ordered: Column, value: Callable[[Column], Column]) -> Column:
     """The entries of a sorted array whose ``value`` is that of the entry before or after."""
 
     def repeated(entry: Column, index: Column) -> Column:

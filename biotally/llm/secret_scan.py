@@ -41,7 +41,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     Offsets count code points, and ``before`` and ``after`` are the text next to it in its line.
     ``path`` names the column that says where a document came from.
     """
-    text, gaps, index = whole_text(), F.col("gaps"), F.col("index")
+    text = whole_text()
     origin = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
     matched = evaluate_once(
         docs.select("doc_id", origin, "text"),
@@ -135,25 +135,26 @@ class Vocabulary:
         def share(pattern: str) -> Column:
             return F.try_divide(F.regexp_count("candidate", F.lit(pattern)), length)
 
-        path, neighbours = _odds(_words("path"), self.path_cues), _neighbours()
-        values = [
-            length,
-            share("[0-9]"),
-            share("[A-Z]"),
-            share("[^A-Za-z0-9]"),
-            share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
-            share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
-            share(r"(.)(?=\1)"),
-            share("(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
-            F.try_divide(self._covered_letters(), length),
-            F.array_min(path),
-            F.array_max(path),
-            F.get(_odds(_words_before(), self.neighbour_cues), 0),
-            F.array_min(_odds(neighbours, self.neighbour_cues)),
-            F.array_max(_odds(neighbours, self.neighbour_cues)),
-            F.col("before").rlike(r"""[:=] ?["']?\z"""),
-        ]
-        return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))
+        path = _odds(_words("path"), self.path_cues)
+        neighbours = _odds(_neighbours(), self.neighbour_cues)
+        named = {
+            "length": length,
+            "digits": share("[0-9]"),
+            "capitals": share("[A-Z]"),
+            "punctuation": share("[^A-Za-z0-9]"),
+            "changes of case": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
+            "changes between letter and digit": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
+            "doubled characters": share(r"(.)(?=\1)"),
+            "vowels after consonants": share("(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
+            "dictionary coverage": F.try_divide(self._covered_letters(), length),
+            "most harmless word of the path": F.array_min(path),
+            "most suspect word of the path": F.array_max(path),
+            "word before": F.get(_odds(_words_before(), self.neighbour_cues), 0),
+            "most harmless neighbour": F.array_min(neighbours),
+            "most suspect neighbour": F.array_max(neighbours),
+            "assigned": F.col("before").rlike(r"""[:=] ?["']?\z"""),
+        }
+        return F.array(*(F.coalesce(each.cast("double"), F.lit(0.0)) for each in named.values()))
 
 
 def _cues(labelled: DataFrame, words: Column) -> dict[str, float]:
@@ -194,8 +195,7 @@ class SecretModel:
 
     def judge(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the share of trees that see a secret, and the verdict ``is_secret``."""
-        votes = {f"vote_{index}": F.expr(tree) for index, tree in enumerate(self.trees)}
-        score = sum(votes.values()) / len(self.trees)
+        score = sum(map(F.expr, self.trees)) / len(self.trees)
         return (
             evaluate_once(candidates, {"features": self.vocabulary.features()})
             .withColumn("score", score)
@@ -233,10 +233,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Every candidate in the texts with the model's ``score`` and its verdict ``is_secret``.
 
-    A finding has ``doc_id``, ``path``, ``start`` and ``end``. Its ``sha256`` stands for its text, so
-    the report does not spread the secrets. A null or empty text has no findings, a null path gives
-    no cue, repeated rows each report theirs, and a score equal to the threshold is a secret.
+    A finding has ``doc_id``, ``path``, ``start`` and ``end``. Its ``sha256`` stands for its text,
+    so the report does not spread the secrets. A null or empty text has no findings, a null path
+    gives no cue, repeated rows each report theirs, and a score equal to the threshold is a secret.
     """
-    return model.judge(find_candidates(docs, path), threshold).select(
-        "doc_id", "path", "start", "end", F.sha2("candidate", 256).alias("sha256"), "score", "is_secret"
-    )
+    judged = model.judge(find_candidates(docs, path), threshold)
+    fingerprint = F.sha2("candidate", 256).alias("sha256")
+    return judged.select("doc_id", "path", "start", "end", fingerprint, "score", "is_secret")

@@ -95,5 +95,5 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write ``shuffle_into_shards`` to a new table with a folder per shard and files in slot order."""
+    """Write ``shuffle_into_shards`` to a new table with a folder per shard, each file by slot."""
     write_parquet(placed.sortWithinPartitions("shard", "slot"), path, partitionBy="shard")

@@ -29,7 +29,8 @@ WITH docs AS MATERIALIZED (
 ), repeats AS (
     SELECT *, count(three) OVER (PARTITION BY number, three) > 1 AS repeated FROM windows
 ), coverage AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY number ORDER BY place ROWS 2 PRECEDING) AS covered
+    SELECT *,
+           bool_or(repeated) OVER (PARTITION BY number ORDER BY place ROWS 2 PRECEDING) AS covered
     FROM repeats
 ), by_word AS (
     SELECT number, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,

@@ -18,7 +18,7 @@ RULE_SCHEMA = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
 
 # Bytes of hosts and paths up to which the rules are sent to every task as a trie.
-MAX_TRIE_BYTES = 4 * 2**20
+MAX_TRIE_BYTES = 2 * 2**20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -42,7 +42,7 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     sizes = {"a": 800, "b": 10, "c": 100, "d": 90, "empty": 0}
     docs = documents(spark, [(1, "w " * size, name) for name, size in sizes.items()], SCHEMA)
     plan = mixing.plan_mix(docs, weights(spark, a=2, b=5, c=1, d=None, empty=1, absent=9))
-    # Of 1000 words b can give 30. Then c's third of the other 970 is too much too, and a has the rest.
+    # Of 1000 words b can give 30. A third of the other 970 is too much for c; a has the rest.
     targets = dict(rows(plan.select("source", "target")))
     assert targets == pytest.approx({"a": 670, "b": 30, "c": 300, "d": 0, "empty": 0})
 

@@ -56,14 +56,15 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     nearest, distances = centroids.nearest_centroids(
         points, fitted, centroids.link_centroids(fitted), beam=8
     )
-    assert (nearest[:, 0] == centroids.squared_distances(points, fitted).argmin(axis=1)).mean() > 0.98
+    truly_nearest = centroids.squared_distances(points, fitted).argmin(axis=1)
+    assert (nearest[:, 0] == truly_nearest).mean() > 0.98
     assert max(Counter(nearest[:, 0]).values()) < 2 * 30
     copies = centroids.boundary_lists(nearest, distances, fitted, 1.2, replicas=3).sum(axis=1)
     assert set(copies) == {1, 2, 3}
 
 
 def test_odd_rows_and_ties(spark):
-    usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (4, [-1.0, 0.0])] + [(3, [2.0, -1.0])] * 2
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     data = usable + list(enumerate(odd, 10)) + [(None, [9.0, 9.0])]
     vectors = with_clashing_columns(frame(spark, data, SCHEMA))

@@ -17,12 +17,13 @@ def plain_spans(text):
 
     def luhn(found):
         doubled = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
-        return sum(doubled[d] if at % 2 else d for at, d in enumerate(digits(found)[::-1])) % 10 == 0
+        total = sum(doubled[d] if at % 2 else d for at, d in enumerate(digits(found)[::-1]))
+        return 13 <= len(digits(found)) <= 19 and total % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (r"[0-9]([ -]?[0-9])+", luhn),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     return sorted(
@@ -35,7 +36,8 @@ def plain_spans(text):
 
 def test_well_formed_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(0)
-    pieces = [*"a_@.+- (😀٣0", "@b.c", "1.", "25", "255.", "0007.", "+1 555 01", "4111 1111 1111 1111"]
+    pieces = [*"a_@.+- (😀٣0", "@b.c", "1.", "25", "255.", "0007.", "+1 555 01"]
+    pieces.append("4111 1111 1111 1111")
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(1500)]
     found = personal_data.find_personal_data(documents(spark, list(enumerate(texts)))).collect()
     spans = {row.doc_id: [span[:3] for span in row.spans if not span.learned] for row in found}
@@ -69,7 +71,8 @@ def test_patterns_lead_from_seeds_to_new_formats_and_on_to_new_patterns(spark):
 
 def test_given_seeds_teach_a_new_kind(spark):
     numbers = [f"X{number:07}" for number in range(24)]
-    known = [(number, "passport") for number in numbers[:20]] + [(None, "passport"), ("v1.2.3", None)]
+    known = [(number, "passport") for number in numbers[:20]]
+    known += [(None, "passport"), ("v1.2.3", None)]
     seeds = frame(spark, known, "entity string, kind string")
     texts = [f"passport no. {number}" for number in numbers] + ["release v1.2.3"]
     assert learned(spark, texts, seeds=seeds) == dict.fromkeys(numbers, "passport")
@@ -86,7 +89,8 @@ def test_redaction_of_odd_rows(spark):
         (4, endless + "bo@example.org", endless + "<EMAIL>"),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
-    found = personal_data.redact_personal_data(docs, personal_data.find_personal_data(docs)).collect()
+    spans = personal_data.find_personal_data(docs)
+    found = personal_data.redact_personal_data(docs, spans).collect()
     assert ordered((row.doc_id, row.text) for row in found) == ordered(c[::2] for c in cases)
     assert_extra_columns_intact(found)
 

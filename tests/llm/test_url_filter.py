@@ -65,7 +65,8 @@ def test_random_rules_equal_a_scan_of_all_rules(spark, max_trie_bytes):
 
 
 def test_odd_rules(spark):
-    listed = [("A.org", None, "block"), ("a.org", "", "allow"), (None, "/", "allow"), ("b", "", None)]
+    listed = [("A.org", None, "block"), ("a.org", "", "allow")]
+    listed += [(None, "/", "allow"), ("b", "", None)]
     pages = frame(spark, [("http://a.org",), ("http://b/",)], "url string")
     judged = judge_urls(pages, frame(spark, listed, RULE_SCHEMA)).select("rule", "verdict")
     assert rows(judged) == [(None, "allow"), ("a.org", "block")]
