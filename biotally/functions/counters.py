@@ -26,9 +26,10 @@ def parse_counters(line: Column) -> Column:
 
     def summed(ticks: Column) -> Column:
         idle = F.get(ticks, _IDLE) + F.get(ticks, _IO_WAIT)
+        # Decimals are slow, and only needed where long integers overflow.
         total = F.coalesce(
-            F.aggregate(ticks, F.lit(0).cast("long"), lambda so_far, more: F.try_add(so_far, more)),
-            F.aggregate(ticks, F.lit(0).cast(TICKS), lambda so_far, more: (so_far + more).cast(TICKS)),
+            F.aggregate(ticks, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b)),
+            F.aggregate(ticks, F.lit(0).cast(TICKS), lambda a, b: (a + b).cast(TICKS)),
         )
         return F.when(idle.isNotNull(), F.struct(idle.alias("idle"), total.alias("total")))
 

@@ -61,7 +61,9 @@ def _with_long_numbers_quoted(text: Column) -> Column:
     return F.when(suspect, F.regexp_replace(text, _LONG_NUMBER, '$1"$2"')).otherwise(text)
 
 
-def _parse_whole(text: Column, data_type: str, key: str = "", single_quotes: bool = False) -> Column:
+def _parse_whole(
+    text: Column, data_type: str, key: str = "", single_quotes: bool = False
+) -> Column:
     """An array that starts with the value in ``text``; null unless all of it is JSON of that type.
 
     ``from_json`` ignores whatever follows the first value and may return half of a broken one. So
@@ -161,9 +163,9 @@ def parse_caseless(text: Column, keys: Sequence[str], wrapper: str) -> Column:
     """The values of some lower-case keys in a valid JSON object, however it spells them.
 
     The result has a struct of them for the ``outer`` level, and one for the ``inner`` object under
-    the exact key ``wrapper``. Of keys that differ only in case, the last counts. The text is lowered
-    and then parsed once, which is several times faster than searching its keys; so the values lose
-    most of their case, and are meant to be lowered too. A bare NaN is null.
+    the exact key ``wrapper``. Of keys that differ only in case, the last counts. The text is
+    lowered and then parsed once, which is several times faster than searching its keys; so the
+    values lose most of their case, and are meant to be lowered too. A bare NaN is null.
     """
     spelling = "".join(rf"(?:\x{{{ord(char):x}}}|\\u(?i:{ord(char):04x}))" for char in wrapper)
     marked = F.regexp_replace(text, rf'"{spelling}"(?=\s*+:\s*+\{{)', f'"{_WRAPPER_MARK}"')
@@ -177,8 +179,8 @@ def parse_caseless(text: Column, keys: Sequence[str], wrapper: str) -> Column:
     )
 
     def values(members: Column) -> Column:
-        found = {key: members[field] for key, field in fields.items()}
-        return F.struct(*(F.when(each != _BARE_NAN, each).alias(key) for key, each in found.items()))
+        found = ((key, members[field]) for key, field in fields.items())
+        return F.struct(*(F.when(value != _BARE_NAN, value).alias(key) for key, value in found))
 
     def levels(top: Column) -> Column:
         return F.struct(values(top).alias("outer"), values(top[_WRAPPER_FIELD]).alias("inner"))

@@ -21,7 +21,7 @@ _ROW_BITS = 33
 
 
 def with_partition_places(rows: DataFrame) -> DataFrame:
-    """Add each row's ``partition`` and its ``place`` there, from 0. Store the result to fix them."""
+    """Add each row's ``partition`` and its ``place`` there, from 0. Storing them fixes them."""
     place = F.monotonically_increasing_id() % 2**_ROW_BITS
     return rows.withColumns({"partition": F.spark_partition_id(), "place": place})
 

@@ -62,7 +62,7 @@ def export_csv(report: DataFrame, file: str, header: bool = True) -> None:
 
 
 def _write_named_files(rows: DataFrame, folder: str, header: bool) -> None:
-    """Replace a folder by subfolders ``file_name=<name>``, each with one CSV sorted by ``order``."""
+    """Replace a folder by subfolders ``file_name=<name>``, each with one CSV in ``order``."""
     ordered = rows.repartition("file_name").sortWithinPartitions("file_name", "order").drop("order")
     _writer(ordered, header).option("maxRecordsPerFile", 0).partitionBy("file_name").csv(folder)
 

@@ -58,7 +58,7 @@ def read_report_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_metric_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The samples of a folder that ``write_cpu_logs`` made, or of one with ``<host>_cpu.csv`` files.
+    """The samples of a folder that ``write_cpu_logs`` made, or that holds ``<host>_cpu.csv``.
 
     No log is passed over. It is an error if there is none, if the two layouts are mixed, or if a
     file's name starts with ``_`` or ``.``, which Spark refuses to read.

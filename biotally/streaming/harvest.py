@@ -53,7 +53,7 @@ def record_feed(
     pages: int = PAGES_PER_BATCH,
     pace: float = PACE_SECONDS,
 ) -> StreamingQuery:
-    """Follow a live feed: on every trigger an executor fetches ``pages`` and adds them to ``table``.
+    """Follow a live feed: on every trigger an executor fetches so many ``pages`` into ``table``.
 
     Their records are then published to ``topics``, if given. The last stored page says what to ask
     for next, so a restart goes on with the same run and no stored page is fetched twice. A trigger

@@ -221,12 +221,12 @@ def test_a_long_log_is_one_ordered_file_like_any_other(spark, tmp_path, settings
     assert rows(text_files.read_metric_logs(spark, str(tmp_path))) == ordered(series)
 
 
-@pytest.mark.parametrize("other", ["_edge_cpu.csv", ".dot_cpu.csv", "_cpu.csv", "file_name=b_cpu.csv"])
+@pytest.mark.parametrize("other", ["_edge", ".dot", "", "file_name=b"])
 def test_a_flat_folder_of_logs_is_read_whole_or_refused(spark, tmp_path, other):
     for name in ("a%b c_cpu.csv", "a_cpu.csv.bak"):
         (tmp_path / name).write_text("timestamp,cpu_percent\n2024-01-01 12:00:00,1.5\n")
     assert rows(text_files.read_metric_logs(spark, str(tmp_path))) == [("a%b c", at(0), 1.5)]
-    (tmp_path / other).touch()
+    (tmp_path / f"{other}_cpu.csv").touch()
     with pytest.raises(ValueError, match="Move each log file"):
         text_files.read_metric_logs(spark, str(tmp_path))
 

@@ -47,7 +47,8 @@ def test_every_result_is_published_as_the_same_json(spark):
 
 
 @pytest.mark.parametrize(
-    "source, layout", [("obis", '{"results": [%s, %s]}'), ("idigbio", '{"items":[{"data":%s},{"data": %s}]}')]
+    "source, layout",
+    [("obis", '{"results": [%s, %s]}'), ("idigbio", '{"items":[{"data":%s},{"data": %s}]}')],
 )
 def test_records_are_published_as_the_text_that_was_fetched(spark, source, layout):
     numbers = f'{{"a": NaN, "b": 1e400, "c": [12345678901234567.5, -0.10, {"9" * 5_000}]}}'

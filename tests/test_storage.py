@@ -105,5 +105,6 @@ def test_scratch_tables_go_when_released_and_nothing_else_does(spark, tmp_path,
 def test_graph_passes_leave_only_their_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "shared_folder", lambda session: str(tmp_path))
     chain = spark.range(20).select("id", F.col("id") + 1)
-    assert (connected_components(chain.toDF("a", "b")).count(), follow_chains(chain).count()) == (21, 20)
+    assert connected_components(chain.toDF("a", "b")).count() == 21
+    assert follow_chains(chain).count() == 20
     assert len(list(tmp_path.iterdir())) == 2

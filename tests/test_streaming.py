@@ -259,7 +259,8 @@ def test_only_distinct_ids_take_up_state(spark, tmp_path, deliver):
 
 
 def test_record_states_read_a_batch_once_for_both_loads(spark, tmp_path):
-    add_rows(spark, tmp_path, "feed_messages", [message(n, {"key": n, "species": "a"}) for n in range(9)])
+    log = [message(number, {"key": number, "species": "a"}) for number in range(9)]
+    add_rows(spark, tmp_path, "feed_messages", log)
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -274,7 +275,7 @@ def test_record_states_read_a_batch_once_for_both_loads(spark, tmp_path):
 
 def test_a_merge_opens_only_the_stored_names_of_its_own_hours(spark, tmp_path):
     def landed(*seconds):
-        return frame(spark, [("gbif", at(each), None, "a") for each in seconds], schemas.OCCURRENCES)
+        return frame(spark, [("gbif", at(s), None, "a") for s in seconds], schemas.OCCURRENCES)
 
     report = StoredWindowReport(spark, str(tmp_path))
     report.seed(landed(0, 7_200))

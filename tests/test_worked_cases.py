@@ -27,7 +27,7 @@ def log(host, *samples):
 
 def arrivals(source, counts):
     """So many rows in each of the consecutive two-minute windows from noon."""
-    return [(source, at(120 * n), None, None) for n, count in enumerate(counts) for _ in range(count)]
+    return [(source, at(120 * n), None, None) for n, k in enumerate(counts) for _ in range(k)]
 
 
 def named(source, second, names):
@@ -36,8 +36,9 @@ def named(source, second, names):
 
 def test_grid_cell_counts(expect):
     places = [(0, 0), (9.99, 9.99), (-0.5, -10), (90, 180), (91, 0), ("north", 0)]
+    fungus = {"kingdom": "Fungi", "species": "a"}
     sent = [
-        message(n, {"kingdom": "Fungi", "species": "a", "decimalLatitude": y, "decimalLongitude": x})
+        message(n, {**fungus, "decimalLatitude": y, "decimalLongitude": x})
         for n, (y, x) in enumerate(places)
     ]
     unidentified = message(9, {"decimalLatitude": 0, "decimalLongitude": 0})
@@ -70,7 +71,8 @@ def test_duplicate_observations(expect):
 
 
 def test_identification_changes(expect):
-    versions = [(500, "c", "fungi"), (0, "a", None), (9, "A", None), (300, "b", None), (300, "c", None)]
+    versions = [(500, "c", "fungi"), (0, "a", None), (9, "A", None)]
+    versions += [(300, "b", None), (300, "c", None)]
     sent = [
         message(number, {"key": 1, "species": name, "kingdom": kingdom}, seconds=second)
         for number, (second, name, kingdom) in enumerate(versions)
@@ -212,8 +214,12 @@ def test_late_message_profile(expect):
 
 
 def test_species_diversity(expect):
-    landed = named("gbif", 3_599, [*"aabc", None]) + named("gbif", 3_600, "aa") + named(None, 0, "a")
-    expected = [(at(0), "gbif", 4, 3, 1.0397207708, 0.625, 3.5), (at(3_600), "gbif", 2, 1, 0.0, 0.0, 1.0)]
+    landed = named("gbif", 3_599, [*"aabc", None]) + named("gbif", 3_600, "aa")
+    landed += named(None, 0, "a")
+    expected = [
+        (at(0), "gbif", 4, 3, 1.0397207708, 0.625, 3.5),
+        (at(3_600), "gbif", 2, 1, 0.0, 0.0, 1.0),
+    ]
     expect("species_diversity", expected, occurrences=landed)
 
 
@@ -239,7 +245,11 @@ def test_top_species(expect):
 
 def test_source_overlap(expect):
     landed, day = named("a", 0, "xyzz") + named("b", 0, "zw") + named("c", 0, "X"), date(2024, 1, 1)
-    expected = [(day, "a", "b", 3, 2, 1, 0.25), (day, "a", "c", 3, 1, 0, 0.0), (day, "b", "c", 2, 1, 0, 0.0)]
+    expected = [
+        (day, "a", "b", 3, 2, 1, 0.25),
+        (day, "a", "c", 3, 1, 0, 0.0),
+        (day, "b", "c", 2, 1, 0, 0.0),
+    ]
     expect("source_overlap", expected, occurrences=landed + named("c", 86_400, "x"))
 
 
