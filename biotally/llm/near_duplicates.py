@@ -187,9 +187,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     texts have it. A text with fewer words than a shingle is one shingle.
 
     In each class the row with the lowest ``doc_id`` is ``kept``, and that id is the ``class_id``.
-    Null ids come last, and a hash decides between equal ids. Equal texts always share a class, so
-    one of several repeated rows is kept. A text without words only matches equal texts, and null
-    equals empty.
+    Null ids come last, and a hash decides between equal ids; class ids are only as unique as the
+    ids are. Equal texts always share a class, so one of several repeated rows is kept. A text
+    without words only matches equal texts, and null equals empty.
     """
     with Scratch(docs.sparkSession) as scratch:
         text = decodable_text()

@@ -25,8 +25,8 @@ from biotally.storage import empty_table, materialize
 
 logger = logging.getLogger(__name__)
 
-# The centroids are broadcast, and have at most this many components in all.
-MAX_CENTROID_VALUES = 2**22
+# Each centroid rests on so many sampled vectors at least, which also bounds their broadcast.
+_SAMPLES_PER_CENTROID = 16
 
 # A narrower walk on the graph gets stuck too often.
 _MIN_BEAM = 16
@@ -221,7 +221,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     thinned = usable.sample(min(1.0, 2 * (sample_rows + 50) / count), settings.seed)
     drawn = thinned.orderBy(lot).limit(sample_rows).toArrow()
     ids, sample = _block(drawn.combine_chunks().to_batches()[0])
-    wanted = min(math.isqrt(count), max(MAX_CENTROID_VALUES // dimension, 1))
+    wanted = max(min(math.isqrt(count), len(sample) // _SAMPLES_PER_CENTROID), 1)
     fitted = centroids.balanced_centroids(_as_points(sample, longest), wanted, settings.seed)
     graph = vectors.sparkSession.sparkContext.broadcast((fitted, centroids.link_centroids(fitted)))
     beam = max(_MIN_BEAM, 4 * settings.replicas)
