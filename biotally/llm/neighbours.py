@@ -94,6 +94,13 @@ def _block(rows: pa.RecordBatch) -> Block:
     return rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
 
 
+def _draw(vectors: DataFrame, count: int, seed: int) -> Block | None:
+    """A random sample of at most so many vectors, if there are any."""
+    lot = F.xxhash64(F.lit(seed), "vec_id", "embedding")
+    drawn = vectors.orderBy(lot).limit(count).toArrow()
+    return _block(drawn.combine_chunks().to_batches()[0]) if len(drawn) else None
+
+
 def _as_points(vectors: np.ndarray, longest: float) -> np.ndarray:
     scaled = vectors / longest
     rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
@@ -217,10 +224,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     usable = usable.where(F.size("embedding") == dimension)
 
     sample_rows = max(settings.sample_values // dimension, 1)
-    lot = F.xxhash64(F.lit(settings.seed), "vec_id", "embedding")
     thinned = usable.sample(min(1.0, 2 * (sample_rows + 50) / count), settings.seed)
-    drawn = thinned.orderBy(lot).limit(sample_rows).toArrow()
-    ids, sample = _block(drawn.combine_chunks().to_batches()[0])
+    ids, sample = _draw(thinned, sample_rows, settings.seed)
     wanted = max(min(math.isqrt(count), len(sample) // _SAMPLES_PER_CENTROID), 1)
     fitted = centroids.balanced_centroids(_as_points(sample, longest), wanted, settings.seed)
     graph = vectors.sparkSession.sparkContext.broadcast((fitted, centroids.link_centroids(fitted)))
@@ -301,3 +306,19 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
         return _score_tiles(pairs, k)
 
     return _ranked(tiles.mapInArrow(score, _HITS), k)
+
+
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, k: int = 20, sample: int = 256, seed: int = 1
+) -> float | None:
+    """The share of their true ``k`` neighbours that a random ``sample`` of the queries find.
+
+    The truth comes from brute force over the whole index. ``None`` if there is nothing to find.
+    """
+    usable = _usable(queries).where(F.size("embedding") == index.dimension)
+    if (drawn := _draw(usable, sample, seed)) is None:
+        return None
+    found = search(index, usable.where(F.col("vec_id").isin(drawn[0].tolist())), k)
+    truth = _brute_force(index.entries, drawn, k).select("query_id", "vec_id")
+    compared = truth.join(found, truth.columns, "left")
+    return compared.select(F.try_divide(F.count("rank"), F.count("*"))).first()[0]

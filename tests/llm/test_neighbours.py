@@ -45,6 +45,8 @@ def test_recall_and_exact_scores(spark, shape, monkeypatch):
         recalled += len(set(found[query]) & set(truth[:20]))
     assert recalled / (150 * 20) >= 0.92
     assert index.entries.count() == 3000
+    if shape == "uneven lengths":
+        assert neighbours.measure_recall(index, queries) == pytest.approx(recalled / (150 * 20))
     if shape == "clusters":
         probed = queries.select(F.avg(F.size(neighbours._probed_lists(index, 20)))).first()[0]
         assert probed < len(index.sizes) / 10
