@@ -70,7 +70,7 @@ class Answer:
         if self.status is None or self.status >= 400:
             return None
         try:
-            document = json.loads(self.body or "")
+            document = json.loads(self.body or "", parse_int=str, parse_float=str)
         except (ValueError, RecursionError):
             return None
         if not isinstance(document, dict):
