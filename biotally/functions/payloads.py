@@ -23,23 +23,19 @@ _NEITHER_STRING_NOR_INTEGER = r'\A(?:true\z|false\z|-?\d++\.|[\[{"])'
 # No payload can contain this word, so none can imitate the frame that it is parsed in.
 _FRAME_WORD = uuid.uuid4().hex
 
-# Spark's parser refuses a number of over 1,000 digits. Group 2 is the next one outside a string.
-_LONG_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|[-+.\deE]{1,999}+(?![-+.\deE]))*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*+:)"
+# Group 2 is the next awkward value outside a string: NaN and the infinities, which only parse with
+# their capitals, or a number of 1,000 characters or more, which Spark's parser refuses.
+_AWKWARD_VALUE = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dNI-]++|[-+.\deE]{1,999}+(?![-+.\deEI]))*+)'
+    r"(NaN|-?Infinity|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*+:)"
 )
 
 # Escapes of A to O, of P to Z and of the Kelvin sign, each with the escape of its small letter.
 _ESCAPED_CAPITALS = {"004(?=[1-9a-f])": "006", "005(?=[0-9a])": "007", "212a": "006b"}
-
-# Bare words only parse with their capitals. After a backslash or a quote, nan is no bare word.
-_CASED_WORDS = {"nan": "NaN", "\\NaN": "\\nan", '"NaN': '"nan', "infinity": "Infinity"}
-
-# How the parser gives a bare NaN as text.
-_BARE_NAN = '"NaN"'
+_ESCAPED_SIGMA = json.dumps("Σ").strip('"')
 
 # Valid JSON never holds the first, and lowered JSON never has the second as a key.
-_WRAPPER_MARK, _WRAPPER_FIELD = "\x01", "WRAPPED"
+_WRAPPER_MARK, WRAPPED = "\x01", "WRAPPED RECORD"
 
 # No value but a tagged string begins with this character.
 _STRING_TAG = "~"
@@ -55,10 +51,17 @@ def _field_name(key: str) -> str:
     return "".join(f"^{char}" if char.isupper() or char == "^" else char for char in key)
 
 
-def _with_long_numbers_quoted(text: Column) -> Column:
+def _quote_awkward_values(text: Column) -> Column:
     """Values are read as text, so quotes change nothing but what the parser will take."""
-    suspect = (F.octet_length(text) > 1000) & text.rlike(r"\d{300}")
-    return F.when(suspect, F.regexp_replace(text, _LONG_NUMBER, '$1"$2"')).otherwise(text)
+    return F.regexp_replace(text, _AWKWARD_VALUE, '$1"$2"')
+
+
+def _may_hold_long_number(text: Column) -> Column:
+    return (F.octet_length(text) > 1000) & text.rlike(r"\d{300}")
+
+
+def _with_long_numbers_quoted(text: Column) -> Column:
+    return F.when(_may_hold_long_number(text), _quote_awkward_values(text)).otherwise(text)
 
 
 def _parse_whole(
@@ -134,58 +137,38 @@ def distinct_entries(members: Column) -> Column:
     return F.when(F.size(keys) == F.size(members), entries).otherwise(last_of_each)
 
 
-def _lowered(text: Column) -> Column:
-    """Valid JSON in lower case, but for ``_CASED_WORDS`` and for capital sigmas.
+def _lowered(text: Column, wrapper: str) -> Column:
+    """Valid JSON in lower case, with ``WRAPPED`` as the key of an object under exactly ``wrapper``.
 
-    How a sigma is lowered depends on its neighbours, which must first be decoded.
+    Most texts need only be lowered, and one scan tells them from the rest. There, a capital sigma
+    is kept, because how it is lowered depends on neighbours that must first be decoded.
     """
-
-    def with_escapes_lowered(lowered: Column) -> Column:
-        mended = lowered
-        for capital, small in _ESCAPED_CAPITALS.items():
-            mended = F.regexp_replace(mended, rf"(?<!\\)((?:\\\\)*+\\)u{capital}", f"$1u{small}")
-        return F.when(lowered.rlike(r"\\u(?:00[45]|212a)"), mended).otherwise(lowered)
-
-    result = let(F.lower(F.replace(text, F.lit("Σ"), F.lit(r"\u03a3"))), with_escapes_lowered)
-    for word, cased in _CASED_WORDS.items():
-        result = F.replace(result, F.lit(word), F.lit(cased))
-    return result
-
-
-def _as_in_lowered(key: str) -> str:
-    quoted = f'"{key}'
-    for word, cased in _CASED_WORDS.items():
-        quoted = quoted.replace(word, cased)
-    return quoted[1:]
-
-
-def parse_caseless(text: Column, keys: Sequence[str], wrapper: str) -> Column:
-    """The values of some lower-case keys in a valid JSON object, however it spells them.
-
-    The result has a struct of them for the ``outer`` level, and one for the ``inner`` object under
-    the exact key ``wrapper``. Of keys that differ only in case, the last counts. The text is
-    lowered and then parsed once, which is several times faster than searching its keys; so the
-    values lose most of their case, and are meant to be lowered too. A bare NaN is null.
-    """
-    spelling = "".join(rf"(?:\x{{{ord(char):x}}}|\\u(?i:{ord(char):04x}))" for char in wrapper)
-    marked = F.regexp_replace(text, rf'"{spelling}"(?=\s*+:\s*+\{{)', f'"{_WRAPPER_MARK}"')
-    may_wrap = text.contains(f'{wrapper}"') | text.contains("\\")
-    lowered = _lowered(let(F.when(may_wrap, marked).otherwise(text), _with_long_numbers_quoted))
-    fields = {key: _as_in_lowered(key) for key in keys}
-    level = StructType.fromDDL(_struct_of(fields.values()))
-    parsed = F.from_json(
-        F.replace(lowered, F.lit(_WRAPPER_MARK), F.lit(_WRAPPER_FIELD)),
-        StructType([*level, StructField(_WRAPPER_FIELD, level)]),
+    codes = [f"{ord(char):04x}" for char in wrapper]
+    spelling = "".join(rf"(?:\x{{{code}}}|\\u(?i:{code}))" for code in codes)
+    careful = F.regexp_replace(text, rf'"{spelling}"(?=\s*+:\s*+\{{)', f'"{_WRAPPER_MARK}"')
+    careful = F.lower(F.replace(_quote_awkward_values(careful), F.lit("Σ"), F.lit(_ESCAPED_SIGMA)))
+    for capital, small in _ESCAPED_CAPITALS.items():
+        careful = F.regexp_replace(careful, rf"(\\(?<!\\\\)(?:\\\\)*+u){capital}", f"$1{small}")
+    careful = F.replace(careful, F.lit(_WRAPPER_MARK), F.lit(WRAPPED))
+
+    escapes = "|".join([*_ESCAPED_CAPITALS, *codes])
+    delicate = (
+        text.rlike(rf"[\\NIΣ](?:u(?i:{escapes})|aN|nfinity|(?<=Σ))")
+        | text.contains(f'"{wrapper}"')
+        | _may_hold_long_number(text)
     )
+    return F.when(delicate, careful).otherwise(F.lower(text))
 
-    def values(members: Column) -> Column:
-        found = ((key, members[field]) for key, field in fields.items())
-        return F.struct(*(F.when(value != _BARE_NAN, value).alias(key) for key, value in found))
 
-    def levels(top: Column) -> Column:
-        return F.struct(values(top).alias("outer"), values(top[_WRAPPER_FIELD]).alias("inner"))
+def parse_caseless(text: Column, keys: Iterable[str], wrapper: str) -> Column:
+    """A struct of the given lower-case keys of a valid JSON object, however it spells them.
 
-    return let(parsed, levels)
+    Its field ``WRAPPED`` has the same for the object under the exact key ``wrapper``. Of keys that
+    differ only in case, the last counts. The text is lowered and then parsed once, which is several
+    times faster than searching its keys. The values are meant to be lowered too.
+    """
+    level = StructType.fromDDL(_struct_of(keys))
+    return F.from_json(_lowered(text, wrapper), StructType([*level, StructField(WRAPPED, level)]))
 
 
 def resolve_alias(candidates: Sequence[Column]) -> Column:

@@ -47,13 +47,11 @@ def parse_levels(decoded: DataFrame, aliases: Aliases, nested: str = WRAPPER_KEY
     The inner level is the object under the exact key ``nested``.
     """
     keys = [alias.lower() for alias in chain(*aliases.values())]
-    text, levels = F.col("text"), F.col("_levels")
-    parsed = F.when(F.col("is_object"), payloads.parse_caseless(text, keys, nested))
+    parsed = payloads.parse_caseless(F.col("text"), keys, nested)
     return (
-        decoded.withColumn("is_object", payloads.is_object(text))
-        .withColumn("_levels", parsed)
-        .withColumns({"outer": levels["outer"], "inner": levels["inner"]})
-        .drop("_levels")
+        decoded.withColumn("is_object", payloads.is_object(F.col("text")))
+        .withColumn("outer", F.when(F.col("is_object"), parsed))
+        .withColumn("inner", F.col("outer")[payloads.WRAPPED])
     )
 
 

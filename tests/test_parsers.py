@@ -79,7 +79,7 @@ CASES = [
     (r'{"kingdom":"a\tΣ","scientificname":"\u0391Σ"}', ("a\tσ", "ας"), ("a\tσ", "ας")),
     (r'{"kingdom":"A\nana Infinity","depth":NaN}', *[("a\nana infinity", None)] * 2),
     (r'{"kingdom":"\\u004B","\u0053PECIES":"x"}', (r"\u004b", None), (r"\u004b", "x")),
-    (r'{"WRAPPED":{"kingdom":"a"},"\u0001":{"kingdom":"b"}}', DROPPED, DROPPED),
+    (r'{"WRAPPED RECORD":{"kingdom":"a"},"\u0001":{"kingdom":"b"}}', DROPPED, DROPPED),
     (f'{{"id":-{DIGITS}.5e3,"kingdom":"a {DIGITS}"}}', *[(f"a {DIGITS}", None)] * 2),
     (f'{{"id":[1,{DIGITS}],"kingdom":{DIGITS}}}', (DIGITS, None), (DIGITS, None)),
     (f'{{"id":0{DIGITS},"kingdom":"a"}}', DROPPED, DROPPED),

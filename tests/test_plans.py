@@ -28,6 +28,7 @@ def test_ingest_needs_no_python_and_no_shuffle_and_filters_do_not_parse(spark, d
     plan = executed_plan(landed.where(F.col("kingdom") == "fungi"))
     assert not re.search("Python|Arrow|Exchange", plan)
     assert not re.search(r"Filter .*from_json", plan)
+    assert plan.count("from_json") == (1 if parser is ingest.ingest_strict else 2)
 
 
 @pytest.mark.parametrize(
