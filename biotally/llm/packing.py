@@ -24,13 +24,17 @@ _SLICE_BYTES = 4 * 2**20
 
 def _tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Each document's ``ids``, and how many ids come ``before`` it in its ``partition``."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and so the words it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, passed = None, 0
+        kept, passed = per_worker.value, 0
+        if "encoder" not in kept:
+            kept["encoder"] = BatchEncoder(kept["definition"])
         for batch in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or BatchEncoder(definition.value)
-            ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), id_bytes(end_id), b"")
+            encoded = kept["encoder"].encode(batch["text"])
+            ids = pc.binary_join_element_wise(encoded, id_bytes(end_id), b"")
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
             before = passed + np.cumsum(counts) - counts
             passed += counts.sum()

@@ -3,16 +3,19 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
 # A tokenizer that looks across white space encodes this differently word by word.
 _PROBE = " It's 12.5 o'clock,  d'ÉTÉ\n\tΟΔΟΣ ́x 's\r\nthe end. "
 
-# The words that a task remembers may take this many bytes, counting Python's overhead for each.
-_MEMORY_BYTES = 128 * 2**20
-_ENTRY_BYTES = 150
+# A word that is one token, and seldom part of another word.
+_SEPARATOR = "^"
+_WORDS_PER_CALL = 64
+
+# The words that an encoder remembers, with their ids, take about this many bytes at most.
+_MEMORY_BYTES = 64 * 2**20
 
 
 def id_bytes(ids) -> bytes:
@@ -30,38 +33,51 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._separator = self._encode(_SEPARATOR)
+        word_by_word = [token for word in _PROBE.split() for token in self._encode(word)]
+        self._by_word = self._encode(_PROBE) == word_by_word and len(self._separator) == 1
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
         if not self._by_word:
-            return pa.array(self._encode(texts.to_pylist()), pa.binary())
-        split = pc.ascii_split_whitespace(texts)
+            return self._encode_each(texts.to_pylist())
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [id_bytes(encoding.ids) for encoding in encodings]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the new words, many to a call, with a line feed as a token between them."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        separator = self._tokenizer.token_to_id("\n")
-        for start in range(0, len(new), 256):
-            group = new[start : start + 256]
-            text = "\n".join(group) + "\n"
-            (ids,) = self._encode([text])
-            ends = (np.flatnonzero(np.frombuffer(ids, "<u4") == separator) * ID_BYTES).tolist()
-            for word, before, end in zip(group, [-ID_BYTES, *ends], ends):
-                self._known[word] = ids[before + ID_BYTES : end]
-            self._known_bytes += len(text) + len(ids) + _ENTRY_BYTES * len(group)
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        return pa.array([id_bytes(self._encode(text)) for text in texts], pa.binary())
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Like ``_encode_each``, but in one call unless a word has the separator's token."""
+        ids = np.array(self._encode(f" {_SEPARATOR} ".join([*words, ""])), "<u4")
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        offsets = (np.append(0, ends - np.arange(len(ends))) * ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            # Common words come early, so the older half is the one worth keeping.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        needed = pc.is_in(self._words, words)
+        known, known_ids = self._words.filter(needed), self._ids.filter(needed)
+        new = words.filter(pc.invert(pc.is_in(words, known)))
+        listed = new.to_numpy(zero_copy_only=False).tolist()
+        new_ids = [
+            self._encode_words(listed[start : start + _WORDS_PER_CALL])
+            for start in range(0, len(listed), _WORDS_PER_CALL)
+        ]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        order = pc.index_in(words, pa.concat_arrays([known, new]))
+        return pa.concat_arrays([known_ids, *new_ids]).take(order)
