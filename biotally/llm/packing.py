@@ -90,7 +90,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 4096) -> DataFrame:
-    """Join the pieces into rows for a trainer: ``sequence_id``, ``ids``, ``n_tokens``, ``boundaries``.
+    """The pieces as rows for a trainer: ``sequence_id``, ``ids``, ``n_tokens``, ``boundaries``.
 
     The boundaries give each piece's ``offset``, ``doc_id`` and ``start``, for attention masks and
     positions. A short sequence is padded to ``length``, unless its size is a power of two.
