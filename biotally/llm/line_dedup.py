@@ -40,8 +40,8 @@ def _describe(line: Column) -> Column:
 def _stretches(outlines: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
     """The maximal stretches of repeated lines that are long enough to hold a run to delete."""
     lines = (
-        outlines.select("doc.number", F.posexplode("lines").alias("line", "about"))
-        .select("number", "line", "about.*")
+        outlines.select("doc", F.posexplode("lines").alias("line", "about"))
+        .select("doc", "doc.number", "line", "about.*")
         .where(F.col("chars") > 0)
     )
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
@@ -51,10 +51,9 @@ def _stretches(outlines: DataFrame, min_chars: int, scratch: Scratch) -> DataFra
     return scratch.store(
         lines.join(ids, "digest")
         .withColumn("gaps", gaps)
-        .groupBy("number", "gaps")
+        .groupBy("number", "gaps", "doc")
         .agg(F.min("line").alias("line"), members["of"].alias("content"), F.sum("chars").alias("n"))
         .where(F.col("n") >= min_chars)
-        .join(outlines.select("doc", "doc.number"), "number")
         .select("doc", "line", "content", F.monotonically_increasing_id().alias("sequence"))
     )
 
@@ -92,8 +91,14 @@ def _later_runs(stretches: DataFrame, min_chars: int, scratch: Scratch) -> DataF
     symbols = stretches.select("*", F.posexplode("content").alias("position", "of")).select(
         "sequence", "position", "of.*", "doc", "line"
     )
-    suffixes = suffix_array(symbols, scratch)
-    runs = scratch.store(_shortest_runs(symbols, min_chars).join(suffixes, ["sequence", "position"]))
+    shortest = scratch.store(_shortest_runs(symbols, min_chars))
+    # No such run has more than ``min_chars`` lines, which bounds the rounds for any corpus.
+    depth, count = shortest.select(F.max("depth"), F.count("*")).first()
+    if not count:
+        return shortest.select("doc", "line", "depth")
+    sequences = stretches.select("sequence", F.col("content.symbol").alias("symbols"))
+    suffixes = suffix_array(sequences, scratch, depth)
+    runs = scratch.store(shortest.join(suffixes, ["sequence", "position"]))
     opens_interval = F.when(F.col("lcp") < F.col("depth"), F.col("slot"))
     originals = (
         ChunkedOrder.by_id(runs, ["depth"], "slot")

@@ -6,6 +6,7 @@ suffixes is settled (Dementiev et al., 2008). Only distinct pairs are sorted, so
 third of all suffixes share is one row there. A task never needs more than one whole sequence.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,42 +18,52 @@ from biotally.storage import Scratch
 _SUFFIX = ["sequence", "position"]
 
 
-def _rank_prefixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each suffix's ``length``, and the ``ranks`` of its first 1, 2, 4, ... symbols.
+def _store_and_split(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """Store the rows; give those that are finished, and those still ``open`` if there are any."""
+    stored = scratch.store(rows)
+    unfinished = stored.where("open")
+    return stored.where(~F.col("open")), None if unfinished.isEmpty() else unfinished
 
-    Comparing two lists of ranks gives the order of the suffixes. The lists only agree as far as
-    both go if the suffixes are equal.
-    """
-    whole = Window.partitionBy("sequence")
-    along, rank = whole.orderBy("position"), F.element_at("ranks", -1)
 
-    def with_halves(suffixes: DataFrame, width: int) -> DataFrame:
-        halves = F.struct(rank.alias("first"), F.lead(rank, width).over(along).alias("second"))
-        return suffixes.withColumn("halves", halves)
+def _rank_prefixes(sequences: DataFrame, depth: float, scratch: Scratch) -> DataFrame:
+    """Each suffix's ``length``, and the ``ranks`` of its first 1, 2, 4, ... symbols.
 
-    length = (F.count("*").over(whole) - F.col("position")).alias("length")
-    ranked = symbols.select(*_SUFFIX, length, F.array("symbol").alias("ranks"))
-    unsettled, width, settled = scratch.store(with_halves(ranked, 1)), 1, []
-    while True:
+    A list ends where it has set its suffix apart from all different ones, so the lists compare as
+    the suffixes do, up to ``depth``.
+    """
+    whole, rank, symbols = Window.partitionBy("sequence"), F.col("rank"), F.col("symbols")
+    unsettled = sequences.select("*", F.posexplode(symbols).alias("position", "rank")).select(
+        *_SUFFIX,
+        (F.size(symbols) - F.col("position")).alias("length"),
+        F.array(rank).alias("ranks"),
+        F.struct(rank, F.get(symbols, F.col("position") + 1).alias("next")).alias("halves"),
+        F.lit(True).alias("was_tied"),
+    )
+    width, settled = 1, []
+    while unsettled is not None:
         width *= 2
-        names = scratch.store(
+        tied = (F.count("*") > 1) & (F.max("length") > width) & F.lit(width < depth)
+        # The pairs are distinct and sorted, so a task that is run again gives the same ranks.
+        names = (
             unsettled.groupBy("halves")
-            .agg(((F.count("*") > 1) & (F.max("length") > width)).alias("tied"))
-            .orderBy("halves")
+            .agg(tied.alias("tied"))
+            .repartitionByRange("halves")
+            .sortWithinPartitions("halves")
             .withColumn("rank", F.monotonically_increasing_id())
         )
+        following = F.lead(rank, width).over(whole.orderBy("position")).alias("next")
+        ranks = F.when(F.col("was_tied"), F.array_append("ranks", rank)).otherwise(F.col("ranks"))
         ranked = unsettled.join(names, "halves").select(
             *_SUFFIX,
             "length",
-            F.array_append("ranks", F.col("rank")).alias("ranks"),
+            ranks.alias("ranks"),
+            F.struct(rank, following).alias("halves"),
+            F.col("tied").alias("was_tied"),
             F.max("tied").over(whole).alias("open"),
         )
-        level = scratch.store(with_halves(ranked, width))
-        scratch.release(names)
-        settled.append(level.where(~F.col("open")).select(*_SUFFIX, "length", "ranks"))
-        unsettled = level.where("open")
-        if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
+        finished, unsettled = _store_and_split(ranked, scratch)
+        settled.append(finished.select(*_SUFFIX, "length", "ranks"))
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _advance(pairs: DataFrame) -> DataFrame:
@@ -60,7 +71,7 @@ def _advance(pairs: DataFrame) -> DataFrame:
     agreement = F.zip_with("ranks", "other_ranks", lambda ours, theirs: ours == theirs)
     differs_at = F.array_position(agreement, False).cast("int")
     step = F.shiftright(F.expr("shiftleft(1L, differs_at)"), 2)
-    lcp = F.when(F.col("differs_at") > 0, F.col("lcp") + step).otherwise(F.col("limit"))
+    lcp = F.least(F.when(F.col("differs_at") > 0, F.col("lcp") + step), "limit")
     return pairs.withColumn("differs_at", differs_at).select(
         *_SUFFIX,
         "slot",
@@ -77,34 +88,35 @@ def _past_lcp(sequence: str, position: str) -> Column:
     )
 
 
-def suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
+def suffix_array(sequences: DataFrame, scratch: Scratch, depth: float = math.inf) -> DataFrame:
     """The ``slot`` of each suffix in sorted order, and its ``lcp`` with the one in the slot before.
 
-    ``symbols`` has a ``sequence``, a ``position`` in it that is gapless from 0, and a long integer
-    ``symbol``. A suffix ends with its sequence and sorts before those that it is a prefix of. Equal
-    suffixes sort by sequence. The result reads tables of ``scratch``.
+    ``sequences`` has a unique ``sequence`` and an array of long integers, ``symbols``. A suffix is a
+    sequence and a ``position``. It sorts before those that it is a prefix of, and equal suffixes
+    sort by sequence. The result reads tables of ``scratch``.
+
+    A caller that looks no further than ``depth`` symbols may say so. Doubling then stops there,
+    however long the repeats are, and ``lcp`` is at most ``depth``.
     """
-    with Scratch(symbols.sparkSession) as rounds:
-        slots = numbered(_rank_prefixes(symbols, rounds), ["ranks", *_SUFFIX], "slot", rounds)
+    with Scratch(sequences.sparkSession) as rounds:
+        ranked = _rank_prefixes(sequences, depth, rounds)
+        slots = numbered(ranked, ["ranks", *_SUFFIX], "slot", rounds)
         before = slots.select(
             (F.col("slot") + 1).alias("slot"),
             F.struct(*_SUFFIX, "length").alias("other"),
             F.col("ranks").alias("other_ranks"),
         )
-        limit = F.least("length", F.coalesce("other.length", F.lit(0)))
+        limit = F.least("length", F.coalesce("other.length", F.lit(0)), F.lit(depth)).cast("long")
         pairs = slots.join(before, "slot", "left").withColumns({"lcp": F.lit(0), "limit": limit})
-        ranks = slots.select(F.struct(*_SUFFIX).alias("at"), "ranks")
+        ranks = ranked.select(F.struct(*_SUFFIX).alias("at"), "ranks")
 
         # Each pass finds the next binary digit that is set in a pair's common length.
         measured = []
         while True:
-            pairs = scratch.store(_advance(pairs))
-            measured.append(pairs.where(~F.col("open")).select(*_SUFFIX, "slot", "lcp"))
-            if pairs.where("open").isEmpty():
+            finished, pairs = _store_and_split(_advance(pairs), scratch)
+            measured.append(finished.select(*_SUFFIX, "slot", "lcp"))
+            if pairs is None:
                 return reduce(DataFrame.unionByName, measured)
-            pairs = (
-                pairs.where("open")
-                .join(ranks, _past_lcp(*_SUFFIX))
-                .drop("at")
-                .join(ranks.toDF("at", "other_ranks"), _past_lcp("other.sequence", "other.position"))
-            )
+            theirs = _past_lcp("other.sequence", "other.position")
+            pairs = pairs.join(ranks, _past_lcp(*_SUFFIX)).drop("at")
+            pairs = pairs.join(ranks.toDF("at", "other_ranks"), theirs)
