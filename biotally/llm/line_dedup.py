@@ -47,7 +47,8 @@ def _stretches(outlines: DataFrame, min_chars: int, scratch: Scratch) -> DataFra
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
     ids = scratch.store(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
     gaps = F.col("line") - F.row_number().over(Window.partitionBy("number").orderBy("line"))
-    members = F.sort_array(F.collect_list(F.struct("line", F.struct("symbol", "chars").alias("of"))))
+    member = F.struct("line", F.struct("symbol", "chars").alias("of"))
+    members = F.sort_array(F.collect_list(member))
     return scratch.store(
         lines.join(ids, "digest")
         .withColumn("gaps", gaps)
@@ -62,7 +63,7 @@ def _shortest_runs(symbols: DataFrame, min_chars: int) -> DataFrame:
     """The shortest run of ``min_chars`` that starts at each line, and the shortest that ends there.
 
     Every longer run is the union of the shortest runs inside it, so deleting their later copies
-    deletes the later copies of all maximal repeats. A run is a ``position`` and a ``depth`` in lines.
+    deletes the later copies of all maximal repeats. A run has a ``position`` and ``depth`` lines.
     """
     whole = Window.partitionBy("sequence")
     end, position = F.col("end"), F.col("position")
@@ -87,7 +88,7 @@ def _shortest_runs(symbols: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _later_runs(stretches: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
-    """The ``doc``, first ``line`` and ``depth`` of each run that is not the first of its interval."""
+    """The ``doc``, first ``line`` and ``depth`` of each run that is not first in its interval."""
     symbols = stretches.select("*", F.posexplode("content").alias("position", "of")).select(
         "sequence", "position", "of.*", "doc", "line"
     )
@@ -112,7 +113,7 @@ def _later_runs(stretches: DataFrame, min_chars: int, scratch: Scratch) -> DataF
 def find_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """For each row of ``docs``, its identity ``doc`` and the ascending ``removed_lines``.
 
-    See ``remove_repeated_lines`` for the rule.
+    Lines count from 0, each with the blank ones below it. See ``remove_repeated_lines`` for the rule.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
@@ -172,7 +173,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
 def keep_new_lines(
     docs: DataFrame, min_chars: int = 50, length_column: str | None = None
 ) -> DataFrame:
-    """``remove_repeated_lines`` with just the columns of ``docs``, less the rows that it left blank.
+    """``remove_repeated_lines`` with just the columns of ``docs``, less the rows it left blank.
 
     If ``docs`` has the ``length_column``, it is set to the new length of each text that changed.
     """

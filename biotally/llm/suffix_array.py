@@ -91,8 +91,8 @@ def _past_lcp(sequence: str, position: str) -> Column:
 def suffix_array(sequences: DataFrame, scratch: Scratch, depth: float = math.inf) -> DataFrame:
     """The ``slot`` of each suffix in sorted order, and its ``lcp`` with the one in the slot before.
 
-    ``sequences`` has a unique ``sequence`` and an array of long integers, ``symbols``. A suffix is a
-    sequence and a ``position``. It sorts before those that it is a prefix of, and equal suffixes
+    ``sequences`` has a unique ``sequence`` and an array of long integers, ``symbols``. A suffix is
+    a sequence and a ``position``. It sorts before those that it is a prefix of, and equal suffixes
     sort by sequence. The result reads tables of ``scratch``.
 
     A caller that looks no further than ``depth`` symbols may say so. Doubling then stops there,
