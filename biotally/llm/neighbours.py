@@ -11,7 +11,7 @@ largest inner product the smallest distance. Scores always come from the origina
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from biotally.llm import centroids
-from biotally.storage import empty_table, materialize
+from biotally.llm import centroids, shelves
+from biotally.llm.top_hits import HITS, Block, TopHits
+from biotally.storage import Scratch, empty_table, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -31,16 +32,11 @@ _SAMPLES_PER_CENTROID = 16
 # A narrower walk on the graph gets stuck too often.
 _MIN_BEAM = 16
 
-# A tile scores a block of about so many queries against about so many vectors of one list.
-_BLOCK_QUERIES = 256
-_BLOCK_VECTORS = 1024
+# Either side of a tile has about so many components at most, 32,768 vectors of 64.
+_TILE_VALUES = 2**21
 
-# A task reduces its hits to the best for each query whenever it has gathered this many more.
-_HITS_AT_A_TIME = 2**19
-
-_HITS = "query_id long, vec_id long, score double"
-
-Block = tuple[np.ndarray, np.ndarray]
+# Nor does a tile have more queries than give about so many hits.
+_TILE_HITS = 2**20
 
 
 @dataclass(frozen=True)
@@ -90,15 +86,16 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
-def _block(rows: pa.RecordBatch) -> Block:
-    return rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+def _block(rows: pa.Table, dimension: int) -> Block:
+    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), values.reshape(len(rows), dimension).astype(np.float64)
 
 
-def _draw(vectors: DataFrame, count: int, seed: int) -> Block | None:
+def _draw(vectors: DataFrame, dimension: int, count: int, seed: int) -> Block | None:
     """A random sample of at most so many vectors, if there are any."""
     lot = F.xxhash64(F.lit(seed), "vec_id", "embedding")
     drawn = vectors.orderBy(lot).limit(count).toArrow()
-    return _block(drawn.combine_chunks().to_batches()[0]) if len(drawn) else None
+    return _block(drawn, dimension) if len(drawn) else None
 
 
 def _as_points(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -117,48 +114,6 @@ def _list_array(nearest: np.ndarray, chosen: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, nearest[chosen].astype(np.int32))
 
 
-def _best_hits(hits: Iterable[tuple], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Reduce arrays of queries, ids and scores to the ``k`` best distinct ids for each query."""
-    query, found, score = map(np.concatenate, zip(*hits))
-    order = np.lexsort((-score, found, query))
-    repeats = (np.diff(query[order]) == 0) & (np.diff(found[order]) == 0)
-    order = np.delete(order, np.flatnonzero(repeats) + 1)
-    order = order[np.lexsort((-score[order], query[order]))]
-    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    return query[order], found[order], score[order]
-
-
-def _score_tile(queries: Block, members: Block, k: int) -> tuple:
-    """The hits of a tile that may be among the best ``k``.
-
-    A matrix product picks them. How it rounds depends on where a vector stands in the tile, so
-    their scores are summed again in component order, and equal vectors tie exactly.
-    """
-    (query_ids, asked), (ids, vectors) = queries, members
-    others = query_ids[:, None] != ids
-    rough = np.where(others, asked @ vectors.T, -np.inf)
-    wanted = min(k + len(ids) - len(np.unique(ids)), len(ids))
-    rounding = 1e-12 * np.abs(asked).sum(axis=1, keepdims=True) * np.abs(vectors).max()
-    bar = np.partition(rough, -wanted)[:, [-wanted]] - rounding
-    rows, columns = np.nonzero(others & ~(rough < bar))
-    scores = np.zeros(len(rows))
-    for left, right in zip(asked.T.copy(), vectors.T.copy()):
-        scores += left[rows] * right[columns]
-    return query_ids[rows], ids[columns], scores
-
-
-def _score_tiles(tiles: Iterable[tuple[Block, Block]], k: int) -> Iterator[pa.RecordBatch]:
-    hits, gathered = [], 0
-    for queries, members in tiles:
-        hits.append(_score_tile(queries, members, k))
-        gathered += len(hits[-1][0])
-        if gathered > _HITS_AT_A_TIME:
-            yield pa.record_batch(list(_best_hits(hits, k)), ["query_id", "vec_id", "score"])
-            hits, gathered = [], 0
-    if hits:
-        yield pa.record_batch(list(_best_hits(hits, k)), ["query_id", "vec_id", "score"])
-
-
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -173,14 +128,12 @@ def _brute_force(entries: DataFrame, queries: Block, k: int) -> DataFrame:
     """The true neighbours of a few queries, from one scan of all entries."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (
-            _block(batch.slice(start, _BLOCK_VECTORS))
-            for batch in batches
-            for start in range(0, len(batch), _BLOCK_VECTORS)
-        )
-        return _score_tiles(((queries, block) for block in blocks), k)
+        best = TopHits(queries, k)
+        for batch in batches:
+            best.offer(_block(pa.table(batch), queries[1].shape[1]))
+        yield from best.table().to_batches()
 
-    return _ranked(entries.select("vec_id", "embedding").mapInArrow(scan, _HITS), k)
+    return _ranked(entries.select("vec_id", "embedding").mapInArrow(scan, HITS), k)
 
 
 def _calibrate(index: VectorIndex, queries: Block, settings: IndexSettings) -> VectorIndex:
@@ -225,7 +178,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
 
     sample_rows = max(settings.sample_values // dimension, 1)
     thinned = usable.sample(min(1.0, 2 * (sample_rows + 50) / count), settings.seed)
-    ids, sample = _draw(thinned, sample_rows, settings.seed)
+    ids, sample = _draw(thinned, dimension, sample_rows, settings.seed)
     wanted = max(min(math.isqrt(count), len(sample) // _SAMPLES_PER_CENTROID), 1)
     fitted = centroids.balanced_centroids(_as_points(sample, longest), wanted, settings.seed)
     graph = vectors.sparkSession.sparkContext.broadcast((fitted, centroids.link_centroids(fitted)))
@@ -266,17 +219,20 @@ def _probed_lists(index: VectorIndex, k: int) -> Column:
     return lists("embedding")
 
 
-def _blocks_by_list(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Deal the vectors of each list into arrays of about ``size``, however long the list is."""
-    listed = rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
-    # One row per centroid.
-    counts = listed.groupBy("list").agg(F.ceil(F.count("*") / size).alias("blocks"))
-    return (
-        listed.join(F.broadcast(counts), "list")
-        .groupBy("list", F.pmod(F.xxhash64("vec_id", "embedding"), "blocks"))
-        .agg(F.collect_set(F.struct("vec_id", "embedding")).alias(name))
-        .select("list", name)
-    )
+def _contenders(entries: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """The entries without those that no query can have among its best ``k``.
+
+    Equal vectors share their lists and always tie. So all but their ``k + 1`` smallest ids lose to
+    ``k`` others, even when one of those is the query itself. Spark ranks within each task first, so
+    only that many copies leave a task.
+    """
+    marked = entries.withColumn("mark", F.xxhash64("embedding"))
+    common = marked.groupBy("mark").count().where(F.col("count") > k + 1).select("mark")
+    common = scratch.store(common)
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = marked.join(common, "mark", "left_semi").distinct().withColumn("place", place)
+    winners = copies.where(F.col("place") <= k + 1).drop("place")
+    return marked.join(common, "mark", "left_anti").unionByName(winners).drop("mark")
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -290,22 +246,22 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     if index.graph is None:
-        return _ranked(empty_table(queries.sparkSession, _HITS), k)
+        return _ranked(empty_table(queries.sparkSession, HITS), k)
     asked = _usable(queries).where(F.size("embedding") == index.dimension)
-    probes = materialize(asked.withColumn("lists", _probed_lists(index, k)))
-    tiles = _blocks_by_list(probes, _BLOCK_QUERIES, "queries").join(
-        _blocks_by_list(index.entries, _BLOCK_VECTORS, "members"), "list"
-    )
+    probes = asked.withColumn("lists", _probed_lists(index, k))
+    dimension = index.dimension
+    capacity = max(min(_TILE_VALUES // dimension, _TILE_HITS // k), 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (
-            [_block(pa.RecordBatch.from_struct_array(side.values)) for side in tile]
-            for batch in batches
-            for tile in zip(batch["queries"], batch["members"])
-        )
-        return _score_tiles(pairs, k)
+    def score(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        best, (ids, vectors) = TopHits(_block(visitors, dimension), k), _block(members, dimension)
+        for readers, filed in shelves.meetings(visitors, members):
+            best.offer((ids[filed], vectors[filed]), readers)
+        return best.table()
 
-    return _ranked(tiles.mapInArrow(score, _HITS), k)
+    with Scratch(queries.sparkSession) as scratch:
+        members = _contenders(index.entries, k, scratch)
+        tiles = shelves.tiles(probes, members, len(index.sizes), capacity, scratch)
+        return materialize(_ranked(tiles.applyInArrow(score, HITS), k))
 
 
 def measure_recall(
@@ -316,7 +272,7 @@ def measure_recall(
     The truth comes from brute force over the whole index. ``None`` if there is nothing to find.
     """
     usable = _usable(queries).where(F.size("embedding") == index.dimension)
-    if (drawn := _draw(usable, sample, seed)) is None:
+    if (drawn := _draw(usable, index.dimension, sample, seed)) is None:
         return None
     found = search(index, usable.where(F.col("vec_id").isin(drawn[0].tolist())), k)
     truth = _brute_force(index.entries, drawn, k).select("query_id", "vec_id")

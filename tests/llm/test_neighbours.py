@@ -4,10 +4,12 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from biotally.llm import centroids, neighbours
+from biotally.llm import centroids, neighbours, shelves, top_hits
+from biotally.storage import Scratch
 from tests.helpers import frame, rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -29,8 +31,7 @@ def cloud(shape):
 
 @pytest.mark.parametrize("shape", ["clusters", "uneven lengths", "a third are copies"])
 def test_recall_and_exact_scores(spark, shape, monkeypatch):
-    monkeypatch.setattr(neighbours, "_BLOCK_VECTORS", 100)
-    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 20)
+    monkeypatch.setattr(neighbours, "_TILE_VALUES", 16 * 60)
     points = cloud(shape)
     vectors = frame(spark, list(enumerate(points.tolist())), SCHEMA)
     index, queries = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
@@ -65,6 +66,64 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     assert set(copies) == {1, 2, 3}
 
 
+@pytest.mark.parametrize("k", [1, 5, 500])
+def test_top_hits_equal_a_full_sort_with_ties_and_repeated_ids(k, monkeypatch):
+    monkeypatch.setattr(top_hits, "_PRODUCT_VECTORS", 37)
+    monkeypatch.setattr(top_hits, "_PRODUCT_QUERIES", 7)
+    generator = np.random.default_rng(1)
+    ids, vectors = generator.integers(0, 150, 400), generator.integers(-2, 3, (400, 4)) * 1.0
+    best = top_hits.TopHits((np.arange(20), vectors[:20]), k)
+    for part in (slice(0, 250), slice(100, 400)):
+        best.offer((ids[part], vectors[part]))
+    expected = []
+    for query in range(20):
+        scores = {n: (vectors[ids == n] @ vectors[query]).max() for n in set(ids) - {query}}
+        ranked = sorted(scores, key=lambda n: (-scores[n], n))
+        expected += [(query, n, scores[n]) for n in ranked[:k]]
+    assert list(zip(*best.table().to_pydict().values())) == expected
+
+
+def test_tiles_stay_small_and_every_query_meets_all_members_of_its_lists(spark):
+    filed = [(n, [1.0 * n], [1] if n % 3 else [1, 3 + n % 4]) for n in range(300)]
+    asking = [(n, [1.0], [0, 1, 3 + n % 5]) for n in range(100)]
+
+    def pairs(queries, members):
+        size = max(len(queries), len(members))
+        met = [
+            {"query": query, "member": member, "size": size}
+            for readers, listed in shelves.meetings(queries, members)
+            for query in queries["vec_id"].take(readers).to_pylist()
+            for member in members["vec_id"].take(listed).to_pylist()
+        ]
+        columns = dict.fromkeys(["query", "member", "size"], pa.int64())
+        return pa.Table.from_pylist(met, pa.schema(columns))
+
+    sides = (frame(spark, side, f"{SCHEMA}, lists array<int>") for side in (asking, filed))
+    with Scratch(spark) as scratch:
+        tiles = shelves.tiles(*sides, lists=8, capacity=30, scratch=scratch)
+        met = tiles.applyInArrow(pairs, "query long, member long, size long").collect()
+    assert max(row.size for row in met) <= 2 * 30
+    assert Counter((row.query, row.member) for row in met) == {
+        (query, member): len(set(read) & set(lists))
+        for query, _, read in asking
+        for member, _, lists in filed
+    }
+
+
+def test_copies_beyond_the_smallest_ids_are_not_scored_and_change_no_result(spark):
+    data = [(n, [1.0, 1.0]) for n in range(200)] + [(0, [1.0, 1.0])] * 50 + [(900, [0.5, 0.0])]
+    vectors = frame(spark, data, SCHEMA)
+    index = neighbours.build_index(vectors)
+    with Scratch(spark) as scratch:
+        scored = neighbours._contenders(index.entries, 3, scratch)
+        assert rows(scored.select("vec_id")) == [(0,), (1,), (2,), (3,), (900,)]
+    assert rows(neighbours.search(index, vectors, k=3).drop("score")) == [
+        (query, rank, found)
+        for query in [*range(200), 900]
+        for rank, found in enumerate([n for n in range(4) if n != query][:3], 1)
+    ]
+
+
 def test_odd_rows_and_ties(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (4, [-1.0, 0.0])] + [(3, [2.0, -1.0])] * 2
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
