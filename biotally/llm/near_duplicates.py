@@ -2,7 +2,9 @@
 
 1. Equal texts become one node, so copies are neither shingled twice nor make a shingle common.
 2. Nodes get TF-IDF vectors. One whose private weight alone rules out the threshold stops here.
-3. The rest are sampled and banded. Each bucket is led by its member with the least private weight.
+3. The rest are sampled and banded. Each bucket is led by its member with the least private weight,
+   and a member leaves if that and its own rule out the threshold. So pages that fill in the same
+   template are not compared with each other.
 4. Every node is verified against its best leader, which joins most of a family in linear time.
 5. Nodes that share a bucket but not yet a class are verified too, in tiles of bounded size.
 
@@ -72,22 +74,28 @@ def _sign(vectors: DataFrame, similarity: Similarity) -> DataFrame:
         "shingles",
         "weights",
         total.alias("total"),
-        (F.col("private") / total).alias("oddness"),
+        (F.col("private") / F.col("shared")).alias("oddness"),
         F.size("shingles").alias("size"),
         bands(F.struct("digest.high", "shingles", "weights", "private")).alias("bands"),
     )
 
 
-def _followers(signed: DataFrame) -> DataFrame:
-    """Each ``node`` under the ``leader`` of each of its buckets. A leader follows itself."""
+def _followers(signed: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` under the ``leader`` of each bucket where it may have a near copy.
+
+    A leader follows itself. A node's ``oddness`` is its private weight over its shared weight. Two
+    nodes overlap in no more than either shares, so their similarity is at most 1 over 1 plus both
+    oddnesses. A node that cannot reach the threshold with the leader's cannot with any other.
+    """
     members = signed.select("node", "size", "oddness", F.explode("bands").alias("bucket"))
     leaders = (
         members.groupBy("bucket")
         .agg(F.min(F.struct("oddness", "node")).alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
+    ceiling = 1 / (1 + F.col("oddness") + F.col("leader.oddness"))
     joined = members.join(leaders.hint("rebalance"), "bucket")
-    return joined.select("leader", "node", "size").distinct()
+    return joined.where(ceiling >= threshold - 2 * _ROUNDING).select("leader", "node", "size").distinct()
 
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -153,7 +161,7 @@ def _verify(groups: DataFrame, signed: DataFrame, threshold: float) -> DataFrame
 def _components(signed: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """The ``component`` of each ``node`` that has a near copy."""
     node, leads = F.col("node"), F.col("leader.node") == F.col("node")
-    followers = scratch.store(_followers(signed))
+    followers = scratch.store(_followers(signed, threshold))
     nearest = followers.where(~leads).groupBy("node", "size").agg(F.min("leader").alias("leader"))
     stars = nearest.unionByName(followers.where(leads))
     links = _verify(stars.withColumns({"component": node, "probe": leads}), signed, threshold)

@@ -72,6 +72,23 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     assert rows(found) == classes_of_all_pairs(data)
 
 
+@pytest.mark.parametrize("fewest_own_words", [2, 20])
+def test_pages_from_one_template_are_not_compared_in_pairs(spark, monkeypatch, fewest_own_words):
+    verify, probes = near_duplicates._verify, []
+
+    def counting(groups, *rest):
+        probes.append(groups.where("probe").select("node").distinct().count())
+        return verify(groups, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    data = [(n, f"{prose(0, 200)} {prose(n, fewest_own_words + n % 20)}") for n in range(1, 101)]
+    found = near_duplicates.near_duplicate_classes(documents(spark, data)).drop("doc")
+    expected = classes_of_all_pairs(data)
+    assert rows(found) == expected
+    assert (max(size for _, _, size, _ in expected) > 1) == (fewest_own_words == 2)
+    assert probes[-1] == 0
+
+
 def test_one_row_of_each_class_stays(spark):
     long_text = prose(1, 60_000)
     stay = [(1, long_text), (3, "Two words"), (5, None), (7, " "), (8, "again"), (None, "no id")]
