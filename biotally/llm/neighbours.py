@@ -17,12 +17,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biotally.llm import centroids, shelves
 from biotally.llm.top_hits import HITS, Block, TopHits
-from biotally.storage import Scratch, empty_table, materialize
+from biotally.storage import Scratch, empty_table, materialize, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +38,8 @@ _TILE_VALUES = 2**21
 # Nor does a tile have more queries than give about so many hits.
 _TILE_HITS = 2**20
 
+_LISTS = "list int, centroid array<float>, links array<long>, size long, ratio double, beam int"
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -203,6 +205,37 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     return _calibrate(index, (ids[some], sample[some]), settings)
 
 
+def save_index(index: VectorIndex, path: str) -> None:
+    """Write the index to the new tables ``entries`` and ``lists`` under ``path``.
+
+    An index that is not saved ends with the application that built it.
+    """
+    lists = []
+    if index.graph is not None:
+        fitted, links = index.graph.value
+        described = enumerate(zip(fitted.tolist(), links.tolist(), index.sizes.tolist()))
+        lists = [(number, *about, index.ratio, index.beam) for number, about in described]
+    write_parquet(index.entries, f"{path}/entries")
+    write_parquet(index.entries.sparkSession.createDataFrame(lists, _LISTS), f"{path}/lists")
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    """The index that ``save_index`` wrote. Only its centroids are read into memory."""
+    entries = spark.read.parquet(f"{path}/entries")
+    lists = spark.read.parquet(f"{path}/lists").toArrow().sort_by("list")
+    if not len(lists):
+        return VectorIndex(entries, dimension=0)
+    fitted, links = (np.stack(lists[name].to_numpy()) for name in ("centroid", "links"))
+    return VectorIndex(
+        entries,
+        dimension=fitted.shape[1] - 1,
+        graph=spark.sparkContext.broadcast((fitted, links)),
+        sizes=lists["size"].to_numpy(),
+        ratio=lists["ratio"][0].as_py(),
+        beam=lists["beam"][0].as_py(),
+    )
+
+
 def _probed_lists(index: VectorIndex, k: int) -> Column:
     """The lists within the ratio, and as many more as it takes to hold ``k`` other ids."""
     graph, sizes, ratio = index.graph, index.sizes, index.ratio

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from biotally.llm import centroids, neighbours, shelves, top_hits
@@ -124,6 +125,17 @@ def test_copies_beyond_the_smallest_ids_are_not_scored_and_change_no_result(spar
     ]
 
 
+@pytest.mark.parametrize("count", [0, 400])
+def test_a_saved_index_finds_the_same_and_is_not_overwritten(spark, tmp_path, count):
+    vectors = frame(spark, list(enumerate(cloud("clusters")[:count].tolist())), SCHEMA)
+    built = neighbours.build_index(vectors)
+    neighbours.save_index(built, str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        neighbours.save_index(built, str(tmp_path))
+    found = rows(neighbours.search(neighbours.load_index(spark, str(tmp_path)), vectors))
+    assert len(found) == 20 * count and found == rows(neighbours.search(built, vectors))
+
+
 def test_odd_rows_and_ties(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (4, [-1.0, 0.0])] + [(3, [2.0, -1.0])] * 2
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
@@ -139,3 +151,9 @@ def test_nothing_to_find(spark, data):
     vectors = frame(spark, data, SCHEMA)
     found = neighbours.search(neighbours.build_index(vectors), vectors)
     assert (found.columns, rows(found)) == (["query_id", "rank", "vec_id", "score"], [])
+
+
+def test_no_queries_give_no_hits(spark):
+    vectors = frame(spark, [(1, [1.0]), (2, [2.0])], SCHEMA)
+    index = neighbours.build_index(vectors)
+    assert rows(neighbours.search(index, vectors.where("vec_id = 0"))) == []
