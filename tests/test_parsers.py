@@ -69,6 +69,8 @@ CASES = [
     ('{"kingdom":"Fungi","place":{"depth":tru},"id":1}', DROPPED, DROPPED),
     ('{"kingdom":"Fungi",}', DROPPED, DROPPED),
     ('{"kingdom":"Fungi","marine":True}', DROPPED, DROPPED),
+    ('{"kingdom":"Fungi","a":null,"b":[true,NULL]}', DROPPED, DROPPED),
+    ('{"kingdom":"True Fungi","marine":false}', *[("true fungi", None)] * 2),
     ('{"kingdom":"Fungi","depth":nan}', DROPPED, DROPPED),
     (r'{"kingdom":"Fungi","note":"\N"}', DROPPED, DROPPED),
     ('{"depth":-Infinity,"KINGDOM":"Fungi"}', DROPPED, ("fungi", None)),
