@@ -4,6 +4,8 @@ A line that occurs once is in no repeat, so documents fall apart into stretches
 Each distinct stretch enters the suffix array once, as a sequence of line ids. Suffixes that begin
 with the same run are neighbours there: an interval in which the common prefix covers the run. The
 earliest member of each interval is the original, and the others are deleted.
+
+A short run may repeat by chance, so it only goes if many documents share it or it is a whole text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,13 +39,34 @@ def _describe(line: Column) -> Column:
     return let(F.btrim(line, F.lit(BLANKS)), fingerprint)
 
 
-def _stretches(outlines: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
-    """The maximal stretches of repeated lines that are long enough to hold a run to delete."""
-    lines = (
-        outlines.select("doc", F.posexplode("lines").alias("line", "about"))
-        .select("doc", "doc.number", "line", "about.*")
+def _filled_lines(outlines: DataFrame) -> DataFrame:
+    """A row per line that is not blank, with the number of such lines in its text: ``n_lines``."""
+    n_lines = F.size(F.array_remove("lines.chars", 0))
+    return (
+        outlines.withColumn("n_lines", n_lines)
+        .select("doc", "n_lines", F.posexplode("lines").alias("line", "about"))
+        .select("doc", "doc.number", "n_lines", "line", "about.*")
         .where(F.col("chars") > 0)
     )
+
+
+def _later_common_lines(lines: DataFrame, min_docs: int, scratch: Scratch) -> DataFrame:
+    """The later copies of the ``lines`` that ``min_docs`` documents share, as runs of one line.
+
+    Documents that share a run share each of its lines, so this covers common runs of any depth.
+    """
+    place = F.struct("doc", "line")
+    common = scratch.store(
+        lines.groupBy("digest")
+        .agg(F.count_distinct("number").alias("n_docs"), F.min(place).alias("first"))
+        .where(F.col("n_docs") >= min_docs)
+    )
+    later = lines.join(common, "digest").where(place > F.col("first"))
+    return later.select("doc", "line", F.lit(1).alias("depth"))
+
+
+def _stretches(lines: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
+    """The maximal stretches of repeated lines that have ``min_chars`` or are a whole text."""
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
     ids = scratch.store(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
     gaps = F.col("line") - F.row_number().over(Window.partitionBy("number").orderBy("line"))
@@ -52,9 +75,9 @@ def _stretches(outlines: DataFrame, min_chars: int, scratch: Scratch) -> DataFra
     return scratch.store(
         lines.join(ids, "digest")
         .withColumn("gaps", gaps)
-        .groupBy("number", "gaps", "doc")
+        .groupBy("number", "gaps", "doc", "n_lines")
         .agg(F.min("line").alias("line"), members["of"].alias("content"), F.sum("chars").alias("n"))
-        .where(F.col("n") >= min_chars)
+        .where((F.col("n") >= min_chars) | (F.size("content") == F.col("n_lines")))
         .select("doc", "line", "content", F.monotonically_increasing_id().alias("sequence"))
     )
 
@@ -110,17 +133,21 @@ def _later_runs(stretches: DataFrame, min_chars: int, scratch: Scratch) -> DataF
     return runs.join(originals, ["depth", "slot"], "left_anti").select("doc", "line", "depth")
 
 
-def find_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, min_chars: int = 50, min_docs: int = 10) -> DataFrame:
     """For each row of ``docs``, its identity ``doc`` and the ascending ``removed_lines``.
 
     Lines count from 0, each with the blank ones below it. See ``remove_repeated_lines`` for the rule.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
+    if min_docs < 1:
+        raise ValueError("min_docs must be at least 1")
     with Scratch(docs.sparkSession) as scratch:
         described = F.transform(_lines(whole_text()), _describe).alias("lines")
         outlines = scratch.store(docs.select(row_identity(docs), described))
-        stretches = _stretches(outlines, min_chars, scratch)
+        lines = _filled_lines(outlines)
+        short_lines = lines.where(F.col("chars") < min_chars)
+        stretches = _stretches(lines, min_chars, scratch)
         earliest = F.min(F.struct("doc", "line", "sequence")).alias("first")
         distinct = scratch.store(
             stretches.groupBy("content").agg(earliest).select("content", "first.*")
@@ -131,6 +158,7 @@ def find_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
         last = (F.col("line") + F.col("depth") - 1).cast("int")
         removed = (
             whole_copies.unionByName(_later_runs(distinct, min_chars, scratch))
+            .unionByName(_later_common_lines(short_lines, min_docs, scratch))
             .select("doc", F.explode(F.sequence("line", last)).alias("line"))
             .unionByName(outlines.select("doc"), allowMissingColumns=True)
         )
@@ -139,9 +167,9 @@ def find_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
         )
 
 
-def _shortened(docs: DataFrame, min_chars: int) -> DataFrame:
+def _shortened(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """Each ``row`` with its new ``text`` and the number of lines ``removed``."""
-    plan = find_repeated_lines(docs, min_chars)
+    plan = find_repeated_lines(docs, min_chars, min_docs)
     text, removed = F.col("row.text"), F.col("removed_lines")
 
     def without_removed(lines: Column) -> Column:
@@ -153,25 +181,26 @@ def _shortened(docs: DataFrame, min_chars: int) -> DataFrame:
     return evaluate_once(with_rows(plan, docs, plan), results)
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_docs: int = 10) -> DataFrame:
     """Delete from each ``text`` the lines of runs that came earlier, and add ``n_removed_lines``.
 
-    A line goes if it lies in a run of consecutive lines, of ``min_chars`` characters or more in
-    all, that also starts at an earlier place: in a document with a lower ``doc_id``, or higher up
-    in its own. So one long line is enough, a short one goes only in company, and the first
-    occurrence of every line stays. Lines are compared without their outer white space. Blank lines
-    do not interrupt a run, and go with the line above them.
+    A line goes if it lies in a run of consecutive lines that also starts at an earlier place: in a
+    document with a lower ``doc_id``, or higher up in its own. The run must have ``min_chars``
+    characters or more in all, or occur in ``min_docs`` or more of all the documents, or be the
+    whole text in both places. So only repeats that are both short and rare are spared, and the
+    first occurrence of every line stays. Lines are compared without their outer white space. Blank
+    lines do not interrupt a run, and go with the line above them.
 
     Every row comes back. A text that loses nothing is unchanged, null included, and one that loses
     everything is blank. Null ids count as the latest, and a hash orders rows with equal ids. Of
-    repeated rows one counts as the first.
+    repeated rows one counts as the first, and each counts as a document.
     """
-    shortened = _shortened(docs, min_chars)
+    shortened = _shortened(docs, min_chars, min_docs)
     return unpack_row(shortened, text=F.col("text"), n_removed_lines=F.col("removed"))
 
 
 def keep_new_lines(
-    docs: DataFrame, min_chars: int = 50, length_column: str | None = None
+    docs: DataFrame, min_chars: int = 50, length_column: str | None = None, min_docs: int = 10
 ) -> DataFrame:
     """``remove_repeated_lines`` with just the columns of ``docs``, less the rows it left blank.
 
@@ -181,5 +210,5 @@ def keep_new_lines(
     if length_column in docs.columns:
         before = F.col("row")[length_column]
         results[length_column] = F.when(changed, F.length("text")).otherwise(before)
-    kept = _shortened(docs, min_chars).where(~changed | F.col("text").rlike(WORD))
+    kept = _shortened(docs, min_chars, min_docs).where(~changed | F.col("text").rlike(WORD))
     return unpack_row(kept, **results)

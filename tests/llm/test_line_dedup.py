@@ -2,6 +2,8 @@
 
 import os
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,26 +38,56 @@ def test_suffix_array_equals_a_plain_sort(spark):
         assert rows(suffix_array(table, scratch)) == sorted(expected)
 
 
-def test_deletions_equal_a_search_of_all_runs(spark):
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"min_docs": 45}, {"min_docs": 75}],
+    ids=["all lines common", "some lines common", "no line common"],
+)
+def test_deletions_equal_a_search_of_all_runs(spark, options):
     chance = random.Random(1)
     pool = ["a", "b", "cc", "ddd", "eeeee", "f" * 9]
     corpus = [chance.choices(pool, k=chance.randint(1, 10)) for _ in range(60)]
     corpus += [[*lines, f"only {number}", *lines] for number, lines in enumerate(corpus[:9])]
     corpus += corpus[:5]
     chance.shuffle(corpus)
+    holders = Counter(
+        run
+        for lines in corpus
+        for run in {tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+    )
     seen, expected = set(), []
     for number, lines in enumerate(corpus):
         removed = set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and sum(map(len, run)) >= 8:
+                common = holders[run] >= options.get("min_docs", 10)
+                if run in seen and (sum(map(len, run)) >= 8 or common or lines in corpus[:number]):
                     removed.update(range(start, end))
                 seen.add(run)
         left = [line for at, line in enumerate(lines) if at not in removed]
         expected.append((number, "\n".join(left), len(removed)))
     docs = documents(spark, [(number, "\n".join(lines)) for number, lines in enumerate(corpus)])
-    assert rows(line_dedup.remove_repeated_lines(docs, min_chars=8)) == expected
+    assert rows(line_dedup.remove_repeated_lines(docs, min_chars=8, **options)) == expected
+
+
+def test_a_short_footer_goes_when_many_documents_share_it(spark):
+    def page(number, *middle):
+        return "\n".join([f"above {number}", *middle, f"below {number}"])
+
+    shared = [(number, page(number, "Back to top")) for number in [None, *range(9)]]
+    rare = [(number, page(number, "Thank you")) for number in range(10, 19)]
+    refrain = [(20, "\nLa la\n".join(f"verse {number}" for number in range(15)))]
+    docs = documents(spark, shared + rare + refrain).repartition(7)
+    assert rows(line_dedup.remove_repeated_lines(docs)) == ordered(
+        [(number, page(number), 1) for number, _ in shared if number != 0]
+        + [(*row, 0) for row in [shared[1], *rare, *refrain]]
+    )
+
+
+def test_a_copy_of_a_whole_text_goes_however_short(spark):
+    data = [(1, "Hello\nyou\nall"), (2, "Hello\nyou"), (3, "Hello\n\n you"), (4, "Hello")]
+    assert rows(line_dedup.keep_new_lines(documents(spark, data))) == [*data[:2], data[3]]
 
 
 def test_odd_rows(spark):
