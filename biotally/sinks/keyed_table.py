@@ -1,6 +1,7 @@
 """Upserts on plain Parquet."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ class KeyedTable:
     Every ``merge_every`` folders of one generation are merged into one of the next. So the number
     of folders, and of times that a row is rewritten, grows only with the logarithm of the loads.
 
-    With ``partition_by``, an integer key column, each folder has a subfolder per value. A read of
-    some ``partitions`` then neither lists nor opens the files of the others.
+    With ``partition_by``, an integer key column, each folder is partitioned Parquet. In a read of
+    some ``partitions`` Spark then prunes the others: their files are listed but not opened.
     """
 
     def __init__(
@@ -103,14 +104,18 @@ class KeyedTable:
 
     def _scan(self, parts: list[_Part], partitions: Partitions = None) -> DataFrame:
         stored = StructType([*self._schema, StructField("_load", LongType())])
-        names = [each.name for each in parts]
-        if partitions is not None:
-            wanted = (f"{name}/partition={value}" for name in names for value in partitions)
-            names = list(filter(self._folder.has, wanted))
-        if not names:
+        paths = [self._folder.part(each.name) for each in parts]
+        if not paths:
             return empty_table(self._spark, stored)
-        reader = self._spark.read.schema(stored).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._folder.part, names))
+        if not self._partition_by:
+            return self._spark.read.schema(stored).parquet(*paths)
+        labelled = StructType([*stored, StructField("partition", LongType())])
+        # Spark discovers partitions under one root at a time.
+        scans = (self._spark.read.schema(labelled).parquet(path) for path in paths)
+        rows = reduce(DataFrame.unionByName, scans)
+        if partitions is not None:
+            rows = rows.where(F.col("partition").isin(list(partitions)))
+        return rows.drop("partition")
 
     def _folded(self, parts: list[_Part], partitions: Partitions = None) -> DataFrame:
         rows = self._scan(parts, partitions)

@@ -1,5 +1,6 @@
 """Working folders and tables that take upserts."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -92,6 +93,20 @@ def test_a_partitioned_table_folds_only_the_partitions_asked_for(spark, tmp_path
     assert (rows(table.read([])), table.read().count()) == ([], 4)
 
 
+def test_spark_prunes_the_partitions_of_every_load(spark, tmp_path):
+    schema = "hour long, value long"
+    table = KeyedTable(spark, str(tmp_path), schema, ["hour"], partition_by="hour")
+    for load, changed in enumerate([[(1, 0), (2, 0), (None, 0)], [], [(1, 2), (3, 2)]]):
+        table.upsert(frame(spark, changed, schema), load)
+    assert rows(table.read()) == [(None, 0), (1, 2), (2, 0), (3, 2)]
+    # Damage made up for the test: opening this file would fail the read.
+    next(tmp_path.glob("*/partition=2/*.parquet")).write_text("not Parquet")
+    chosen = table.rows_before(3, [1, 3])
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"PartitionFilters: \[partition#\w+ IN \(1,3\)\]", plan)) == 2
+    assert rows(chosen) == [(1, 0), (1, 2), (3, 2)]
+
+
 def test_scratch_tables_go_when_released_and_nothing_else_does(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "shared_folder", lambda session: str(tmp_path))
     (tmp_path / "mine").mkdir()
