@@ -311,6 +311,13 @@ def test_missing_records_are_found_a_few_pages_at_a_time(spark, long_run, most_p
     assert most_pages_held() <= 6
 
 
+def test_a_stream_of_pages_is_reported_a_few_pages_at_a_time(spark, long_run, most_pages_held):
+    report = JOBS["pages_to_window_report"](spark, long_run, f"{long_run}/out")
+    window = ("2024-01-01 12:00:00", "2024-01-01 12:02:00")
+    assert rows(report) == [(*window, "gbif", 0, 0, 116, 0, 116)]
+    assert most_pages_held() <= 6
+
+
 def test_a_named_delivery_is_published_once(spark, tmp_path):
     topics, sent = FileTopics(str(tmp_path)), frame(spark, [message(0, {})], schemas.MESSAGES)
     for delivery in ("a", "a", "b", None):
