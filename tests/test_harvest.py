@@ -318,6 +318,12 @@ def test_a_stream_of_pages_is_reported_a_few_pages_at_a_time(spark, long_run, mo
     assert most_pages_held() <= 6
 
 
+def test_a_run_is_summarised_a_few_pages_at_a_time(spark, long_run, most_pages_held):
+    summary = JOBS["harvest_run_summary"](spark, long_run)
+    assert rows(summary) == [(1, "gbif", 60, 2, 0, 116, 0, 0, at(0), at(59))]
+    assert most_pages_held() <= 6
+
+
 def test_a_named_delivery_is_published_once(spark, tmp_path):
     topics, sent = FileTopics(str(tmp_path)), frame(spark, [message(0, {})], schemas.MESSAGES)
     for delivery in ("a", "a", "b", None):
