@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotally.feeds import GBIF, IDIGBIO, OBIS, SOURCES, Feed
+from biotally.functions.page_records import small_page_batches
 from biotally.operators import pages
 from biotally.sources.tables import Tables
 from biotally.sources.topics import FileTopics
@@ -74,7 +75,8 @@ def publish_missing_records(
     tables = Tables(spark, data_dir)
     recovered = FileTopics(f"{output_folder(spark, output_dir)}/recovered_topics").create(spark)
     arrived = tables.subscribed_messages().unionByName(recovered.read(spark, SOURCES))
-    recovered.publish(pages.missing_record_messages(tables.read("feed_pages"), arrived))
+    with small_page_batches(spark):
+        recovered.publish(pages.missing_record_messages(tables.read("feed_pages"), arrived))
     return recovered.read(spark).select(
         F.col("topic").alias("source"),
         pages.header("record_id"),

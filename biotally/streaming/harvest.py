@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from biotally.feeds import FEEDS, SOURCES, Feed, require_known
+from biotally.functions.page_records import small_page_batches
 from biotally.operators.pages import harvest_messages
 from biotally.sources import web_feeds
 from biotally.sources.parquet import read_table
@@ -39,7 +40,8 @@ def harvest(
     def publish(batch: DataFrame, number: int) -> None:
         topics.publish(batch, f"{_query_id(batch)}-{number}")
 
-    return for_each_batch(harvest_messages(pages, sources), publish, checkpoint, trigger)
+    with small_page_batches(pages.sparkSession):
+        return for_each_batch(harvest_messages(pages, sources), publish, checkpoint, trigger)
 
 
 def record_feed(
@@ -113,4 +115,5 @@ def poll_ranges(
     pace: float = PACE_SECONDS,
 ) -> None:
     """Fetch ranges of pages on the executors, such as those a run missed, and publish them."""
-    topics.publish(harvest_messages(web_feeds.fetch_ranges(ranges, lanes, fetch, pace)))
+    with small_page_batches(ranges.sparkSession):
+        topics.publish(harvest_messages(web_feeds.fetch_ranges(ranges, lanes, fetch, pace)))

@@ -6,6 +6,7 @@ import time
 import urllib.error
 import urllib.request
 from dataclasses import replace
+from functools import wraps
 
 import pytest
 
@@ -324,6 +325,42 @@ def test_a_run_is_summarised_a_few_pages_at_a_time(spark, long_run, most_pages_h
     assert most_pages_held() <= 6
 
 
+@pytest.fixture
+def most_bytes_sent(monkeypatch, tmp_path):
+    """A function that says how many bytes of pages at most a task was sent at one time."""
+    cut, log = page_records._cut, tmp_path / "bytes sent"
+
+    def noted(batch):
+        with log.open("a") as file:
+            print(sum(column.nbytes for column in batch), file=file)
+        return batch
+
+    monkeypatch.setattr(page_records, "_cut", wraps(cut)(lambda batches: cut(map(noted, batches))))
+    return lambda: max(map(int, log.read_text().split()))
+
+
+def test_a_stream_of_pages_reaches_python_in_small_batches(spark, long_run, most_bytes_sent):
+    report = JOBS["pages_to_window_report"](spark, long_run, f"{long_run}/out")
+    assert rows(report.select("total_records")) == [(116,)]
+    assert most_bytes_sent() < 1_500_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_pages_to_reconcile_reach_python_in_small_batches(spark, long_run, most_bytes_sent):
+    add_rows(spark, long_run, "feed_messages", [message(1, {"key": 0})])
+    assert JOBS["publish_missing_records"](spark, long_run, f"{long_run}/out").count() == 115
+    assert most_bytes_sent() < 1_500_000
+
+
+def test_a_sessions_own_batch_size_is_kept_and_cut_in_slices(
+    spark, long_run, settings, most_pages_held, most_bytes_sent
+):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    assert JOBS["harvest_gbif_stream"](spark, long_run, f"{long_run}/out").count() == 116
+    assert most_bytes_sent() > 10_000_000
+    assert most_pages_held() <= 6
+
+
 def test_a_named_delivery_is_published_once(spark, tmp_path):
     topics, sent = FileTopics(str(tmp_path)), frame(spark, [message(0, {})], schemas.MESSAGES)
     for delivery in ("a", "a", "b", None):
