@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from biotally.feeds import FEEDS, OBIS, SOURCES, Feed
 from biotally.functions import payloads
-from biotally.functions.page_records import page_elements
+from biotally.functions.page_records import page_elements, small_page_batches
 from biotally.operators.ingest import decode_messages, per_feed, with_record_id
 from biotally.operators.selection import select_sources
 from biotally.operators.sequences import ChunkedOrder
@@ -124,7 +124,8 @@ def page_cursors(pages: DataFrame, feed: Feed = OBIS) -> DataFrame:
     last = F.try_element_at(F.filter("elements", lambda each: each["has_id"]), F.lit(-1))
     move = _cursor_move(last["id"], last["has_id"])
     answers = with_elements(select_sources(pages, [feed.name]))
-    moves = materialize(answers.select("fetch_id", "run_id", "page", move.alias("move")))
+    with small_page_batches(pages.sparkSession):
+        moves = materialize(answers.select("fetch_id", "run_id", "page", move.alias("move")))
     cleared = F.lit("")
     return (
         ChunkedOrder.by_id(moves, ["run_id"], "fetch_id")
@@ -144,7 +145,8 @@ def run_summary(pages: DataFrame) -> DataFrame:
     run = ["run_id", "source"]
     size, page, before = F.col("size"), F.col("page"), F.col("before")
     sized = with_elements(pages).withColumn("size", F.array_size("elements"))
-    outcomes = materialize(sized.select(*run, "fetch_id", "page", "fetched_at", "size"))
+    with small_page_batches(pages.sparkSession):
+        outcomes = materialize(sized.select(*run, "fetch_id", "page", "fetched_at", "size"))
     return (
         ChunkedOrder.by_id(outcomes, run, "fetch_id")
         .previous(outcomes, before=F.struct(page, size))

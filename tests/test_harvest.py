@@ -352,6 +352,19 @@ def test_pages_to_reconcile_reach_python_in_small_batches(spark, long_run, most_
     assert most_bytes_sent() < 1_500_000
 
 
+def test_pages_to_summarise_reach_python_in_small_batches(spark, long_run, most_bytes_sent):
+    summary = JOBS["harvest_run_summary"](spark, long_run)
+    assert rows(summary) == [(1, "gbif", 60, 2, 0, 116, 0, 0, at(0), at(59))]
+    assert most_bytes_sent() < 1_500_000
+
+
+def test_a_page_larger_than_a_batch_still_moves_the_cursor(spark, most_bytes_sent):
+    bodies = [{"results": [{"remarks": "x" * 2_000_000}, {"id": name}]} for name in "abc"]
+    fetched = frame(spark, fetches("obis", bodies), schemas.PAGES).coalesce(1)
+    assert [row[4] for row in rows(pages.page_cursors(fetched))] == ["a", "b", "c"]
+    assert most_bytes_sent() < 2_100_000
+
+
 def test_a_sessions_own_batch_size_is_kept_and_cut_in_slices(
     spark, long_run, settings, most_pages_held, most_bytes_sent
 ):
